@@ -1,5 +1,6 @@
 """Models learned from tags and coordinates."""
 
+from tagatlas.plans.models.embeddings import similar_tags, tag_topics
 from tagatlas.plans.models.geotagging import estimate_location, predict_country
 from tagatlas.plans.models.places import place_clusters
 from tagatlas.plans.models.suggestions import suggest_tags
@@ -8,5 +9,7 @@ __all__ = [
     "estimate_location",
     "place_clusters",
     "predict_country",
+    "similar_tags",
     "suggest_tags",
+    "tag_topics",
 ]

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.components import connected_components
-from tagatlas.operators.cooccurrence import tag_baskets, tag_pairs, tag_support
+from tagatlas.operators.cooccurrence import MIN_OWNERS, owner_links, owner_pairs, tag_baskets, tag_pairs, tag_support
 from tagatlas.operators.pagerank import pagerank
 from tagatlas.operators.ranking import DEFAULT_K, highest_first, top_k_per_group
 from tagatlas.sources.tables import load_table
 
 MIN_TOGETHER = 2
-MIN_OWNERS = 2
 # Family members share at least one in this many of the rows that hold either of them.
 FAMILY_RATIO = 10
 PAIR = ("a", "b", "support_a", "support_b")
@@ -34,21 +33,9 @@ def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN
     return ranked.select("tag", "rnk", "related_tag", "together", "jaccard")
 
 
-def owner_pairs(photos: DataFrame, min_owners: int = MIN_OWNERS) -> DataFrame:
-    """The tag pairs of every owner's baskets, among the tags that enough owners use."""
-    baskets = tag_baskets(photos, "user_nsid")
-    usage = tag_support(baskets, F.count_distinct("user_nsid").alias("owners"))
-    return tag_pairs(baskets, usage.where(F.col("owners") >= min_owners).drop("owners"))
-
-
 def score_centrality(photos: DataFrame, min_owners: int = MIN_OWNERS) -> DataFrame:
     """PageRank of the tags, where a link weighs as much as the owners who put both tags on one photo."""
-    links = (
-        owner_pairs(photos, min_owners)
-        .groupBy("a", "b")
-        .agg(F.count_distinct("user_nsid").alias("weight"))
-        .where(F.col("weight") >= min_owners)
-    )
+    links = owner_links(photos, min_owners).where(F.col("weight") >= min_owners)
     return pagerank(links).withColumnRenamed("node", "tag")
 
 
