@@ -55,5 +55,5 @@ def gap_to_box(box: str) -> Column:
 
 
 def _degrees_apart(longitude: Column, other: Column) -> Column:
-    one_way = F.abs(longitude - other) % 360.0
-    return F.least(one_way, 360.0 - one_way)
+    difference = longitude - other
+    return F.abs(difference - 360.0 * F.rint(difference / 360.0))

@@ -5,8 +5,6 @@ equi-join on the cell. That index is broadcast when it is small, so points are n
 need no id; the same joins run as sort-merge joins when it is not. They work on streams too.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +50,14 @@ def _join_cell(points: DataFrame, index: DataFrame, name: str, condition: Column
     )
 
 
-def _rival_is_better(measure: Callable[[str], Column]) -> Column:
-    own, rival = measure("box"), measure("rival")
-    return (rival < own) | (F.expr("rival.ordinal < box.ordinal") & (rival == own))
+def _rival_is_nearer(rival: Column, own: Column) -> Column:
+    return F.when(F.expr("rival.ordinal < box.ordinal"), rival <= own).otherwise(rival < own)
 
 
 def _join_best_box(points: DataFrame, index: DataFrame, how: str) -> DataFrame:
     """The best box is the containing box that no other containing box beats: a join and an anti-join."""
     candidates = _join_cell(points, index, "box", contains_point("box"), how)
-    beaten = contains_point("rival") & _rival_is_better(distance_to_centre)
+    beaten = contains_point("rival") & _rival_is_nearer(distance_to_centre("rival"), distance_to_centre("box"))
     return _join_cell(candidates, index, "rival", beaten, "left_anti")
 
 
@@ -100,10 +97,9 @@ def nearest_box(points: DataFrame, boxes: DataFrame) -> DataFrame:
     Gaps are compared at nine decimals, and ties go to the lowest ordinal.
     """
     index = broadcast_if_small(materialize(_contenders_by_cell(boxes)))
-    candidates = _join_cell(points, index, "box", F.lit(True), "left")
-    beaten = _rival_is_better(lambda box: F.rint(gap_to_box(box) * 1e9))
-    nearest = _join_cell(candidates, index, "rival", beaten, "left_anti")
-    return nearest.select(*points.columns, "box.country", gap_to_box("box").alias("gap"))
+    candidates = _join_cell(points, index, "box", F.lit(True), "left").withColumn("gap", gap_to_box("box"))
+    beaten = _rival_is_nearer(F.rint(gap_to_box("rival") * 1e9), F.rint(F.col("gap") * 1e9))
+    return _join_cell(candidates, index, "rival", beaten, "left_anti").select(*points.columns, "box.country", "gap")
 
 
 def _contenders_by_cell(boxes: DataFrame) -> DataFrame:

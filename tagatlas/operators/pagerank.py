@@ -25,17 +25,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
 
     Scores sum to 1. Iteration ends when a step changes none of them by more than ``tolerance`` of it.
     """
-    both_ways = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, partner)", "weight")
+    both_ways = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     nodes = materialize(
         both_ways.groupBy("node")
         .agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
         .withColumn("shards", F.ceil(F.col("links") / LINKS_PER_SHARD).cast("int"))
-        .withColumn("id", F.monotonically_increasing_id())
     )
     flows = materialize(_flows(both_ways, nodes))
 
     # Scores are kept scaled to a mean of 1 until the end.
-    state = nodes.select("id", "shards", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
+    state = nodes.select("node", "shards", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, STEPS_PER_CHECK):
@@ -43,7 +42,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
         state = materialize(state)
         if state.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
             break
-    return nodes.join(state, "id").select("node", "links", (F.col("score") / nodes.count()).alias("score"))
+    return nodes.join(state, "node").select("node", "links", (F.col("score") / nodes.count()).alias("score"))
 
 
 def _flows(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -51,13 +50,10 @@ def _flows(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Every node also gets an empty flow to itself, on which a step carries its earlier scores along.
     """
-    targets = nodes.select(F.col("node").alias("partner"), F.col("id").alias("target"))
-    to_partners = (
-        both_ways.join(nodes, "node")
-        .join(targets, "partner")
-        .selectExpr("id", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share")
+    to_partners = both_ways.join(nodes, "node").selectExpr(
+        "node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )
-    return to_partners.unionByName(nodes.selectExpr("id", "0 AS shard", "id AS target", "0d AS share"))
+    return to_partners.unionByName(nodes.selectExpr("node", "0 AS shard", "node AS target", "0d AS share"))
 
 
 def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) -> DataFrame:
@@ -65,16 +61,16 @@ def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) ->
     plain = (1 - damping) + damping * F.col("inflow")
     return (
         state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(flows, ["id", "shard"])
+        .join(flows, ["node", "shard"])
         .groupBy("target")
         .agg(
             F.expr("sum(score * share) AS inflow"),
-            F.expr("max(if(id = target, shards, NULL)) AS shards"),
-            F.expr("max(if(id = target, score, NULL)) AS before"),
-            F.expr("max(if(id = target, before, NULL)) AS earlier"),
+            F.expr("max(if(node = target, shards, NULL)) AS shards"),
+            F.expr("max(if(node = target, score, NULL)) AS before"),
+            F.expr("max(if(node = target, before, NULL)) AS earlier"),
         )
         .select(
-            F.col("target").alias("id"),
+            F.col("target").alias("node"),
             "shards",
             (weight * plain + (1 - weight) * F.col("earlier")).alias("score"),
             "before",

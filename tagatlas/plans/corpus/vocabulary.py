@@ -25,21 +25,16 @@ def rank_words(counts: DataFrame) -> DataFrame:
 def index_words(lines: DataFrame) -> DataFrame:
     """Per word and file: its occurrences, the lines holding it, the first and last, and its files."""
     numbered = running_totals(slice_by_id(lines, "line_id"), ["file_name"], ["line_id"], {"line_no": F.lit(1)})
-    # Each line gives its words and then its distinct words, so one aggregation counts both.
-    tokens = numbered.withColumn("words", words(F.col("line"))).select(
-        "file_name",
-        "line_no",
-        F.size("words").alias("n_words"),
-        F.concat("words", F.array_distinct("words")).alias("both"),
-    )
-    is_occurrence = F.col("at") < F.col("n_words")
+    # With a line's words sorted, a repeat within the line stands right after the word it repeats.
+    tokens = numbered.select("file_name", "line_no", F.sort_array(words(F.col("line"))).alias("words"))
+    is_repeat = F.col("word").eqNullSafe(F.get("words", F.col("at") - 1))
     postings = materialize(
-        tokens.select("*", F.posexplode_outer("both").alias("at", "word"))
+        tokens.select("*", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("word").isNotNull())
         .groupBy("word", "file_name")
         .agg(
-            F.count_if(is_occurrence).alias("cnt"),
-            F.count_if(~is_occurrence).alias("n_lines"),
+            F.count("*").alias("cnt"),
+            F.count_if(~is_repeat).alias("n_lines"),
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
         )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators import boxes, ranking, tags
 from tagatlas.operators.cooccurrence import ordered_pairs
-from tagatlas.operators.ordering import running_totals, slice_by_range
+from tagatlas.operators.joins import lookup
+from tagatlas.operators.ordering import with_positions
 from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import output_folder
@@ -14,10 +15,11 @@ from tagatlas.storage.scratch import output_folder
 def number_counts(counts: DataFrame) -> DataFrame:
     """Each row's place overall, ``pos``, and in its country, ordered by country, falling count and tag."""
     order = [F.asc("country"), *ranking.highest_first()]
-    sliced = slice_by_range(counts.select("country", "tag", "cnt"), order)
-    numbered = running_totals(sliced, [], order, {"pos": F.lit(1)})
-    numbered = running_totals(numbered, ["country"], ["pos"], {"country_pos": F.lit(1)})
-    return numbered.select("pos", "country", "country_pos", "tag", "cnt")
+    numbered = with_positions(counts.select("country", "tag", "cnt"), order, "pos")
+    starts = numbered.groupBy("country").agg(F.min("pos").alias("start"))
+    return lookup(numbered, starts, "country").selectExpr(
+        "pos", "country", "pos - start + 1 AS country_pos", "tag", "cnt"
+    )
 
 
 def compare_profiles(counts: DataFrame) -> DataFrame:

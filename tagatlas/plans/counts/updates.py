@@ -3,38 +3,53 @@
 Each update is one all-or-nothing version of a keyed table, so it can be run again after a stop.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.boxes import assign_country
 from tagatlas.operators.joins import lookup
-from tagatlas.operators.ranking import top_k_per_group
 from tagatlas.operators.tags import count_tags, merge_counts, tag_occurrences
 from tagatlas.plans.inputs import dump_tags, located_tags
 from tagatlas.sources.photos import GEOTAG_FIELDS, read_photos
-from tagatlas.sources.tables import PHOTO_SCHEMA, load_table
+from tagatlas.sources.tables import PHOTO_FIELDS, PHOTO_SCHEMA, load_table
 from tagatlas.storage.count_table import count_table, totals_after
 from tagatlas.storage.keyed_table import KeyedTable
 from tagatlas.storage.scratch import materialize, output_folder
 
 
-def last_records(records: DataFrame) -> DataFrame:
-    """Of each ``photo_id``, the record with the highest ``line_id``. Records without an id are ignored."""
-    identified = records.where(F.col("photo_id").isNotNull())
-    return top_k_per_group(identified, ["photo_id"], 1, [F.desc("line_id")]).drop("line_id", "file_name", "rnk")
+def dump_ids(dump: DataFrame) -> DataFrame:
+    """Each readable ``photo_id`` of the dump, stored with its number of ``versions`` and ``last_line``."""
+    records = read_photos(dump, ["photo_id"]).where(F.col("photo_id").isNotNull())
+    return materialize(
+        records.groupBy("photo_id").agg(F.count("*").alias("versions"), F.max("line_id").alias("last_line"))
+    )
+
 
+def last_records(dump: DataFrame, ids: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The last record of each id. Only repeated ids are joined in, so the wide records rarely move."""
+    records = read_photos(dump, columns).where(F.col("photo_id").isNotNull())
+    marked = lookup(records, ids.where(F.col("versions") > 1), "photo_id", "left")
+    return marked.where("last_line IS NULL OR last_line = line_id").select(*columns)
 
-def merge_dump(catalogue: KeyedTable, photos: DataFrame, dump: DataFrame) -> None:
+
+def merge_dump(catalogue: KeyedTable, photos: DataFrame, dump: DataFrame) -> DataFrame:
     """Let the dump's last record of each id replace all rows of that id in the stored catalogue.
 
-    A catalogue that does not exist yet starts from ``photos``. Later merges write only the dump.
+    A catalogue that is not stored yet starts from ``photos``; later merges write only the dump.
+    Returns the dump's ids with their ``origin``: whether they replace or add to ``photos``.
     """
-    records = last_records(read_photos(dump))
+    ids = dump_ids(dump)
+    # Most of a dump is new, so the ids to remove from the wide table are often few enough to broadcast.
+    known = materialize(photos.select("photo_id").distinct().join(ids, "photo_id", "left_semi"))
+    records = last_records(dump, ids, list(PHOTO_FIELDS))
     if catalogue.versions():
         catalogue.update(records)
     else:
-        records = materialize(records)
-        catalogue.replace(photos.join(records, "photo_id", "left_anti").unionByName(records))
+        catalogue.replace(photos.join(known, "photo_id", "left_anti").unionByName(records))
+    origins = ids.join(known.withColumn("origin", F.lit("replaced")), "photo_id", "left")
+    return origins.select("photo_id", "origin").fillna("inserted", "origin")
 
 
 def add_dump(counts: KeyedTable, dump: DataFrame, boxes: DataFrame) -> None:
@@ -54,8 +69,9 @@ def apply_edits(counts: KeyedTable, photos: DataFrame, dump: DataFrame, boxes: D
     """
     if not counts.sources().where(F.col("source") == dump_name).isEmpty():
         return
-    added = materialize(last_records(read_photos(dump, ["photo_id", *GEOTAG_FIELDS])))
-    withdrawn = photos.join(added, "photo_id", "left_semi").select(added.columns)
+    ids = dump_ids(dump)
+    added = last_records(dump, ids, ["photo_id", *GEOTAG_FIELDS])
+    withdrawn = photos.join(ids, "photo_id", "left_semi").select(added.columns)
     signed = added.withColumn("cnt", F.lit(1)).unionByName(withdrawn.withColumn("cnt", F.lit(-1)))
     increments = merge_counts(tag_occurrences(assign_country(signed, boxes))).where(F.col("cnt") != 0)
     totals = materialize(totals_after(counts, increments))
@@ -76,11 +92,7 @@ def upsert_photos(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the catalogue merged with the raw dump by id, and show the origin of each of its rows."""
     photos, dump = load_table(spark, data_dir, "photos"), load_table(spark, data_dir, "photo_lines")
     catalogue = KeyedTable(spark, output_folder(spark, output, "upsert_photos"), PHOTO_SCHEMA, ["photo_id"])
-    merge_dump(catalogue, photos, dump)
-
-    known_ids = photos.select("photo_id", F.lit("replaced").alias("origin")).distinct()
-    dump_ids = read_photos(dump.select("line"), ["photo_id"]).distinct()
-    origins = dump_ids.join(known_ids, "photo_id", "left").fillna("inserted", "origin")
+    origins = merge_dump(catalogue, photos, dump)
     return (
         lookup(catalogue.read(), origins, "photo_id", "left")
         .fillna("kept", "origin")

@@ -33,22 +33,28 @@ def _with_top_tag(places: DataFrame, tag_counts: DataFrame, place: list[str]) ->
 def build_tiles(photos: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Records, owners and the most used tag of every tile; zoom z has ``2 ** z`` tiles per degree.
 
-    Photos are counted once, at the finest zoom. The coarser tiles are sums of those counts.
+    Photos are counted once, at the finest zoom, and the coarser tiles are sums of those counts. All
+    counts of one owner or tag within one degree square, at most ``4 ** max_zoom``, are summed in one
+    task, so the rows of the other zooms are never shuffled.
     """
 
-    def at_every_zoom(finest: DataFrame) -> DataFrame:
-        zoomed = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
-        return zoomed.withColumns({axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in CELL})
+    def count_at_every_zoom(rows: DataFrame, item: str) -> DataFrame:
+        square = F.expr(f"hash(shiftright(cell_x, {max_zoom}), shiftright(cell_y, {max_zoom}))")
+        return (
+            rows.groupBy(*CELL, item)
+            .count()
+            .withColumn("square", square)
+            .repartition("square", item)
+            .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+            .withColumns({axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in CELL})
+            .groupBy("square", *TILE, item)
+            .agg(F.sum("count").alias("cnt"))
+        )
 
     cells = on_grid(photos, 2**max_zoom)
-    tiles = (
-        at_every_zoom(cells.groupBy(*CELL, "user_nsid").count())
-        .groupBy(*TILE)
-        .agg(F.sum("count").alias("records"), F.count_distinct("user_nsid").alias("owners"))
-    )
-    tag_counts = (
-        at_every_zoom(count_tags(tag_occurrences(cells), *CELL)).groupBy(*TILE, "tag").agg(F.sum("cnt").alias("cnt"))
-    )
+    by_owner = count_at_every_zoom(cells, "user_nsid")
+    tiles = by_owner.groupBy(*TILE).agg(F.sum("cnt").alias("records"), F.count("user_nsid").alias("owners"))
+    tag_counts = count_at_every_zoom(tag_occurrences(cells), "tag")
     return _with_top_tag(tiles, tag_counts, TILE)
 
 

@@ -20,8 +20,10 @@ from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize, output_folder
 
-# The vote of a tag that has been seen very often, and in one place only. Votes that round to 0 are not stored.
+# The vote of a tag that has been seen very often, and in one place only.
 FULL_VOTE = 1_000
+# A place that has less than this share of a tag's uses says next to nothing about the tag.
+MIN_SHARE = 0.1
 # Added to a tag's uses, so that a tag seen once counts for less than one seen often.
 SMOOTHING = 0.5
 MICRODEGREES = 1_000_000
@@ -43,9 +45,10 @@ def _learn_votes(training: DataFrame, place: list[str], *details: Column) -> Dat
         members(training)
         .groupBy("tag", *place)
         .agg(F.count("*").alias("uses"), *details)
-        .withColumn("vote", F.rint(FULL_VOTE * F.pow(share, 2)).cast("bigint"))
-        .where(F.col("vote") > 0)
-        .drop("uses")
+        .withColumn("share", share)
+        .where(F.col("share") >= MIN_SHARE)
+        .withColumn("vote", F.rint(FULL_VOTE * F.pow("share", 2)).cast("bigint"))
+        .drop("uses", "share")
     )
 
 

@@ -29,7 +29,8 @@ def cluster_places(photos: DataFrame, k: int = CLUSTERS, min_gain: float = MIN_G
     points = materialize(photos.where(is_valid_point()).groupBy("longitude", "latitude").count())
     few = points.select("longitude", "latitude").take(k + 1)
     centres = sorted(map(tuple, few)) if len(few) <= k else _fit(points, k, min_gain)
-    return _clusters(points, centres).drop("mean_lon", "mean_lat")
+    # Without any point, any centre gives the empty result.
+    return _clusters(points, centres or [(0.0, 0.0)]).drop("mean_lon", "mean_lat")
 
 
 def _fit(points: DataFrame, k: int, min_gain: float) -> list[Point]:
@@ -68,24 +69,21 @@ def _worst_served(points: DataFrame, centres: list[Point], n: int) -> list[Point
 
 
 def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """Add the nearest centre, the first of equally near ones, and the error of the point's rows.
-
-    The centres go in as two array constants, so that every step reuses the same generated code.
-    """
-    lons, lats = (f"array({', '.join(f'{centre[axis]!r}d' for centre in centres)})" for axis in (0, 1))
-    squares = f"zip_with({lons}, {lats}, (x, y) -> (longitude - x) * (longitude - x) + (latitude - y) * (latitude - y))"
+    """Add the nearest centre, the first of equally near ones, and the error of the point's rows."""
+    squares = ", ".join(f"pow(longitude - {lon!r}d, 2) + pow(latitude - {lat!r}d, 2)" for lon, lat in centres)
+    listed = ", ".join(f"({lon!r}d AS centre_lon, {lat!r}d AS centre_lat)" for lon, lat in centres)
     return (
-        points.selectExpr("*", f"{squares} AS squares")
+        points.selectExpr("*", f"array({squares}) AS squares")
         .selectExpr("*", "int(array_position(squares, array_min(squares))) - 1 AS cluster_id")
-        .selectExpr("longitude", "latitude", "count", "cluster_id", "count * squares[cluster_id] AS sq_error",
-                    f"double({lons}[cluster_id]) AS centre_lon", f"double({lats}[cluster_id]) AS centre_lat")
+        .selectExpr("*", "count * squares[cluster_id] AS sq_error", f"array({listed})[cluster_id] AS centre")
+        .drop("squares")
     )
 
 
 def _clusters(points: DataFrame, centres: list[Point]) -> DataFrame:
     return (
         _assign(points, centres)
-        .groupBy("cluster_id", "centre_lon", "centre_lat")
+        .groupBy("cluster_id", "centre.centre_lon", "centre.centre_lat")
         .agg(F.sum("count").alias("records"), F.sum("sq_error").alias("sq_error"), *map(F.expr, _MEANS))
     )
 

@@ -1,16 +1,16 @@
 """Suggest further tags for a photo from those it has.
 
-The model is a set of association rules, "photos with this tag also have that one, this often", and
-a ranking of all tags by popularity. A candidate scores the sum of the rules that lead to it from
-the photo's tags; popular tags fill the places that are left.
+The model is a list of all tags by popularity, whose places serve as their ids, and association rules
+between them: "photos with this tag also have that one, this often". A candidate scores the sum of
+the rules that lead to it from the photo's tags. Popular tags fill the places that are left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.operators.cooccurrence import baskets_of, members, tag_baskets, tag_pairs, tag_support
+from tagatlas.operators.cooccurrence import tag_baskets, tag_pairs, with_names
 from tagatlas.operators.joins import lookup
-from tagatlas.operators.ordering import running_totals, slice_by_range
+from tagatlas.operators.ordering import with_positions
 from tagatlas.operators.ranking import DEFAULT_K, highest_first, top_k_per_group
 from tagatlas.operators.tags import tag_occurrences
 from tagatlas.plans.models.holdout import FOLDS, is_held_out, report_quality
@@ -18,60 +18,74 @@ from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize, output_folder
 
-# Confidence is stored in whole percent, so that sums are exact. A rule under 1% has none.
-FULL_CONFIDENCE = 100
+# Confidence is kept in whole thousandths, so that sums are exact in any order.
+FULL_CONFIDENCE = 1_000
+# A pair is a rule if it holds on at least 5% of the photos with the given tag.
+MIN_CONFIDENCE = 50
+
+
+def _photo_tags(photos: DataFrame) -> DataFrame:
+    return tag_occurrences(photos).select("photo_id", "tag").distinct()
 
 
 def train_suggester(photos: DataFrame, folder: str) -> None:
-    """Store the ``rules`` and the ``popularity`` ranking. Repeated rows of a photo count once."""
-    versions = tag_baskets(photos, "photo_id")
-    baskets = baskets_of(versions)
+    """Store the ``tags`` by popularity and the ``rules``. Repeated rows of a photo count once."""
+    usage = _photo_tags(photos).groupBy("tag").agg(F.count("*").alias("support"))
+    vocabulary = write_table(with_positions(usage, highest_first("support"), "id"), f"{folder}/tags")
     rules = (
-        tag_pairs(baskets, tag_support(baskets))
+        tag_pairs(tag_baskets(photos.select("photo_id", "user_tags").distinct()), vocabulary)
         .groupBy("a", "b", "support_a", "support_b")
         .agg(F.sum("records").alias("together"))
-        .selectExpr("stack(2, a, b, support_a, b, a, support_b) AS (given, tag, support)", "together")
-        .selectExpr("given", "tag", f"{FULL_CONFIDENCE} * together DIV (support + 1) AS confidence")
-        .where(F.col("confidence") > 0)
+        .selectExpr("stack(2, a, b, support_a, b, a, support_b) AS (given, id, support)", "together")
+        .selectExpr("given", "id", f"{FULL_CONFIDENCE} * least(together, support) DIV (support + 1) AS confidence")
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
     write_table(rules, f"{folder}/rules")
 
-    usage = members(versions).groupBy("tag").agg(F.count_distinct("photo_id").alias("photos"))
-    order = highest_first("photos")
-    popularity = running_totals(slice_by_range(usage, order), [], order, {"place": F.lit(1)})
-    write_table(popularity.select("place", "tag", "photos"), f"{folder}/popularity")
-
 
-def suggest(shown: DataFrame, folder: str, k: int = DEFAULT_K, use_rules: bool = True) -> DataFrame:
+def suggest(shown: DataFrame, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """K new tags for each photo, best first, from distinct rows of ``photo_id`` and shown ``tag``.
 
-    The ``n + k`` most popular tags always hold K that a photo with n tags lacks. Without
-    ``use_rules`` only those compete, which gives the yardstick for the model.
+    The ``n + k`` most popular tags always include K that a photo with n tags lacks.
     """
-    spark = shown.sparkSession
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
-    popular = shown.groupBy("photo_id").count().select("photo_id", places)
-    candidates = popular.join(spark.read.parquet(f"{folder}/popularity"), "place").withColumn("confidence", F.lit(0))
-    if use_rules:
-        ruled = shown.withColumnRenamed("tag", "given").join(spark.read.parquet(f"{folder}/rules"), "given")
-        candidates = candidates.unionByName(ruled, allowMissingColumns=True)
+    vocabulary, rules = (shown.sparkSession.read.parquet(f"{folder}/{part}") for part in ("tags", "rules"))
+    known = shown.join(vocabulary, "tag").select("photo_id", "id")
+    by_rule = known.toDF("photo_id", "given").join(rules, "given").select("photo_id", "id", "confidence")
+    popular = shown.groupBy("photo_id").count().selectExpr("photo_id", f"explode(sequence(1, count + {k})) AS id")
+    # A shown tag enters with a null confidence, which marks it for removal.
     scored = (
-        candidates.unionByName(shown.withColumn("is_shown", F.lit(True)), allowMissingColumns=True)
-        .groupBy("photo_id", "tag")
-        .agg(F.sum("confidence").alias("score"), F.min("place").alias("place"), F.count("is_shown").alias("shown"))
-        .where(F.col("shown") == 0)
+        by_rule.unionByName(popular.withColumn("confidence", F.lit(0)))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("photo_id", "id")
+        .agg(F.sum("confidence").alias("score"), F.every(F.col("confidence").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
-    order = [F.desc("score"), F.asc_nulls_last("place"), F.asc("tag")]
-    return top_k_per_group(scored, ["photo_id"], k, order).select("photo_id", "rnk", "tag")
+    best = top_k_per_group(scored, ["photo_id"], k, highest_first("score", "id"))
+    return with_names(best, vocabulary, tag="id").select("photo_id", "rnk", "tag")
 
 
 def hide_one_tag(photos: DataFrame) -> DataFrame:
     """The distinct tags of every id that has two or more, one of them ``hidden``; the id picks which."""
-    sliced = slice_by_range(tag_occurrences(photos).select("photo_id", "tag").distinct(), ["photo_id", "tag"])
-    numbered = running_totals(sliced, ["photo_id"], ["tag"], {"at": F.lit(1)})
-    sizes = sliced.groupBy("photo_id").agg(F.count("*").alias("n_tags")).where(F.col("n_tags") >= 2)
-    hidden = F.expr(f"at - 1 = pmod(photo_id DIV {FOLDS}, n_tags)")
-    return materialize(lookup(numbered, sizes, "photo_id").select("photo_id", "tag", hidden.alias("hidden")))
+    numbered = with_positions(_photo_tags(photos), ["photo_id", "tag"], "at")
+    spans = numbered.groupBy("photo_id").agg(F.min("at").alias("start"), F.count("*").alias("n_tags"))
+    hidden = F.expr(f"at - start = pmod(photo_id DIV {FOLDS}, n_tags)").alias("hidden")
+    return materialize(lookup(numbered, spans.where("n_tags >= 2"), "photo_id").select("photo_id", "tag", hidden))
+
+
+def hit_rates(test_tags: DataFrame, suggestions: DataFrame, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """How often the hidden tag was suggested, and how often it is among the K most popular unshown tags."""
+    placed = test_tags.join(test_tags.sparkSession.read.parquet(f"{folder}/tags"), "tag", "left")
+    hidden = placed.where("hidden").join(suggestions, ["photo_id", "tag"], "left")
+    per_photo = (
+        lookup(placed, hidden.selectExpr("photo_id", "id AS hidden_place", "rnk"), "photo_id")
+        .groupBy("photo_id", "hidden_place", "rnk")
+        .agg(F.expr("hidden_place - count_if(id < hidden_place) AS popular_rnk"))
+    )
+    return per_photo.selectExpr(
+        "count(*) AS held_out",
+        "try_divide(count(rnk), count(*)) AS hit_rate",
+        f"try_divide(count_if(popular_rnk <= {k}), count(*)) AS popular_tags_hit_rate",
+    )
 
 
 def suggest_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,20 +93,7 @@ def suggest_tags(spark: SparkSession, data_dir: str, output: str | None = None)
     folder = output_folder(spark, output, "suggest_tags")
     photos = load_table(spark, data_dir, "photos")
     train_suggester(photos.where(~is_held_out()), folder)
-
     test_tags = hide_one_tag(photos.where(is_held_out()))
-    shown = test_tags.where(~F.col("hidden")).drop("hidden")
-    suggestions = write_table(suggest(shown, folder), f"{folder}/predictions")
-    yardstick = suggest(shown, folder, use_rules=False).withColumnRenamed("rnk", "popular_rnk")
-    figures = (
-        test_tags.where("hidden")
-        .join(suggestions, ["photo_id", "tag"], "left")
-        .join(yardstick, ["photo_id", "tag"], "left")
-        .selectExpr(
-            "count(*) AS held_out",
-            "try_divide(count(rnk), count(*)) AS hit_rate",
-            "try_divide(count(popular_rnk), count(*)) AS popular_tags_hit_rate",
-        )
-    )
-    report_quality(figures, folder)
+    suggestions = write_table(suggest(test_tags.where("NOT hidden"), folder), f"{folder}/predictions")
+    report_quality(hit_rates(test_tags, suggestions, folder), folder)
     return suggestions

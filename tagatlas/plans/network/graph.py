@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.components import connected_components
-from tagatlas.operators.cooccurrence import MIN_OWNERS, owner_links, owner_pairs, tag_baskets, tag_pairs, tag_support
+from tagatlas.operators.cooccurrence import (
+    MIN_OWNERS,
+    owner_network,
+    tag_baskets,
+    tag_pairs,
+    tag_vocabulary,
+    with_names,
+)
 from tagatlas.operators.pagerank import pagerank
 from tagatlas.operators.ranking import DEFAULT_K, highest_first, top_k_per_group
 from tagatlas.sources.tables import load_table
@@ -18,14 +25,15 @@ PAIR = ("a", "b", "support_a", "support_b")
 def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Each tag's K partners by Jaccard similarity of their rows, among those seen together often enough."""
     baskets = tag_baskets(photos)
+    vocabulary = tag_vocabulary(baskets, min_support=min_together)
     pairs = (
-        tag_pairs(baskets, tag_support(baskets).where(F.col("support") >= min_together))
+        tag_pairs(baskets, vocabulary)
         .groupBy(*PAIR)
         .agg(F.sum("records").alias("together"))
         .where(F.col("together") >= min_together)
     )
-    partners = pairs.selectExpr(
-        "stack(2, a, b, b, a) AS (tag, related_tag)",
+    partners = with_names(pairs, vocabulary, tag_a="a", tag_b="b").selectExpr(
+        "stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, related_tag)",
         "together",
         "together / (support_a + support_b - together) AS jaccard",
     )
@@ -35,25 +43,31 @@ def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN
 
 def score_centrality(photos: DataFrame, min_owners: int = MIN_OWNERS) -> DataFrame:
     """PageRank of the tags, where a link weighs as much as the owners who put both tags on one photo."""
-    links = owner_links(photos, min_owners).where(F.col("weight") >= min_owners)
-    return pagerank(links).withColumnRenamed("node", "tag")
+    vocabulary, links = owner_network(photos, min_owners)
+    scores = pagerank(links.where(F.col("weight") >= min_owners))
+    return with_names(scores, vocabulary, tag="node").select("tag", "links", "score")
 
 
-def group_families(photos: DataFrame, min_owners: int = MIN_OWNERS, ratio: int = FAMILY_RATIO) -> DataFrame:
+def group_families(photos: DataFrame, ratio: int = FAMILY_RATIO) -> DataFrame:
     """Tags connected by strong links, each with its ``family``'s smallest tag and the ``family_size``.
 
     Two tags whose supports differ by more than the ratio cannot be linked, so such pairs are dropped
-    before they are shuffled.
+    before they are shuffled. A pair has a second owner if its owners' 64-bit hashes are not all
+    equal, which needs no shuffle of the owners themselves.
     """
+    baskets = tag_baskets(photos, "user_nsid")
+    vocabulary = tag_vocabulary(baskets, min_owners=2)
+    hashed = baskets.withColumn("owner", F.xxhash64("user_nsid")).drop("user_nsid")
     links = (
-        owner_pairs(photos, min_owners)
+        tag_pairs(hashed, vocabulary)
         .where(F.col("support_b") <= ratio * F.col("support_a"))
         .groupBy(*PAIR)
-        .agg(F.sum("records").alias("together"), F.count_distinct("user_nsid").alias("owners"))
-        .where(F.col("owners") >= min_owners)
+        .agg(F.sum("records").alias("together"), (F.min("owner") < F.max("owner")).alias("has_second_owner"))
+        .where("has_second_owner")
         .where(ratio * F.col("together") >= F.expr("support_a + support_b - together"))
     )
-    return connected_components(links).toDF("tag", "family", "family_size")
+    named = with_names(links, vocabulary, tag_a="a", tag_b="b").selectExpr("tag_a AS a", "tag_b AS b")
+    return connected_components(named).toDF("tag", "family", "family_size")
 
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.operators.cooccurrence import members, tag_baskets, tag_support
-from tagatlas.operators.joins import lookup
+from tagatlas.operators.cooccurrence import members, tag_baskets, tag_vocabulary
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize
 
@@ -28,9 +27,10 @@ def mine_tag_sets(
     """
     baskets = tag_baskets(photos)
     tagged_rows = baskets.agg(F.sum("records")).first()[0] or 0
-    is_frequent = F.col("support") >= max(min_support, math.ceil(tagged_rows / one_in))
+    needed = max(min_support, math.ceil(tagged_rows / one_in))
     pruned = materialize(
-        lookup(members(baskets), tag_support(baskets).where(is_frequent), "tag")
+        members(baskets)
+        .join(tag_vocabulary(baskets, min_support=needed), "tag")
         .groupBy("basket", "records")
         .agg(F.sort_array(F.collect_list(F.struct("support", "tag")))["tag"].alias("rest"))
         .where(F.size("rest") > 1)
@@ -41,7 +41,8 @@ def mine_tag_sets(
     levels = []
     for _ in range(2, max_size + 1):
         candidates = _take_one_more(growing)
-        frequent = materialize(candidates.groupBy("tags").agg(F.sum("records").alias("support")).where(is_frequent))
+        supports = candidates.groupBy("tags").agg(F.sum("records").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= needed))
         levels.append(frequent)
         growing = candidates.join(frequent, "tags", "left_semi")
 
