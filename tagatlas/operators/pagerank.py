@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tagatlas.storage.scratch import materialize
 
 DAMPING = 0.85
-TOLERANCE = 1e-9
-STEPS_PER_CHECK = 10
+TOLERANCE = 1e-8
+STEPS_PER_CHECK = 6
 # The links of a node with more than this many are shared out between tasks.
 LINKS_PER_SHARD = 100_000
 
@@ -33,8 +33,10 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     )
     flows = materialize(_flows(both_ways, nodes))
 
-    # Scores are kept scaled to a mean of 1 until the end.
-    state = nodes.select("node", "shards", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
+    # Scores are kept scaled to a mean of 1 until the end. Strength is a close first guess at them.
+    n_nodes, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
+    guess = (1 - damping) + damping * F.col("strength") / F.lit(mean_strength)
+    state = nodes.select("node", "shards", guess.alias("score"), guess.alias("before"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, STEPS_PER_CHECK):
@@ -42,38 +44,31 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
         state = materialize(state)
         if state.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
             break
-    return nodes.join(state, "node").select("node", "links", (F.col("score") / nodes.count()).alias("score"))
+    return nodes.join(state, "node").select("node", "links", (F.col("score") / n_nodes).alias("score"))
 
 
 def _flows(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each node passes to each ``target``.
+    """The ``share`` of its score that each ``source`` passes to each ``target``.
 
     Every node also gets an empty flow to itself, on which a step carries its earlier scores along.
     """
     to_partners = both_ways.join(nodes, "node").selectExpr(
-        "node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
+        "node AS source", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )
-    return to_partners.unionByName(nodes.selectExpr("node", "0 AS shard", "node AS target", "0d AS share"))
+    return to_partners.unionByName(nodes.selectExpr("node AS source", "0 AS shard", "node AS target", "0d AS share"))
 
 
 def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) -> DataFrame:
     """One update. It reads the state only once, so that a run of steps is a chain and not a tree."""
-    plain = (1 - damping) + damping * F.col("inflow")
+    inflow = f"{1 - damping!r}d + {damping!r}d * sum(score * share)"
     return (
-        state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(flows, ["node", "shard"])
-        .groupBy("target")
+        state.selectExpr("node AS source", "shards", "score", "before", "explode(sequence(0, shards - 1)) AS shard")
+        .join(flows, ["source", "shard"])
+        .groupBy(F.col("target").alias("node"))
         .agg(
-            F.expr("sum(score * share) AS inflow"),
-            F.expr("max(if(node = target, shards, NULL)) AS shards"),
-            F.expr("max(if(node = target, score, NULL)) AS before"),
-            F.expr("max(if(node = target, before, NULL)) AS earlier"),
-        )
-        .select(
-            F.col("target").alias("node"),
-            "shards",
-            (weight * plain + (1 - weight) * F.col("earlier")).alias("score"),
-            "before",
+            F.expr("max(if(source = target, shards, 0)) AS shards"),
+            F.expr(f"{weight!r}d * ({inflow}) + {1 - weight!r}d * sum(if(source = target, before, 0)) AS score"),
+            F.expr("sum(if(source = target, score, 0)) AS before"),
         )
     )
 

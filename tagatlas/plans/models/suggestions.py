@@ -29,7 +29,11 @@ def _photo_tags(photos: DataFrame) -> DataFrame:
 
 
 def train_suggester(photos: DataFrame, folder: str) -> None:
-    """Store the ``tags`` by popularity and the ``rules``. Repeated rows of a photo count once."""
+    """Store the ``tags`` by popularity and the ``rules``.
+
+    Repeated rows of a photo count once. Its different versions are paired one by one, so that an id
+    with many of them is no large group; they cannot lift a rule's confidence above certainty.
+    """
     usage = _photo_tags(photos).groupBy("tag").agg(F.count("*").alias("support"))
     vocabulary = write_table(with_positions(usage, highest_first("support"), "id"), f"{folder}/tags")
     rules = (

@@ -26,7 +26,7 @@ packed_counts AS (
 -- Catalogue
 photo_rows AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, *,
-           longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AS is_valid
+           isfinite(longitude + latitude) AND abs(longitude) <= 180 AND abs(latitude) <= 90 AS is_valid
     FROM photos
 ),
 photo_boxes AS (

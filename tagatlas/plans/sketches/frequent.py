@@ -22,7 +22,7 @@ TRACKED_WORDS = 49_000
 HEAVY_SHARE = 0.0009
 
 
-def frequent_items(rows: DataFrame, groups: list[str], item: str, tracked: int) -> DataFrame:
+def frequent_items(rows: DataFrame, group: str, item: str, tracked: int) -> DataFrame:
     """Per group, the items that its sketch reports, with ``est_cnt`` and the group's exact ``total``.
 
     Sketches are merged in two levels, so that no task receives one from every input partition.
@@ -30,26 +30,28 @@ def frequent_items(rows: DataFrame, groups: list[str], item: str, tracked: int)
     branch = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     partial = (
         rows.withColumn("branch", branch)
-        .groupBy(*groups, "branch")
+        .groupBy(group, "branch")
         .agg(F.expr(f"approx_top_k_accumulate({item}, {tracked})").alias("sketch"), F.count(item).alias("total"))
     )
-    merged = partial.groupBy(*groups).agg(
+    merged = partial.groupBy(group).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias(item, "est_cnt")
-    return merged.select(*groups, estimates, "total")
+    return merged.select(group, estimates, "total")
 
 
 def estimate_top_tags(occurrences: DataFrame, k: int = DEFAULT_K, tracked: int = TRACKED_TAGS) -> DataFrame:
     """Each country's K tags with the highest estimated counts."""
-    estimates = frequent_items(occurrences.select("country", "tag"), ["country"], "tag", tracked)
+    estimates = frequent_items(occurrences.select("country", "tag"), "country", "tag", tracked)
     ranked = top_k_per_group(estimates, ["country"], k, highest_first("est_cnt"))
     return ranked.select("country", "rnk", "tag", "est_cnt", "total")
 
 
 def find_heavy_words(lines: DataFrame, share: float = HEAVY_SHARE, tracked: int = TRACKED_WORDS) -> DataFrame:
     """The words whose estimated count is at least the given share of all words."""
-    estimates = frequent_items(tokenize(lines.select("line")), [], "word", tracked)
+    # One constant group: an ungrouped merge of sketches fails on any partition that has no rows.
+    tokens = tokenize(lines.select("line", F.lit(0).alias("corpus")))
+    estimates = frequent_items(tokens, "corpus", "word", tracked).drop("corpus")
     return estimates.where(F.col("est_cnt") >= share * F.col("total"))
 
 
