@@ -16,6 +16,7 @@ from tagatlas.storage.scratch import materialize
 DAMPING = 0.85
 TOLERANCE = 1e-8
 STEPS_PER_CHECK = 6
+MAX_CHECKS = 50
 # The links of a node with more than this many are shared out between tasks.
 LINKS_PER_SHARD = 100_000
 
@@ -38,13 +39,13 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     guess = (1 - damping) + damping * F.col("strength") / F.lit(mean_strength)
     state = nodes.select("node", "shards", guess.alias("score"), guess.alias("before"))
     weights = _chebyshev_weights(damping)
-    while True:
+    for _ in range(MAX_CHECKS):
         for weight in islice(weights, STEPS_PER_CHECK):
             state = _step(state, flows, damping, weight)
         state = materialize(state)
         if state.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
-            break
-    return nodes.join(state, "node").select("node", "links", (F.col("score") / n_nodes).alias("score"))
+            return nodes.join(state, "node").select("node", "links", (F.col("score") / n_nodes).alias("score"))
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CHECKS * STEPS_PER_CHECK} steps.")
 
 
 def _flows(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def add_dump(counts: KeyedTable, dump: DataFrame, boxes: DataFrame) -> None:
     new_files = materialize(offered.join(counts.sources().toDF("file_name"), "file_name", "left_anti"))
     if not new_files.isEmpty():
         added = count_tags(dump_tags(dump.join(new_files, "file_name", "left_semi"), boxes), "country")
-        counts.update(totals_after(counts, added), sources=new_files)
+        counts.update(totals_after(counts, materialize(added)), sources=new_files)
 
 
 def apply_edits(counts: KeyedTable, photos: DataFrame, dump: DataFrame, boxes: DataFrame, dump_name: str) -> None:
@@ -74,7 +74,7 @@ def apply_edits(counts: KeyedTable, photos: DataFrame, dump: DataFrame, boxes: D
     withdrawn = photos.join(ids, "photo_id", "left_semi").select(added.columns)
     signed = added.withColumn("cnt", F.lit(1)).unionByName(withdrawn.withColumn("cnt", F.lit(-1)))
     increments = merge_counts(tag_occurrences(assign_country(signed, boxes))).where(F.col("cnt") != 0)
-    totals = materialize(totals_after(counts, increments))
+    totals = materialize(totals_after(counts, materialize(increments)))
     counts.update(
         totals.where(F.col("cnt") != 0),
         deleted=totals.where(F.col("cnt") == 0),

@@ -20,6 +20,7 @@ CLUSTERS = 50
 SEED_CELL_DEGREES = 10
 # Stop when moving the centres to their means would lower the error by less than this share.
 MIN_GAIN = 0.005
+MAX_STEPS = 200
 
 _MEANS = ("sum(longitude * count) / sum(count) AS mean_lon", "sum(latitude * count) / sum(count) AS mean_lat")
 
@@ -37,7 +38,7 @@ def _fit(points: DataFrame, k: int, min_gain: float) -> list[Point]:
     """Every step lowers the error, whether it moves centres or replaces those that lost all their rows."""
     centres = _fullest_cell_means(points, k)
     last_error = float("inf")
-    while True:
+    for _ in range(MAX_STEPS):
         centres = sorted({*centres, *_worst_served(points, centres, k - len(set(centres)))})
         clusters = _clusters(points, centres).collect()
         error = sum(cluster.sq_error for cluster in clusters)
@@ -48,6 +49,7 @@ def _fit(points: DataFrame, k: int, min_gain: float) -> list[Point]:
         if len(clusters) == k and (gain <= min_gain * error or error >= last_error):
             return centres
         centres, last_error = [_mean(cluster) for cluster in clusters], error
+    raise RuntimeError(f"The centres did not settle in {MAX_STEPS} steps.")
 
 
 def _mean(group: Row) -> Point:

@@ -13,7 +13,9 @@ def count_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def totals_after(counts: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The totals that the keys of ``increments``, one row each, reach once their ``cnt`` is added."""
-    stored = counts.read().withColumnRenamed("cnt", "stored_cnt")
-    total = F.col("cnt") + F.coalesce("stored_cnt", F.lit(0))
-    return increments.join(stored, counts.key, "left").select(*counts.key, total.alias("cnt"))
+    """The totals that the keys of ``increments`` reach once their ``cnt`` is added.
+
+    The increments are read twice, so pass stored ones. If they are few, the table is not shuffled.
+    """
+    affected = counts.read().join(increments, counts.key, "left_semi")
+    return affected.unionByName(increments).groupBy(*counts.key).agg(F.sum("cnt").alias("cnt"))

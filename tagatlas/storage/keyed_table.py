@@ -26,7 +26,7 @@ class KeyedTable:
     An update writes only the keys it changes, into a new folder ``<number>-<kind>-<attempt>``. The
     folder counts once Spark has marked its rows complete, so readers never see half an update and a
     stopped one can simply be run again. After ``max_changes`` updates the next writes the whole
-    table, which keeps reads short. Nothing is ever overwritten or removed.
+    table, which keeps reads short. Nothing is ever overwritten or removed; see :meth:`superseded`.
     """
 
     def __init__(
@@ -54,15 +54,21 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later updates do not affect the returned frame."""
         versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        return self._rows(*self._layers(versions))
+        base, changes = self._layers(versions)
+        return self._rows(base, changes) if versions and versions[-1].kind == CHANGES else base
 
     def sources(self) -> DataFrame:
         """The names, in column ``source``, that finished updates recorded as their input."""
-        folders = (f"{version.folder}/sources" for version in self.versions())
+        folders = (f"{version.folder}/sources" for version in _since_last_whole(self.versions()))
         return self._scan("source string", [path for path in folders if files.exists(self.spark, path)])
 
+    def superseded(self) -> list[str]:
+        """The folders that only reads of earlier versions need, for a retention job to clear away."""
+        versions = self.versions()
+        return [version.folder for version in versions[: -len(_since_last_whole(versions))]]
+
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+        """Make these rows the whole table, with no recorded sources."""
         self._write(self.next_number(), WHOLE, rows, None)
 
     def update(
@@ -86,7 +92,8 @@ class KeyedTable:
             self._write(number, CHANGES, change, sources)
         else:
             base, changes = self._layers(versions)
-            self._write(number, WHOLE, self._rows(base, changes.unionByName(change)), sources)
+            all_sources = self.sources() if sources is None else self.sources().union(sources)
+            self._write(number, WHOLE, self._rows(base, changes.unionByName(change)), all_sources)
 
     def _layers(self, versions: list[Version]) -> tuple[DataFrame, DataFrame]:
         """The last whole version, and all changes made since."""

@@ -12,7 +12,7 @@ from tagatlas.plans.inputs import dump_tags
 from tagatlas.sources.photos import GEOTAG_FIELDS
 from tagatlas.sources.tables import TAG_COUNT_SCHEMA, load_table
 from tagatlas.storage.count_table import totals_after
-from tagatlas.storage.scratch import output_folder
+from tagatlas.storage.scratch import materialized, output_folder
 from tagatlas.streaming.feeds import replay_lines, replay_table
 from tagatlas.streaming.runner import StreamJob
 
@@ -67,7 +67,8 @@ class DistinctPhotoCounts(TagCounts):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.update(totals_after(self.table, count_tags(batch, "country")))
+        with materialized(count_tags(batch, "country"), self.spark) as increments:
+            self.table.update(totals_after(self.table, increments))
 
     def result(self) -> DataFrame:
         return self.table.read().withColumnRenamed("cnt", "distinct_photos")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tagatlas.plans.sql import sql_for
 from tagatlas.sources.tables import SCHEMAS, table_path
@@ -20,9 +19,8 @@ def run_statement(query: str, data_dir: str) -> pa.Table:
         return connection.sql(sql_for(query)).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows agree, in any row order; doubles to eight significant digits."""
-    found = actual.toArrow()
     assert [(field.name, field.type) for field in found.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, on usual, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,17 +9,25 @@ from tagatlas.plans.sql import stated_queries
 from tests.comparison import assert_same_table, run_statement
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases side by side, each in a session of its own; one alone leaves most cores idle."""
+
+    def run(query, data_dir):
+        return QUERIES[query](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["query"], case["folder"]): pool.submit(run, case["query"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", stated_queries())
-def test_query_equals_its_statement(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_statement(query, data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[query](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "query", ["word_count", "word_index", "sort_counts", "tag_centrality", "tag_families", "stream_word_count"]
-)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, query):
-    assert_same_table(QUERIES[query](spark, empty_dir), run_statement(query, empty_dir))
+def test_query_equals_its_statement(request, results, query, folder):
+    expected = run_statement(query, request.getfixturevalue(folder))
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_table(results[query, folder].result(), expected)

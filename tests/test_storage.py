@@ -30,16 +30,19 @@ def test_updates_match_a_dictionary_across_rewrites(spark, tmp_path):
     table, model, chance = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], max_changes=2), {}, random.Random(1)
     assert rows(table.read()) == []
     history = []
-    for _ in range(7):
+    for step in range(7):
         gone, *changed = chance.sample("abcde", 3)
         changes = {name: [chance.randrange(9)] * chance.randint(1, 2) for name in changed}
         new_rows = [(name, value) for name, values in changes.items() for value in values]
-        table.update(frame(spark, SCHEMA, new_rows), deleted=frame(spark, "name string", [(gone,)]))
+        source = frame(spark, "source string", [(f"step {step}",)]) if step % 2 else None
+        table.update(frame(spark, SCHEMA, new_rows), frame(spark, "name string", [(gone,)]), source)
         model = {name: values for name, values in model.items() if name != gone} | changes
         history.append(sorted((name, value) for name, values in model.items() for value in values))
         assert rows(table.read()) == history[-1]
     assert [version.number for version in table.versions() if version.kind == WHOLE] == [0, 3, 6]
     assert rows(table.read(as_of=2)) == history[2]
+    assert table.superseded() == [version.folder for version in table.versions()[:6]]
+    assert rows(table.sources()) == [("step 1",), ("step 3",), ("step 5",)]
 
 
 def test_a_stopped_update_is_invisible_and_records_no_source(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, odd_dir,
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
             run(spark, odd_dir, str(tmp_path))
-    assert_same_table(run(spark, odd_dir, str(tmp_path)), run_statement(query, odd_dir))
+    assert_same_table(run(spark, odd_dir, str(tmp_path)).toArrow(), run_statement(query, odd_dir))
 
 
 def test_blank_lines_keep_counting_as_files_arrive(spark, tmp_path):
