@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.catalog import QUERIES
 from tagatlas.functions.fields import INTEGER
+from tagatlas.plans.inputs import dump_tags
 from tagatlas.plans.jobs.tag_jobs import run_tag_count, run_top_k_from_counts, run_top_tags_exact, run_top_tags_pruned
 from tagatlas.plans.jobs.word_job import run_word_count
 from tagatlas.session import build_session
@@ -17,6 +18,8 @@ from tagatlas.sinks.tables import write_table
 from tagatlas.sinks.text import WORD_COUNT_PARTS
 from tagatlas.sources.boxes import load_regions
 from tagatlas.storage.files import require_absent
+from tagatlas.streaming.counters import TagCounts, WordCounts
+from tagatlas.streaming.feeds import watch_text_files
 
 logger = logging.getLogger("tagatlas")
 
@@ -65,6 +68,18 @@ def _top_tags_exact(spark: SparkSession, args: argparse.Namespace) -> None:
     run_top_tags_exact(spark, args.input, args.counts, args.output, k=_k(args), boxes=_boxes(spark, args))
 
 
+def _watch_words(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep stored word counts current while text files land in a folder."""
+    lines = watch_text_files(spark, args.inbox, args.batch_files)
+    WordCounts(spark, args.folder).start(lines, args.interval).awaitTermination()
+
+
+def _watch_tags(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep stored tag counts per country current while raw photo files land in a folder."""
+    occurrences = dump_tags(watch_text_files(spark, args.inbox, args.batch_files), _boxes(spark, args))
+    TagCounts(spark, args.folder).start(occurrences, args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the tables of a data folder, and store its result as Parquet."""
     query = QUERIES[args.name]
@@ -95,6 +110,10 @@ _ARGUMENTS = {
     "k": {"help": "how many tags to keep per country; 0 or less means 10"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "name"},
     "data_dir": {"help": "folder that holds the tables"},
+    "inbox": {"help": "folder that finished text files are moved into"},
+    "folder": {"help": "folder for the stream's table and checkpoint; a second run resumes from it"},
+    "--interval": {"help": "look for files this often, such as '1 minute'; default: catch up once and exit"},
+    "--batch-files": {"help": "files per batch; default: %(default)s", "type": int, "default": 1000},
     "--boxes": {"help": f"box table, CSV or .parquet; default: the setting {BOXES_SETTING}"},
     "--parts": {"help": "number of output files; default: %(default)s", "type": int, "default": WORD_COUNT_PARTS},
     "--store": {"help": "folder for what the query keeps: tables, models, quarantines or checkpoints"},
@@ -105,6 +124,8 @@ _COMMANDS = {
     "top-k-from-counts": (_top_k_from_counts, ["input", "output", "k"]),
     "top-tags-by-country": (_top_tags_by_country, ["input", "output", "k", "--boxes"]),
     "top-tags-exact": (_top_tags_exact, ["input", "counts", "output", "k", "--boxes"]),
+    "watch-words": (_watch_words, ["inbox", "folder", "--interval", "--batch-files"]),
+    "watch-tags": (_watch_tags, ["inbox", "folder", "--interval", "--batch-files", "--boxes"]),
     "query": (_query, ["name", "data_dir", "output", "--store"]),
 }
 

@@ -9,7 +9,7 @@ from tagatlas.operators import boxes as spatial
 from tagatlas.plans.inputs import located_photos
 from tagatlas.sinks.tables import write_partitioned, write_table
 from tagatlas.sources.tables import load_table
-from tagatlas.storage.scratch import output_folder
+from tagatlas.storage.scratch import materialize, output_folder
 
 POINT = ("photo_id", "longitude", "latitude")
 
@@ -26,7 +26,9 @@ def count_contests(photos: DataFrame, boxes: DataFrame) -> DataFrame:
 def place_strays(photos: DataFrame, boxes: DataFrame) -> DataFrame:
     """The photos with a valid point that no box contains, with the nearest box's country and gap."""
     placed = spatial.assign_country(photos.where(is_valid_point()), boxes, "left")
-    return spatial.nearest_box(placed.where(F.col("ordinal").isNull()).select(photos.columns), boxes)
+    # Fused into one stage, the two searches would make a method too long for the JIT to compile.
+    strays = materialize(placed.where(F.col("ordinal").isNull()).select(photos.columns))
+    return spatial.nearest_box(strays, boxes)
 
 
 def count_moves(photos: DataFrame, old_boxes: DataFrame, new_boxes: DataFrame) -> DataFrame:

@@ -71,8 +71,13 @@ def _worst_served(points: DataFrame, centres: list[Point], n: int) -> list[Point
 
 
 def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """Add the nearest centre, the first of equally near ones, and the error of the point's rows."""
-    squares = ", ".join(f"pow(longitude - {lon!r}d, 2) + pow(latitude - {lat!r}d, 2)" for lon, lat in centres)
+    """Add the nearest centre, the first of equally near ones, and the error of the point's rows.
+
+    The coordinates are declared non-null, which keeps the generated code small enough for the JIT.
+    """
+    squares = ", ".join(
+        f"pow(ifnull(longitude, 0) - {lon!r}d, 2) + pow(ifnull(latitude, 0) - {lat!r}d, 2)" for lon, lat in centres
+    )
     listed = ", ".join(f"({lon!r}d AS centre_lon, {lat!r}d AS centre_lat)" for lon, lat in centres)
     return (
         points.selectExpr("*", f"array({squares}) AS squares")

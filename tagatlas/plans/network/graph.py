@@ -32,13 +32,12 @@ def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN
         .agg(F.sum("records").alias("together"))
         .where(F.col("together") >= min_together)
     )
-    partners = with_names(pairs, vocabulary, tag_a="a", tag_b="b").selectExpr(
-        "stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, related_tag)",
-        "together",
-        "together / (support_a + support_b - together) AS jaccard",
+    partners = pairs.selectExpr(
+        "stack(2, a, b, b, a) AS (id, partner)", "together", "together / (support_a + support_b - together) AS jaccard"
     )
-    ranked = top_k_per_group(partners, ["tag"], k, highest_first("jaccard", "related_tag"))
-    return ranked.select("tag", "rnk", "related_tag", "together", "jaccard")
+    ranked = top_k_per_group(partners, ["id"], k, highest_first("jaccard", "partner"))
+    named = with_names(ranked, vocabulary, tag="id", related_tag="partner")
+    return named.select("tag", "rnk", "related_tag", "together", "jaccard")
 
 
 def score_centrality(photos: DataFrame, min_owners: int = MIN_OWNERS) -> DataFrame:
@@ -66,8 +65,8 @@ def group_families(photos: DataFrame, ratio: int = FAMILY_RATIO) -> DataFrame:
         .where("has_second_owner")
         .where(ratio * F.col("together") >= F.expr("support_a + support_b - together"))
     )
-    named = with_names(links, vocabulary, tag_a="a", tag_b="b").selectExpr("tag_a AS a", "tag_b AS b")
-    return connected_components(named).toDF("tag", "family", "family_size")
+    named = with_names(connected_components(links), vocabulary, tag="node", family="component")
+    return named.select("tag", "family", F.col("size").alias("family_size"))
 
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:

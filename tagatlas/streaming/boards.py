@@ -72,13 +72,13 @@ class TrendingBoard(StreamJob):
 def stream_top_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the tallies as a stream, keeping a live board of each country's top ten tags."""
     folder = output_folder(spark, output, "stream_top_tags")
-    tallies = replay_table(load_table(spark, data_dir, "tag_tallies").drop("batch_id"), folder)
+    tallies = replay_table(spark, data_dir, "tag_tallies", ["country", "tag", "cnt"], folder)
     return TopTagBoard(spark, folder).catch_up(tallies)
 
 
 def stream_tag_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the catalogue as a stream, tracking each country's top ten over sliding four-week windows."""
     folder = output_folder(spark, output, "stream_tag_windows")
-    photos = replay_table(load_table(spark, data_dir, "photos").select("date_uploaded", *GEOTAG_FIELDS), folder)
+    photos = replay_table(spark, data_dir, "photos", ["date_uploaded", *GEOTAG_FIELDS], folder)
     located = assign_country(photos, load_table(spark, data_dir, "country_boxes"))
     return TrendingBoard(spark, folder).catch_up(tag_occurrences(located))

@@ -77,7 +77,7 @@ class DistinctPhotoCounts(TagCounts):
 def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the corpus as a stream, keeping word counts and the blank-line counter current."""
     folder = output_folder(spark, output, "stream_word_count")
-    lines = replay_table(load_table(spark, data_dir, "corpus_lines").select("line"), folder)
+    lines = replay_table(spark, data_dir, "corpus_lines", ["line"], folder)
     return WordCounts(spark, folder).catch_up(lines)
 
 
@@ -91,6 +91,6 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_unique_tag_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the catalogue as a stream, counting each photo once per country and tag."""
     folder = output_folder(spark, output, "stream_unique_tag_counts")
-    photos = replay_table(load_table(spark, data_dir, "photos").select("photo_id", *GEOTAG_FIELDS), folder)
+    photos = replay_table(spark, data_dir, "photos", ["photo_id", *GEOTAG_FIELDS], folder)
     located = assign_country(photos, load_table(spark, data_dir, "country_boxes"))
     return DistinctPhotoCounts(spark, folder).catch_up(tag_occurrences(located))

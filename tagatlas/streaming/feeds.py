@@ -2,10 +2,12 @@
 
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.sources.lines import text_lines
+from tagatlas.sources.tables import load_table, table_path
 from tagatlas.storage import files
 
 REPLAY_BATCHES = 3
@@ -16,27 +18,36 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     return text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
 
 
-def replay_table(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all the rows, unchanged, in about that many batches, to backfill a streaming job."""
-    feed, files_per_batch = _write_feed(rows, folder, "parquet", batches)
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], folder: str) -> DataFrame:
+    """Stream some columns of a whole table in several batches, to backfill a streaming job.
+
+    A table of enough files is streamed where it lies. Any other is first cut into files in ``folder``.
+    """
+    rows, feed = load_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    if files.count_matching(spark, f"{feed}/*.parquet") < REPLAY_BATCHES:
+        feed = _write_feed(rows, folder, "parquet")
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", _files_per_batch(spark, f"{feed}/*.parquet")).parquet(feed)
+
+
+def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Stream a line table in several batches, as the text files that it stands for."""
+    feed = _write_feed(lines.select("line"), folder, "text")
+    return watch_text_files(lines.sparkSession, feed, _files_per_batch(lines.sparkSession, f"{feed}/*.txt"))
 
 
-def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """As :func:`replay_table`, but a line table arrives as the text files that it stands for."""
-    return watch_text_files(lines.sparkSession, *_write_feed(lines.select("line"), folder, "text", batches))
+def _files_per_batch(spark: SparkSession, pattern: str) -> int:
+    return max(1, math.ceil(files.count_matching(spark, pattern) / REPLAY_BATCHES))
 
 
-def _write_feed(rows: DataFrame, folder: str, file_format: str, batches: int) -> tuple[str, int]:
-    """Cut the rows into files, without a shuffle; return their folder and the files in a batch.
+def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:
+    """Cut the rows into files, without a shuffle, so that each batch is as parallel as the whole scan.
 
     A complete feed from an earlier run is reused, since the stream's checkpoint refers to its files.
     """
     spark = rows.sparkSession
     if not files.completed(spark, f"{folder}/feed-*"):
-        n_files = batches * max(1, rows.rdd.getNumPartitions())
+        n_files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
         writer.format(file_format).save(f"{folder}/feed-{uuid.uuid4().hex}")
-    feed = files.completed(spark, f"{folder}/feed-*")[0]
-    return feed, max(1, math.ceil(files.count_matching(spark, f"{feed}/part-*") / batches))
+    return files.completed(spark, f"{folder}/feed-*")[0]

@@ -53,7 +53,9 @@ class StreamJob:
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
         )
-        unset = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        # Spark cannot merge a stream's small partitions later, so its default of 200 is no good guess.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with session_settings(self.spark, unset):
             return writer.start()
 

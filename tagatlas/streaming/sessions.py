@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import tag_total
-from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialized, output_folder
 from tagatlas.streaming.feeds import replay_table
 from tagatlas.streaming.runner import StreamJob
@@ -84,5 +83,5 @@ class UploadSessions(StreamJob):
 def stream_upload_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the catalogue as a stream, grouping each owner's uploads into sessions to spot bulk loads."""
     folder = output_folder(spark, output, "stream_upload_sessions")
-    uploads = load_table(spark, data_dir, "photos").select("user_nsid", "date_uploaded", "user_tags")
-    return UploadSessions(spark, folder).catch_up(replay_table(uploads, folder))
+    uploads = replay_table(spark, data_dir, "photos", ["user_nsid", "date_uploaded", "user_tags"], folder)
+    return UploadSessions(spark, folder).catch_up(uploads)

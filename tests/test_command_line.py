@@ -10,7 +10,8 @@ import tagatlas
 from tagatlas.cli import BOXES_SETTING, main
 from tagatlas.session import session_settings
 from tagatlas.sinks.text import write_boxes
-from tests.frames import output_lines, output_parts, photo_line, write_lines
+from tagatlas.streaming.counters import TagCounts, WordCounts
+from tests.frames import output_lines, output_parts, photo_line, rows, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -128,6 +129,15 @@ def test_the_module_hands_its_exit_code_to_the_shell():
     assert "usage" in finished.stderr
 
 
+def test_watching_catches_up_and_resumes(spark, dump, boxes_csv, tmp_path):
+    assert run("watch-tags", dump, tmp_path / "tags", "--boxes", boxes_csv) == 0
+    write_lines(dump / "third.tsv", [photo_line(user_tags="sun", longitude=1, latitude=1)])
+    assert run("watch-tags", dump, tmp_path / "tags", "--boxes", boxes_csv) == 0
+    assert ("ZZ", "sun", 4) in rows(TagCounts(spark, str(tmp_path / "tags")).result())
+    assert run("watch-words", dump, tmp_path / "words") == 0
+    assert WordCounts(spark, str(tmp_path / "words")).empty_lines() == 1
+
+
 def test_any_query_runs_by_name(spark, small_dir, tmp_path):
     assert run("query", "read_tag_counts", small_dir, tmp_path / "result", "--store", tmp_path / "kept") == 0
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tagatlas import streaming
 from tagatlas.plans.inputs import dump_tags
+from tagatlas.sources.tables import load_table, table_path
 from tagatlas.storage.keyed_table import KeyedTable
 from tagatlas.streaming.boards import TopTagBoard, TrendingBoard
 from tagatlas.streaming.counters import DistinctPhotoCounts, TagCounts, WordCounts
@@ -50,6 +51,14 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, odd_dir,
     assert_same_table(run(spark, odd_dir, str(tmp_path)).toArrow(), run_statement(query, odd_dir))
 
 
+def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, odd_dir, tmp_path):
+    load_table(spark, odd_dir, "corpus_lines").repartition(5).write.parquet(table_path(str(tmp_path), "corpus_lines"))
+    counts = streaming.stream_word_count(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_table(counts.toArrow(), run_statement("word_count", odd_dir))
+    assert len(WordCounts(spark, str(tmp_path / "job")).table.versions()) == 3
+    assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["checkpoint", "table"]
+
+
 def test_blank_lines_keep_counting_as_files_arrive(spark, tmp_path):
     job = WordCounts(spark, str(tmp_path / "job"))
     for arrived in (1, 2):
