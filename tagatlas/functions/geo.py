@@ -35,12 +35,12 @@ def length(dx: Column, dy: Column) -> Column:
 
 
 def distance_to_centre(box: str) -> Column:
-    """Degrees from the point to the box's stored centre, without wrapping round the globe."""
+    """Degrees from the point to the box's stored centre, without wrapping around the globe."""
     return length(F.expr(f"{box}.centre_lon - longitude"), F.expr(f"{box}.centre_lat - latitude"))
 
 
 def gap_to_box(box: str) -> Column:
-    """Degrees from the point to the nearest part of the box, either way round the globe.
+    """Degrees from the point to the nearest part of the box, either way around the globe.
 
     Here a box with ``min_lon > max_lon`` is taken to cross the antimeridian.
     """

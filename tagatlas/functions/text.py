@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 # What trimming removes: U+0000 to U+0020, the control characters and the space.
 PADDING = "".join(chr(code) for code in range(0x21))
-# A word is a run of anything but space, tab, line feed, carriage return and form feed.
-WORD = r"[^ \t\n\r\f]+"
+# What separates words: space, tab, line feed, carriage return and form feed.
+SEPARATORS = r" \t\n\r\f"
+WORD = f"[^{SEPARATORS}]+"
 CONTROL_CHARACTER = r"[\x00-\x1f]"
 # A percent sign without two hexadecimal digits after it.
 BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
@@ -38,6 +39,16 @@ def words(line: Column) -> Column:
     return F.when(line.rlike(CONTROL_CHARACTER), by_pattern).otherwise(by_spaces)
 
 
+def first_word(line: Column) -> Column:
+    """The line's first word, found without splitting the rest; null if the line is blank."""
+    return F.when(~is_blank(line), F.regexp_extract(trimmed(line), WORD, 0))
+
+
+def last_word(line: Column) -> Column:
+    """The line's last word, found without splitting the rest; null if the line is blank."""
+    return F.when(~is_blank(line), F.regexp_extract(trimmed(line), f"(?s)(?:.*[{SEPARATORS}])?({WORD})", 1))
+
+
 def url_decoded(text: Column) -> Column:
     """Form-decode UTF-8 text: null on a bad escape, U+FFFD for bytes that are not UTF-8."""
     spaced = F.replace(text, F.lit("+"), F.lit(" "))

@@ -36,9 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Point each ``node`` at a ``leader`` in its component: downhill along a seeded hash of the nodes."""
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("height"), F.col(end).alias("id")) for end in "ab"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("height"), F.col(end).alias("id")) for end in ("a", "b"))
     downhill = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
         .groupBy("node")
         .agg(F.min("lower_end")["id"].alias("leader"))
     )

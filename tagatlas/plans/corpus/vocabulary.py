@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.functions.text import words
+from tagatlas.functions.text import first_word, last_word, words
 from tagatlas.operators.joins import lookup
 from tagatlas.operators.ordering import running_totals, slice_by_id, slice_by_range, with_previous
 from tagatlas.operators.ranking import highest_first, most_distinctive
@@ -48,15 +48,13 @@ def count_bigrams(lines: DataFrame) -> DataFrame:
     Pairs inside a line need no ordering. For those that span a line end only each line's first and
     last word are shuffled, not its text.
     """
-    tokenized = lines.select("file_name", "line_id", words(F.col("line")).alias("words"))
+    line = F.col("line")
     n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
     neighbours = F.arrays_zip(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs))
-    inside = tokenized.select(F.inline(neighbours).alias("word", "next_word"))
+    inside = lines.select(words(line).alias("words")).select(F.inline(neighbours).alias("word", "next_word"))
 
-    ends = slice_by_id(tokenized, "line_id").withColumns(
-        {"next_word": F.get("words", 0), "last_word": F.try_element_at("words", F.lit(-1))}
-    )
-    across = with_previous(ends.drop("words"), ["file_name"], ["line_id"], "last_word", "word")
+    ends = slice_by_id(lines, "line_id").withColumns({"next_word": first_word(line), "last_word": last_word(line)})
+    across = with_previous(ends.drop("line"), ["file_name"], ["line_id"], "last_word", "word")
 
     pairs = inside.unionByName(across.select("word", "next_word").dropna())
     counts = materialize(pairs.groupBy("word", "next_word").agg(F.count("*").alias("cnt")))

@@ -7,7 +7,7 @@ from tagatlas.functions.geo import is_valid_point
 from tagatlas.functions.tags import tag_total
 from tagatlas.operators import boxes as spatial
 from tagatlas.plans.inputs import located_photos
-from tagatlas.sinks.tables import write_partitioned, write_table
+from tagatlas.sinks.tables import read_back, write_partitioned, write_table
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize, output_folder
 
@@ -46,7 +46,9 @@ def count_moves(photos: DataFrame, old_boxes: DataFrame, new_boxes: DataFrame) -
 def assign_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every photo its country, and store them with one folder per country and one for none."""
     located = located_photos(spark, data_dir, "left").select(*POINT, "ordinal", "country")
-    return write_partitioned(located, output_folder(spark, output, "assign_country"), "country")
+    folder = output_folder(spark, output, "assign_country")
+    write_partitioned(located, folder, "country")
+    return read_back(located, folder)
 
 
 def box_join(spark: SparkSession, data_dir: str) -> DataFrame:

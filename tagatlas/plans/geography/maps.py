@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tagatlas.functions.geo import is_valid_point, map_cell
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.ranking import top_k_per_group, top_tags
-from tagatlas.operators.tags import count_tags, tag_occurrences
-from tagatlas.sinks.tables import write_partitioned
+from tagatlas.operators.tags import tag_occurrences
+from tagatlas.sinks.tables import read_back, write_partitioned
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize, output_folder
 
@@ -108,7 +108,9 @@ def grid_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a zoomable heat map of the photos, with one folder per zoom."""
     tiles = build_tiles(load_table(spark, data_dir, "photos"))
-    return write_partitioned(tiles, output_folder(spark, output, "density_tiles"), "zoom")
+    folder = output_folder(spark, output, "density_tiles")
+    write_partitioned(tiles, folder, "zoom")
+    return read_back(tiles, folder)
 
 
 def photo_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,8 @@ def _learn_votes(training: DataFrame, place: list[str], *details: Column) -> Dat
 def _elect(examples: DataFrame, votes: DataFrame, place: list[str], *details: Column) -> DataFrame:
     """Each example with the place that its tags vote for most; nulls if none of them has a vote."""
     carried = [name for name in examples.columns if name != "tags"]
-    tallies = (
-        members(examples).join(votes, "tag", "left").groupBy(*carried, *place).agg(F.sum("vote").alias("votes"), *details)
-    )
+    ballots = members(examples).join(votes, "tag", "left")
+    tallies = ballots.groupBy(*carried, *place).agg(F.sum("vote").alias("votes"), *details)
     return top_k_per_group(tallies, ["example"], 1, [F.desc_nulls_last("votes"), *map(F.asc, place)])
 
 

@@ -91,5 +91,7 @@ def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each country's top ten in the raw dump with that of all stored earlier runs."""
     lines, boxes = load_table(spark, data_dir, "photo_lines"), load_table(spark, data_dir, "country_boxes")
-    earlier = merge_counts(read_tag_counts(load_table(spark, data_dir, "count_lines")))
+    stored = read_tag_counts(load_table(spark, data_dir, "count_lines"))
+    # A stored count may fill all 64 bits, so their sum needs more.
+    earlier = merge_counts(stored.withColumn("cnt", F.col("cnt").cast("decimal(19, 0)")))
     return compare_rankings(earlier, count_tags(dump_tags(lines, boxes), "country"))

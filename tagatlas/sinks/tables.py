@@ -1,4 +1,4 @@
-"""Parquet outputs. Each writer returns a scan of what it wrote."""
+"""Parquet outputs."""
 
 from pyspark.sql import DataFrame
 
@@ -9,17 +9,20 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows as they are partitioned and sorted."""
+    """Store the rows as they are partitioned and sorted, and return a scan of them."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_back(rows, path)
 
 
-def write_partitioned(rows: DataFrame, path: str, *folder_columns: str) -> DataFrame:
+def write_partitioned(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """Store the rows with one folder per value of the given columns, null included.
 
     Rebalancing gives a small folder one file and spreads a large one over as many tasks as it needs.
     """
-    spark = rows.sparkSession
-    with session_settings(spark, _SPREAD_SMALL_WRITES):
+    with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
         rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """Scan the folder that these rows were written to, with their types and column order."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

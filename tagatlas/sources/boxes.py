@@ -1,7 +1,6 @@
 """Box tables: one bounding box and stored centre per country."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagatlas.sources.tables import BOX_SCHEMA, is_table
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagatlas.storage import files
 
-WHOLE, CHANGES = "whole", "changes"
+# A version that exists in both forms sorts with its whole form last.
+CHANGES, WHOLE = "changes", "whole"
 
 
 class Version(NamedTuple):
@@ -25,8 +26,8 @@ class KeyedTable:
 
     An update writes only the keys it changes, into a new folder ``<number>-<kind>-<attempt>``. The
     folder counts once Spark has marked its rows complete, so readers never see half an update and a
-    stopped one can simply be run again. After ``max_changes`` updates the next writes the whole
-    table, which keeps reads short. Nothing is ever overwritten or removed; see :meth:`superseded`.
+    stopped one can simply be run again. After every ``max_changes`` updates the whole table is
+    written too, which keeps reads short. Nothing is overwritten or removed. Keys must not be null.
     """
 
     def __init__(
@@ -54,8 +55,15 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later updates do not affect the returned frame."""
         versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        base, changes = self._layers(versions)
-        return self._rows(base, changes) if versions and versions[-1].kind == CHANGES else base
+        paths = [f"{version.folder}/rows" for version in _since_last_whole(versions)]
+        base = self._scan(self.schema, paths[:1])
+        if len(paths) <= 1:
+            return base
+        changes = self._scan(f"{self.schema}, _deleted boolean, _version bigint", paths[1:])
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        current = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _deleted")
+        untouched = base.join(changes, self.key, "left_anti")
+        return untouched.select(base.columns).unionByName(current.select(base.columns))
 
     def sources(self) -> DataFrame:
         """The names, in column ``source``, that finished updates recorded as their input."""
@@ -87,25 +95,9 @@ class KeyedTable:
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        change = change.withColumn("_version", F.lit(number).cast("bigint"))
-        if len(_since_last_whole(versions)) <= self.max_changes:
-            self._write(number, CHANGES, change, sources)
-        else:
-            base, changes = self._layers(versions)
-            all_sources = self.sources() if sources is None else self.sources().union(sources)
-            self._write(number, WHOLE, self._rows(base, changes.unionByName(change)), all_sources)
-
-    def _layers(self, versions: list[Version]) -> tuple[DataFrame, DataFrame]:
-        """The last whole version, and all changes made since."""
-        paths = [f"{version.folder}/rows" for version in _since_last_whole(versions)]
-        change_schema = f"{self.schema}, _deleted boolean, _version bigint"
-        return self._scan(self.schema, paths[:1]), self._scan(change_schema, paths[1:])
-
-    def _rows(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        current = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _deleted")
-        untouched = base.join(changes, self.key, "left_anti")
-        return untouched.select(base.columns).unionByName(current.select(base.columns))
+        self._write(number, CHANGES, change.withColumn("_version", F.lit(number).cast("bigint")), sources)
+        if len(_since_last_whole(versions)) >= self.max_changes:
+            self._write(number, WHOLE, self.read(), self.sources())
 
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*paths)

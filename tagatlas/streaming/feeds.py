@@ -37,7 +37,7 @@ def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _files_per_batch(spark: SparkSession, pattern: str) -> int:
-    return max(1, math.ceil(files.count_matching(spark, pattern) / REPLAY_BATCHES))
+    return max(1, round(files.count_matching(spark, pattern) / REPLAY_BATCHES))
 
 
 def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:

@@ -33,10 +33,14 @@ TAG_FIELDS = [None, "", "ok,100%", "ok,%+1", ",+,", "fir,pine", "pine,fir,larch"
 CAPTIONS = [None, "", "The+the+the%2C", "%01a%0Bb+%0Ac", "50%", "+", "The+end"]
 MACHINE_TAGS = [None, "", "Geo%3ALat%3D1,+geo%3Alat%3D2+", "a%3Ab%3Ac%3Dd%3De", "a%3Db%3Ac,%3Ab%3Dc,a%3Ab%3D", "a:b=%"]
 COORDINATE_FIELDS = [" 1.5 ", "1.5d", "1e0", "+.5F", "2.", "0x1.8p1", "1,5", "null", "nan", "-Infinity", "1_0", " ", ""]
-TEXT_LINES = ["", " \t\x0b", "The the the,", "  a \t b\fa ", "\x01a\x0bb\x01", "\xa0", "x y z\x85", "a", "b a b a"]
+TEXT_LINES = [
+    "", " \t\x0b", "The the the,", "  a \t b\fa ", "\x01a\x0bb\x01", "\xa0", "x\N{LINE SEPARATOR}y z\x85",
+    "a", "b a b a",
+]
 COUNT_LINES = [
     "ZZ:geo:lat\tx\t7", " ZZ:a \t +5 ", ":\t-3", "ZZ:a 7", "ZZ\t7", "ZZ:a\t1.5", "ZZ:a\t", "", "  ", "ZZ\t7:8",
     "zz:Sun\t0", "BB:big\t2147483648", "BB:huge\t9223372036854775808", "BB:sun\t007", "a\tb:c\t1", "BB:x\t1e3",
+    "BB:largest\t9223372036854775807",
 ]
 PACKED_FILES = {
     "a/mixed.txt": b"\xef\xbb\xbfone\r\ntwo\rthree\n\n\xef\xbb\xbffour",

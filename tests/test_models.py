@@ -56,7 +56,8 @@ def test_locations_are_estimated_far_better_than_by_the_median_point(spark, data
     error = statistics.median(math.dist(row[1:3], row[3:]) for row in known)
     baseline = statistics.median(math.dist(row[1:3], middle) for row in known)
     assert error <= baseline / 100
-    assert rows(spark.read.parquet(str(tmp_path / "report"))) == [pytest.approx((len(known), error, baseline), rel=0.02)]
+    report = rows(spark.read.parquet(str(tmp_path / "report")))
+    assert report == [pytest.approx((len(known), error, baseline), rel=0.02)]
 
 
 def test_held_out_rows_teach_nothing_and_unseen_tags_still_get_an_answer(spark, tmp_path):

@@ -42,14 +42,17 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(rankings.ranked_lists(spark, small_dir)))
 
 
-@pytest.mark.parametrize("query", [geography.contested_boxes, geography.nearest_box_fallback, rankings.distinctive_tags])
+@pytest.mark.parametrize(
+    "query", [geography.contested_boxes, geography.nearest_box_fallback, rankings.distinctive_tags]
+)
 def test_large_sides_are_neither_broadcast_nor_crossed(spark, small_dir, query):
     with session_settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian|Python", executed_plan(query(spark, small_dir)))
 
 
 def test_a_lookup_splits_a_hot_key(spark):
-    facts = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
+    ids = spark.range(0, 30_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
     with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(lookup(facts, facts.groupBy("key").count(), "key"))
 

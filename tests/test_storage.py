@@ -39,9 +39,9 @@ def test_updates_match_a_dictionary_across_rewrites(spark, tmp_path):
         model = {name: values for name, values in model.items() if name != gone} | changes
         history.append(sorted((name, value) for name, values in model.items() for value in values))
         assert rows(table.read()) == history[-1]
-    assert [version.number for version in table.versions() if version.kind == WHOLE] == [0, 3, 6]
-    assert rows(table.read(as_of=2)) == history[2]
-    assert table.superseded() == [version.folder for version in table.versions()[:6]]
+    assert [version.number for version in table.versions() if version.kind == WHOLE] == [0, 2, 4, 6]
+    assert rows(table.read(as_of=3)) == history[3]
+    assert table.superseded() == [version.folder for version in table.versions()[:-1]]
     assert rows(table.sources()) == [("step 1",), ("step 3",), ("step 5",)]
 
 

@@ -59,9 +59,10 @@ def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, odd_
     assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["checkpoint", "table"]
 
 
-def test_blank_lines_keep_counting_as_files_arrive(spark, tmp_path):
+def test_words_and_blank_lines_keep_counting_across_table_rewrites(spark, tmp_path):
     job = WordCounts(spark, str(tmp_path / "job"))
-    for arrived in (1, 2):
+    job.table.max_changes = 2
+    for arrived in (1, 2, 3, 4):
         write_lines(tmp_path / "inbox" / f"{arrived}.txt", ["a b a", "", " "])
         counts = job.catch_up(watch_text_files(spark, str(tmp_path / "inbox"), 1))
         assert (rows(counts), job.empty_lines()) == ([("a", 2 * arrived), ("b", arrived)], 2 * arrived)
