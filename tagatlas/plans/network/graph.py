@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.cooccurrence import (
-    MIN_OWNERS,
+    has_several_owners,
     owner_network,
+    owner_range,
     tag_baskets,
     tag_pairs,
     tag_vocabulary,
@@ -25,7 +26,7 @@ PAIR = ("a", "b", "support_a", "support_b")
 def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Each tag's K partners by Jaccard similarity of their rows, among those seen together often enough."""
     baskets = tag_baskets(photos)
-    vocabulary = tag_vocabulary(baskets, min_support=min_together)
+    vocabulary = tag_vocabulary(baskets, F.sum("records") >= min_together)
     pairs = (
         tag_pairs(baskets, vocabulary)
         .groupBy(*PAIR)
@@ -40,29 +41,27 @@ def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN
     return named.select("tag", "rnk", "related_tag", "together", "jaccard")
 
 
-def score_centrality(photos: DataFrame, min_owners: int = MIN_OWNERS) -> DataFrame:
-    """PageRank of the tags, where a link weighs as much as the owners who put both tags on one photo."""
-    vocabulary, links = owner_network(photos, min_owners)
-    scores = pagerank(links.where(F.col("weight") >= min_owners))
+def score_centrality(photos: DataFrame) -> DataFrame:
+    """PageRank of the tags. Two are linked if several owners put both on one photo, by the number of those."""
+    vocabulary, links = owner_network(photos)
+    scores = pagerank(links.where(F.col("weight") > 1))
     return with_names(scores, vocabulary, tag="node").select("tag", "links", "score")
 
 
 def group_families(photos: DataFrame, ratio: int = FAMILY_RATIO) -> DataFrame:
     """Tags connected by strong links, each with its ``family``'s smallest tag and the ``family_size``.
 
-    Two tags whose supports differ by more than the ratio cannot be linked, so such pairs are dropped
-    before they are shuffled. A pair has a second owner if its owners' 64-bit hashes are not all
-    equal, which needs no shuffle of the owners themselves.
+    A link needs several owners, and one in ``ratio`` of the rows that hold either tag. Two tags whose
+    supports differ by more than that cannot be linked, so such pairs are dropped before any shuffle.
     """
-    baskets = tag_baskets(photos, "user_nsid")
-    vocabulary = tag_vocabulary(baskets, min_owners=2)
-    hashed = baskets.withColumn("owner", F.xxhash64("user_nsid")).drop("user_nsid")
+    baskets = tag_baskets(photos, measures=owner_range())
+    vocabulary = tag_vocabulary(baskets, has_several_owners())
     links = (
-        tag_pairs(hashed, vocabulary)
+        tag_pairs(baskets, vocabulary)
         .where(F.col("support_b") <= ratio * F.col("support_a"))
         .groupBy(*PAIR)
-        .agg(F.sum("records").alias("together"), (F.min("owner") < F.max("owner")).alias("has_second_owner"))
-        .where("has_second_owner")
+        .agg(F.sum("records").alias("together"), has_several_owners().alias("is_shared"))
+        .where("is_shared")
         .where(ratio * F.col("together") >= F.expr("support_a + support_b - together"))
     )
     named = with_names(connected_components(links), vocabulary, tag="node", family="component")

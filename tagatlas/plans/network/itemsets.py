@@ -30,7 +30,7 @@ def mine_tag_sets(
     needed = max(min_support, math.ceil(tagged_rows / one_in))
     pruned = materialize(
         members(baskets)
-        .join(tag_vocabulary(baskets, min_support=needed), "tag")
+        .join(tag_vocabulary(baskets, F.sum("records") >= needed), "tag")
         .groupBy("basket", "records")
         .agg(F.sort_array(F.collect_list(F.struct("support", "tag")))["tag"].alias("rest"))
         .where(F.size("rest") > 1)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file last, and only when the whole output is in place.
 SUCCESS_MARKER = "_SUCCESS"
+# Writer options that ask for that file even on clusters that turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -107,7 +107,7 @@ class KeyedTable:
         folder = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         if sources is not None:
             sources.toDF("source").write.parquet(f"{folder}/sources")
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.options(**files.MARK_SUCCESS).parquet(f"{folder}/rows")
 
 
 def _next_number(versions: list[Version]) -> int:

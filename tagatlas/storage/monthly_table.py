@@ -33,7 +33,7 @@ class MonthlyTable:
         folder = f"{self.root}/month_start={month_start}"
         taken = [_month_and_revision(path)[1] for path in files.matching(self.spark, f"{folder}/revision=*")]
         month_rows = rows.where(F.col("month_start") == month_start).drop("month_start")
-        month_rows.write.parquet(f"{folder}/revision={max(taken, default=0) + 1}")
+        month_rows.write.options(**files.MARK_SUCCESS).parquet(f"{folder}/revision={max(taken, default=0) + 1}")
 
     def read(self) -> DataFrame:
         """The current rows of all months."""

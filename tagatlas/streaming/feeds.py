@@ -48,6 +48,6 @@ def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:
     spark = rows.sparkSession
     if not files.completed(spark, f"{folder}/feed-*"):
         n_files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
+        writer = rows.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=math.ceil(rows.count() / n_files))
         writer.format(file_format).save(f"{folder}/feed-{uuid.uuid4().hex}")
     return files.completed(spark, f"{folder}/feed-*")[0]

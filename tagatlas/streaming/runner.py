@@ -65,8 +65,11 @@ class StreamJob:
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.table.next_number():
+        expected = self.table.next_number()
+        if batch_id == expected:
+            self.apply(batch)
+        elif batch_id == expected - 1:
             # Spark advances the stream's state only as the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch)
+            raise RuntimeError(f"{self.folder}: the checkpoint is at batch {batch_id} but the table at {expected}")

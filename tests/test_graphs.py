@@ -24,7 +24,7 @@ def test_long_baskets_give_every_pair_exactly_once(spark):
     chance, tags = random.Random(2), [f"t{n}" for n in range(3 * TAGS_PER_LANE)]
     tag_lists = [chance.sample(tags, size) for size in (0, 1, 2, 5, TAGS_PER_LANE, TAGS_PER_LANE + 1, 150)] * 2
     baskets = tag_baskets(photos_with(spark, tag_lists))
-    vocabulary = tag_vocabulary(baskets)
+    vocabulary = tag_vocabulary(baskets, F.lit(True))
     pairs = tag_pairs(baskets, vocabulary).groupBy("a", "b").agg(F.sum("records").alias("together"))
     named = with_names(pairs, vocabulary, x="a", y="b").select(F.least("x", "y"), F.greatest("x", "y"), "together")
     expected = Counter(pair for tags in tag_lists for pair in itertools.combinations(sorted(tags), 2))

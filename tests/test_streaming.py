@@ -15,7 +15,7 @@ from tagatlas.streaming.counters import DistinctPhotoCounts, TagCounts, WordCoun
 from tagatlas.streaming.feeds import watch_text_files
 from tagatlas.streaming.sessions import UploadSessions
 from tests.comparison import assert_same_table, run_statement
-from tests.frames import arrow_table, photo_line, rows, write_lines
+from tests.frames import arrow_table, frame, photo_line, rows, write_lines
 
 
 @pytest.fixture
@@ -68,6 +68,14 @@ def test_words_and_blank_lines_keep_counting_across_table_rewrites(spark, tmp_pa
         assert (rows(counts), job.empty_lines()) == ([("a", 2 * arrived), ("b", arrived)], 2 * arrived)
 
 
+def test_a_table_that_does_not_belong_to_the_checkpoint_is_refused(spark, tmp_path, deliver):
+    job = WordCounts(spark, str(tmp_path / "job"))
+    for _ in range(2):
+        job.table.update(frame(spark, job.schema, [("foreign", 1)]))
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
+        deliver(job, "line string", [("a",)])
+
+
 def test_a_running_stream_survives_a_batch_of_malformed_lines(spark, boxes, tmp_path):
     inbox, job = tmp_path / "inbox", TagCounts(spark, str(tmp_path / "job"))
     # Made up for the test: nothing in this file is a usable record.
