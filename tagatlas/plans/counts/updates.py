@@ -19,16 +19,20 @@ from tagatlas.storage.keyed_table import KeyedTable
 from tagatlas.storage.scratch import materialize, output_folder
 
 
-def dump_ids(dump: DataFrame) -> DataFrame:
-    """Each readable ``photo_id`` of the dump, stored with its number of ``versions`` and ``last_line``."""
+def dump_ids(dump: DataFrame, photos: DataFrame) -> DataFrame:
+    """The dump's readable ids, stored with their ``versions``, ``last_line`` and whether the photos have them.
+
+    A merge is worked out on these narrow rows. Most ids of a dump are new and come once, so the few
+    that the wide tables must be joined with can often be broadcast.
+    """
     records = read_photos(dump, ["photo_id"]).where(F.col("photo_id").isNotNull())
-    return materialize(
-        records.groupBy("photo_id").agg(F.count("*").alias("versions"), F.max("line_id").alias("last_line"))
-    )
+    ids = records.groupBy("photo_id").agg(F.count("*").alias("versions"), F.max("line_id").alias("last_line"))
+    known = photos.select("photo_id").distinct().withColumn("is_known", F.lit(True))
+    return materialize(ids.join(known, "photo_id", "left").fillna(False, "is_known"))
 
 
 def last_records(dump: DataFrame, ids: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The last record of each id. Only repeated ids are joined in, so the wide records rarely move."""
+    """The named columns of the dump's last record of each id."""
     records = read_photos(dump, columns).where(F.col("photo_id").isNotNull())
     marked = lookup(records, ids.where(F.col("versions") > 1), "photo_id", "left")
     return marked.where("last_line IS NULL OR last_line = line_id").select(*columns)
@@ -40,16 +44,13 @@ def merge_dump(catalogue: KeyedTable, photos: DataFrame, dump: DataFrame) -> Dat
     A catalogue that is not stored yet starts from ``photos``; later merges write only the dump.
     Returns the dump's ids with their ``origin``: whether they replace or add to ``photos``.
     """
-    ids = dump_ids(dump)
-    # Most of a dump is new, so the ids to remove from the wide table are often few enough to broadcast.
-    known = materialize(photos.select("photo_id").distinct().join(ids, "photo_id", "left_semi"))
+    ids = dump_ids(dump, photos)
     records = last_records(dump, ids, list(PHOTO_FIELDS))
     if catalogue.versions():
         catalogue.update(records)
     else:
-        catalogue.replace(photos.join(known, "photo_id", "left_anti").unionByName(records))
-    origins = ids.join(known.withColumn("origin", F.lit("replaced")), "photo_id", "left")
-    return origins.select("photo_id", "origin").fillna("inserted", "origin")
+        catalogue.replace(lookup(photos, ids.where("is_known"), "photo_id", "left_anti").unionByName(records))
+    return ids.selectExpr("photo_id", "if(is_known, 'replaced', 'inserted') AS origin")
 
 
 def add_dump(counts: KeyedTable, dump: DataFrame, boxes: DataFrame) -> None:
@@ -69,9 +70,9 @@ def apply_edits(counts: KeyedTable, photos: DataFrame, dump: DataFrame, boxes: D
     """
     if not counts.sources().where(F.col("source") == dump_name).isEmpty():
         return
-    ids = dump_ids(dump)
+    ids = dump_ids(dump, photos)
     added = last_records(dump, ids, ["photo_id", *GEOTAG_FIELDS])
-    withdrawn = photos.join(ids, "photo_id", "left_semi").select(added.columns)
+    withdrawn = lookup(photos, ids.where("is_known"), "photo_id", "left_semi").select(added.columns)
     signed = added.withColumn("cnt", F.lit(1)).unionByName(withdrawn.withColumn("cnt", F.lit(-1)))
     increments = merge_counts(tag_occurrences(assign_country(signed, boxes))).where(F.col("cnt") != 0)
     totals = materialize(totals_after(counts, materialize(increments)))
@@ -94,7 +95,8 @@ def upsert_photos(spark: SparkSession, data_dir: str, output: str | None = None)
     catalogue = KeyedTable(spark, output_folder(spark, output, "upsert_photos"), PHOTO_SCHEMA, ["photo_id"])
     origins = merge_dump(catalogue, photos, dump)
     return (
-        lookup(catalogue.read(), origins, "photo_id", "left")
+        catalogue.read()
+        .join(origins, "photo_id", "left")
         .fillna("kept", "origin")
         .select("photo_id", "user_nsid", "date_uploaded", "user_tags", "longitude", "latitude", "origin")
     )

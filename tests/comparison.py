@@ -15,7 +15,7 @@ def run_statement(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             if Path(path := table_path(data_dir, name)).exists():
-                connection.read_parquet(path).create_view(name)
+                connection.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
         return connection.sql(sql_for(query)).to_arrow_table()
 
 
