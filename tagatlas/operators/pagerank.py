@@ -75,8 +75,9 @@ def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) ->
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """Cut to two decimals, the weights soon repeat, and Spark can reuse the code it compiled for them."""
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        yield round(weight, 2)
