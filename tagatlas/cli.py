@@ -1,6 +1,7 @@
 """The command line. Exit codes: 0 on success, 1 on failure, 2 when arguments are missing or unknown."""
 
 import argparse
+import datetime
 import inspect
 import logging
 import re
@@ -83,10 +84,11 @@ def _watch_tags(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the tables of a data folder, and store its result as Parquet."""
     query = QUERIES[args.name]
-    if args.store and "output" not in inspect.signature(query).parameters:
-        raise ValueError(f"{args.name} stores nothing besides its result, so it takes no --store")
+    options = {name: value for name, value in (("output", args.store), ("month", args.month)) if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' and no '.join(sorted(unknown))} of its own")
     require_absent(spark, args.output)
-    write_table(query(spark, args.data_dir, **({"output": args.store} if args.store else {})), args.output)
+    write_table(query(spark, args.data_dir, **options), args.output)
 
 
 def _k(args: argparse.Namespace) -> int:
@@ -117,6 +119,7 @@ _ARGUMENTS = {
     "--boxes": {"help": f"box table, CSV or .parquet; default: the setting {BOXES_SETTING}"},
     "--parts": {"help": "number of output files; default: %(default)s", "type": int, "default": WORD_COUNT_PARTS},
     "--store": {"help": "folder for what the query keeps: tables, models, quarantines or checkpoints"},
+    "--month": {"help": "a date in the one month to rank again in a history", "type": datetime.date.fromisoformat},
 }
 _COMMANDS = {
     "word-count": (_word_count, ["inputs", "output", "--parts"]),
@@ -126,7 +129,7 @@ _COMMANDS = {
     "top-tags-exact": (_top_tags_exact, ["input", "counts", "output", "k", "--boxes"]),
     "watch-words": (_watch_words, ["inbox", "folder", "--interval", "--batch-files"]),
     "watch-tags": (_watch_tags, ["inbox", "folder", "--interval", "--batch-files", "--boxes"]),
-    "query": (_query, ["name", "data_dir", "output", "--store"]),
+    "query": (_query, ["name", "data_dir", "output", "--store", "--month"]),
 }
 
 

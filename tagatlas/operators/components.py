@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph, by randomised contraction.
+"""Connected components of an undirected graph, by randomized contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """

@@ -19,7 +19,7 @@ Point = tuple[float, float]
 CLUSTERS = 50
 SEED_CELL_DEGREES = 10
 # Stop when moving the centres to their means would lower the error by less than this share.
-MIN_GAIN = 0.005
+MIN_GAIN = 0.001
 MAX_STEPS = 200
 
 _MEANS = ("sum(longitude * count) / sum(count) AS mean_lon", "sum(latitude * count) / sum(count) AS mean_lat")

@@ -29,11 +29,15 @@ def upload_bursts(uploads: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
     )
 
 
-def join_spans(spans: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Merge each owner's bursts or sessions that overlap or lie at most the gap apart."""
+def revise_sessions(sessions: DataFrame, bursts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The sessions that the bursts start, extend or join, each with the ``old_starts`` of those it replaces."""
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    earliest = bursts.groupBy(F.col("user_nsid").alias("owner")).agg((F.min("first_upload") - gap).alias("since"))
+    in_reach = sessions.join(earliest, F.expr("user_nsid = owner AND last_upload >= since"), "left_semi")
+    spans = in_reach.withColumn("old_start", F.col("first_upload")).unionByName(bursts, allowMissingColumns=True)
+
     in_time = Window.partitionBy("user_nsid").orderBy("first_upload")
-    reach = F.max("last_upload").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("first_upload") > reach + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    opens = F.col("first_upload") > F.max("last_upload").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + gap
     return (
         spans.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_time))
@@ -43,8 +47,11 @@ def join_spans(spans: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
             F.max("last_upload").alias("last_upload"),
             F.sum("records").alias("records"),
             F.sum("occurrences").alias("occurrences"),
+            F.collect_list("old_start").alias("old_starts"),
+            F.some(F.col("old_start").isNull()).alias("has_burst"),
         )
-        .drop("session")
+        .where("has_burst")
+        .drop("session", "has_burst")
     )
 
 
@@ -70,14 +77,13 @@ class UploadSessions(StreamJob):
         return dated.select("user_nsid", "date_uploaded", tag_total(F.col("user_tags")).alias("occurrences"))
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge the batch with its owners' sessions; store those that changed and drop those absorbed."""
-        with materialized(upload_bursts(batch, self.gap_minutes), self.spark) as bursts:
-            stored = self.table.read().join(bursts, "user_nsid", "left_semi")
-            with materialized(join_spans(stored.unionByName(bursts), self.gap_minutes), self.spark) as merged:
-                self.table.update(
-                    merged.join(stored, [*self.key, "records"], "left_anti"),
-                    deleted=stored.join(merged, list(self.key), "left_anti"),
-                )
+        """Store the revised sessions, and delete those that now begin at another time."""
+        with (
+            materialized(upload_bursts(batch, self.gap_minutes), self.spark) as bursts,
+            materialized(revise_sessions(self.table.read(), bursts, self.gap_minutes), self.spark) as revised,
+        ):
+            absorbed = F.explode(F.array_remove("old_starts", F.col("first_upload"))).alias("first_upload")
+            self.table.update(revised.drop("old_starts"), deleted=revised.select("user_nsid", absorbed))
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

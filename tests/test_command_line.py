@@ -138,6 +138,13 @@ def test_watching_catches_up_and_resumes(spark, dump, boxes_csv, tmp_path):
     assert WordCounts(spark, str(tmp_path / "words")).empty_lines() == 1
 
 
+def test_one_month_of_a_history_can_be_ranked_again(odd_dir, tmp_path):
+    command = ("query", "top_tags_by_month", odd_dir)
+    assert run(*command, tmp_path / "all", "--store", tmp_path / "history") == 0
+    assert run(*command, tmp_path / "again", "--store", tmp_path / "history", "--month", "2016-01-15") == 0
+    assert (tmp_path / "history" / "month_start=2016-01-01" / "revision=1" / "_SUCCESS").exists()
+
+
 def test_any_query_runs_by_name(spark, small_dir, tmp_path):
     assert run("query", "read_tag_counts", small_dir, tmp_path / "result", "--store", tmp_path / "kept") == 0
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()

@@ -127,7 +127,8 @@ def test_place_clusters_are_settled_and_beat_the_fullest_cells(spark, request, s
         (n, group.sum(), pytest.approx(squares[group, n].sum())) for n, group in enumerate(groups)
     ]
     error = squares.min(axis=1).sum()
-    assert sum(points[group].var(axis=0).sum() * group.sum() for group in groups) >= 0.99 * error
+    means = [points[group].mean(axis=0) for group in groups]
+    assert squared_distances(points, means).min(axis=1).sum() >= 0.99 * error
     cells = defaultdict(list)
     for point in points:
         cells[tuple(np.floor(point / 10))].append(point)

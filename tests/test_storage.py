@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -116,3 +117,13 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
         path = stored.inputFiles()[0]
         assert files.exists(spark, path)
     assert not files.exists(spark, path)
+
+
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
