@@ -3,7 +3,7 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.operators.joins import lookup
@@ -36,11 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Point each ``node`` at a ``leader`` in its component: downhill along a seeded hash of the nodes."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("height"), F.col(end).alias("id")) for end in ("a", "b"))
+
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(height("a") <= height("b"), F.col("a")).otherwise(F.col("b"))
     downhill = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
         .groupBy("node")
-        .agg(F.min("lower_end")["id"].alias("leader"))
+        .agg(F.min_by("lower_end", height("lower_end")).alias("leader"))
     )
     leaders = downhill
     for _ in range(HOPS):
