@@ -26,5 +26,6 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
 
     The aggregate is stored first. If it is small Spark then broadcasts it by its measured size. If
     not, it gets a shuffle of its own, without which adaptive execution could not split a hot key.
+    Nor will it if the result is next grouped by the key itself; group by a struct that holds the key.
     """
     return rows.join(materialize(per_key), on, how)

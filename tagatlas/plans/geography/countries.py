@@ -54,7 +54,8 @@ def summarize_countries(located: DataFrame, boxes: DataFrame) -> DataFrame:
 def count_flows(located: DataFrame) -> DataFrame:
     """Moves, and owners making them, between the countries of each owner's consecutive photos."""
     order = ["date_taken", "photo_id", "country"]
-    visits = located.where(F.col("date_taken").isNotNull()).select("user_nsid", *order)
+    # Copies make no move, so they are merged before anything is sorted.
+    visits = located.where(F.col("date_taken").isNotNull()).select("user_nsid", *order).distinct()
     steps = with_previous(slice_by_range(visits, visits.columns), ["user_nsid"], order, "country", "from_country")
     return (
         steps.where(F.col("from_country") != F.col("country"))

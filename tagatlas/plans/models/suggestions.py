@@ -82,7 +82,7 @@ def hit_rates(test_tags: DataFrame, suggestions: DataFrame, folder: str, k: int
     hidden = placed.where("hidden").join(suggestions, ["photo_id", "tag"], "left")
     per_photo = (
         lookup(placed, hidden.selectExpr("photo_id", "id AS hidden_place", "rnk"), "photo_id")
-        .groupBy("photo_id", "hidden_place", "rnk")
+        .groupBy(F.struct("photo_id"), "hidden_place", "rnk")
         .agg(F.expr("hidden_place - count_if(id < hidden_place) AS popular_rnk"))
     )
     return per_photo.selectExpr(

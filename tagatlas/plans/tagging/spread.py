@@ -41,7 +41,7 @@ def find_misplaced(occurrences: DataFrame, min_support: int = MIN_HOME_SUPPORT)
         .where("3 * home_support >= 2 * total_support")
     )
     abroad = lookup(occurrences, homes, "tag").where(F.col("country") != F.col("home_country"))
-    # As one struct, rows are not left partitioned by tag, which would stop the join from splitting a hot tag.
+    # One struct, so that the lookup stays free to split a hot tag.
     return abroad.select(F.struct("photo_id", "country", *homes.columns).alias("flag")).distinct().select("flag.*")
 
 

@@ -1,6 +1,7 @@
 """Box tables: one bounding box and stored centre per country."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagatlas.sources.tables import BOX_SCHEMA, is_table
 
@@ -14,23 +15,29 @@ class InvalidBoxes(ValueError):
 
 
 def load_regions(spark: SparkSession, path: str) -> DataFrame:
-    """Read boxes from a stored ``.parquet`` table, or from CSV text, which is checked first."""
+    """Read and check boxes from CSV text or from a ``.parquet`` table.
+
+    Only a table may give a code several boxes, as a corrected one does; in text that is taken for a slip.
+    """
     reader = spark.read.schema(BOX_SCHEMA)
     if is_table(path):
-        return reader.parquet(path)
-    boxes = reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false").csv(path)
-    check_boxes(boxes)
+        boxes = reader.parquet(path)
+    else:
+        boxes = reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false").csv(path)
+    check_boxes(boxes, unique_codes=not is_table(path))
     return boxes
 
 
-def check_boxes(boxes: DataFrame) -> None:
-    """Raise :class:`InvalidBoxes` unless all values are there, finite, and ordinals and codes unique."""
+def check_boxes(boxes: DataFrame, unique_codes: bool = True) -> None:
+    """Raise :class:`InvalidBoxes` unless all values are there and finite, and ordinals and codes unique."""
     finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in BOX_COORDINATES)
-    faults = boxes.selectExpr(
-        f"count_if((ordinal IS NOT NULL AND country IS NOT NULL AND {finite}) IS NOT TRUE)"
-        " AS `boxes with a missing value`",
-        "count(ordinal) - count(DISTINCT ordinal) AS `repeated ordinals`",
-        "count(country) - count(DISTINCT country) AS `repeated codes`",
-    ).first()
+    is_complete = F.expr(f"(ordinal IS NOT NULL AND country IS NOT NULL AND {finite}) IS TRUE")
+    checks = [
+        F.count_if(~is_complete).alias("boxes with a missing value"),
+        (F.count("ordinal") - F.count_distinct("ordinal")).alias("repeated ordinals"),
+    ]
+    if unique_codes:
+        checks.append((F.count("country") - F.count_distinct("country")).alias("repeated codes"))
+    faults = boxes.agg(*checks).first()
     if found := [f"{fault}: {n}" for fault, n in faults.asDict().items() if n]:
         raise InvalidBoxes("; ".join(found))

@@ -5,6 +5,7 @@ import gzip
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tagatlas.functions import fields
@@ -14,7 +15,7 @@ from tagatlas.sources.boxes import InvalidBoxes, load_regions
 from tagatlas.sources.counts import read_tag_counts
 from tagatlas.sources.lines import read_lines, unpack_files
 from tagatlas.sources.photos import read_photos
-from tagatlas.sources.tables import BOX_SCHEMA, load_table
+from tagatlas.sources.tables import BOX_SCHEMA, load_table, table_path
 from tests.frames import frame, photo_line, rows, write_lines, write_tables
 from tests.odd_tables import PACKED_FILES
 
@@ -115,6 +116,24 @@ def test_faulty_box_files_are_refused(spark, tmp_path, second_box, fault):
         load_regions(spark, path)
 
 
+def test_a_box_table_may_repeat_a_code_but_not_an_ordinal(spark, tmp_path):
+    def load(second_ordinal):
+        boxes = [(ordinal, "AA", 0, 0, 1, 1, 0, 0) for ordinal in (0, second_ordinal)]
+        data_dir = write_tables(tmp_path / str(second_ordinal), country_boxes=boxes)
+        return load_regions(spark, table_path(data_dir, "country_boxes"))
+
+    assert load(1).count() == 2
+    with pytest.raises(InvalidBoxes, match="repeated ordinals"):
+        load(0)
+
+
+def test_box_text_with_swapped_columns_or_a_bad_number_is_refused(spark, tmp_path):
+    swapped = BOX_HEADER.replace("min_lon,min_lat", "min_lat,min_lon")
+    for name, lines in {"swapped": [swapped, "0,AA,0,0,1,1,0,0"], "bad": [BOX_HEADER, "0,AA,x,0,1,1,0,0"]}.items():
+        with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+            load_regions(spark, write_lines(tmp_path / f"{name}.csv", lines))
+
+
 def test_loaders_put_every_line_in_the_table_or_the_quarantine(spark, odd_dir, tmp_path):
     for query, table, may_vanish in [
         (ingest.read_photos, "photo_lines", set()),
