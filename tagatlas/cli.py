@@ -37,6 +37,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(f"tagatlas {args.command}"), args)
+    except (FileExistsError, ValueError) as refusal:
+        logger.error("%s", refusal)
+        return 1
     except Exception:
         logger.exception("%s failed", args.command)
         return 1

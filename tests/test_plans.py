@@ -6,10 +6,11 @@ import pytest
 
 from tagatlas.operators.boxes import assign_country
 from tagatlas.operators.joins import BROADCAST_ROWS_SETTING, lookup
-from tagatlas.plans import geography, rankings
+from tagatlas.plans import corpus, geography, network, rankings
 from tagatlas.plans.inputs import dump_tags, located_tags
 from tagatlas.session import session_settings
 from tagatlas.sources.tables import load_table
+from tests.frames import rows
 
 # Limits scaled down until test data counts as large and skewed.
 AS_IF_LARGE = {
@@ -61,3 +62,13 @@ def test_both_shuffled_box_joins_split_a_hot_cell(spark, boxes):
     points = spark.range(0, 30_000, numPartitions=8).selectExpr("id / 1e4 AS longitude", "1d AS latitude")
     with session_settings(spark, AS_IF_LARGE):
         assert executed_plan(assign_country(points, boxes)).count("skew=true") == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("query", [corpus.word_ranks, geography.country_flows, network.related_tags])
+def test_generated_ids_survive_the_loss_of_all_shuffle_output(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = rows(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(result) == before
