@@ -46,6 +46,8 @@ class KeyedTable:
             folder = path.removesuffix("/rows")
             number, kind, _attempt = folder.rsplit("/", 1)[1].split("-")
             found.append(Version(int(number), kind, folder))
+        if len({(version.number, version.kind) for version in found}) < len(found):
+            raise RuntimeError(f"{self.root} has had more than one writer at a time: a version exists twice")
         return sorted(found)
 
     def next_number(self) -> int:

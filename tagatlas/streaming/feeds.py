@@ -5,17 +5,20 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tagatlas.sources.lines import text_lines
 from tagatlas.sources.tables import load_table, table_path
 from tagatlas.storage import files
 
 REPLAY_BATCHES = 3
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream ``file_name`` and ``line`` from the text files that appear in a folder."""
-    return text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    return text_lines(_file_reader(spark, files_per_batch).text(folder))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], folder: str) -> DataFrame:
@@ -26,8 +29,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     rows, feed = load_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if files.count_matching(spark, f"{feed}/*.parquet") < REPLAY_BATCHES:
         feed = _write_feed(rows, folder, "parquet")
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", _files_per_batch(spark, f"{feed}/*.parquet")).parquet(feed)
+    return _file_reader(spark, _files_per_batch(spark, f"{feed}/*.parquet")).schema(rows.schema).parquet(feed)
 
 
 def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -36,6 +38,10 @@ def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
     return watch_text_files(lines.sparkSession, feed, _files_per_batch(lines.sparkSession, f"{feed}/*.txt"))
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+
+
 def _files_per_batch(spark: SparkSession, pattern: str) -> int:
     return max(1, round(files.count_matching(spark, pattern) / REPLAY_BATCHES))
 

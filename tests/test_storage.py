@@ -57,6 +57,15 @@ def test_a_stopped_update_is_invisible_and_records_no_source(spark, tmp_path):
     assert (rows(table.read()), rows(table.sources())) == ([("a", 2)], [("monday",)])
 
 
+def test_two_writers_that_took_the_same_number_are_noticed(spark, tmp_path, monkeypatch):
+    table, rival = (KeyedTable(spark, str(tmp_path), SCHEMA, ["name"]) for _ in range(2))
+    monkeypatch.setattr(rival, "versions", list)
+    for writer in (table, rival):
+        writer.update(frame(spark, SCHEMA, [("a", 1)]))
+    with pytest.raises(RuntimeError, match="more than one writer"):
+        table.read()
+
+
 def test_files_can_be_added_one_by_one_and_offered_again(spark, odd_dir, boxes, tmp_path):
     dump, table = load_table(spark, odd_dir, "photo_lines"), count_table(spark, str(tmp_path))
     for offered in ("c", "ac", "abc", "b"):

@@ -1,6 +1,7 @@
 """Streams under restarts, late rows and corrections."""
 
 import datetime
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,7 +77,7 @@ def test_a_table_that_does_not_belong_to_the_checkpoint_is_refused(spark, tmp_pa
         deliver(job, "line string", [("a",)])
 
 
-def test_a_running_stream_survives_a_batch_of_malformed_lines(spark, boxes, tmp_path):
+def test_a_running_stream_survives_malformed_lines_and_takes_old_files(spark, boxes, tmp_path):
     inbox, job = tmp_path / "inbox", TagCounts(spark, str(tmp_path / "job"))
     # Made up for the test: nothing in this file is a usable record.
     write_lines(inbox / "junk.tsv", ["", "\x00\x01", photo_line(user_tags="%", longitude="east", latitude=1)])
@@ -85,6 +86,7 @@ def test_a_running_stream_survives_a_batch_of_malformed_lines(spark, boxes, tmp_
         query.processAllAvailable()
         assert rows(job.result()) == []
         write_lines(tmp_path / "good.tsv", [photo_line(user_tags="Sun", longitude=1, latitude=1)])
+        os.utime(tmp_path / "good.tsv", (1e9, 1e9))
         (inbox / "good.tsv").hardlink_to(tmp_path / "good.tsv")
         query.processAllAvailable()
     finally:
