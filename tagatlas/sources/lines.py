@@ -1,5 +1,6 @@
 """Lines of text, from text files, from line tables and from files packed whole."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,7 +19,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines under the paths, as ``file_name`` and ``line``.
 
     A path may be a text file, a folder of them at any depth, or a glob pattern. A path ending in
-    ``.parquet`` is a line table, which holds the same files with one row per line.
+    ``.parquet`` is a line table, which holds the same files with one row per line. A path that is
+    given twice is read twice, but a text file that two different paths reach is read once.
     """
     if not paths:
         raise ValueError("At least one input path is needed.")
@@ -27,8 +29,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         for path in paths
         if is_table(path)
     ]
-    if text_paths := [path for path in paths if not is_table(path)]:
-        parts.append(text_lines(spark.read.text(text_paths, recursiveFileLookup=True)))
+    times_given = Counter(path for path in paths if not is_table(path))
+    for reading in range(max(times_given.values(), default=0)):
+        due = [path for path, times in times_given.items() if times > reading]
+        parts.append(text_lines(spark.read.text(due, recursiveFileLookup=True)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -94,6 +94,11 @@ def test_folders_compressed_files_and_line_tables_are_read_together(spark, tmp_p
     assert rows(read_lines(spark, paths).select("line")) == [("nested",), ("tabled",), ("zipped",)]
 
 
+def test_a_path_given_twice_is_read_twice(spark, tmp_path):
+    twice, once = (write_lines(tmp_path / f"{name}.txt", [name]) for name in ("twice", "once"))
+    assert rows(read_lines(spark, [twice, once, twice]).select("line")) == [("once",), ("twice",), ("twice",)]
+
+
 def test_boxes_survive_csv_value_for_value(spark, tmp_path):
     boxes = frame(spark, BOX_SCHEMA, [(0, " a", 0.1 + 0.2, -1e-300, 1 / 3, 1e21, 0.0, 5.0), (1, 'N,"A', *[0.0] * 6)])
     write_boxes(boxes, str(tmp_path / "boxes"))
