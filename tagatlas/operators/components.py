@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.operators.joins import lookup
-from tagatlas.storage.scratch import materialize
+from tagatlas.storage.scratch import materialize, release
 
 # How many times a node moves on to its leader's leader within one contraction.
 HOPS = 3
@@ -22,20 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     edges = materialize(edges.select("a", "b"))
     while not contractions or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        contractions.append(_choose_leaders(edges, seed=len(contractions)))
+        earlier, edges = edges, materialize(_contract(edges, contractions[-1]))
+        release(earlier)
 
-    labels = contractions.pop()
-    for leaders in reversed(contractions):
+    labels = contractions[-1]
+    for leaders in reversed(contractions[:-1]):
         labels = _follow(leaders, labels)
     labels = materialize(labels)
+    release(edges, *contractions)
     summary = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, summary, "leader").select("node", "component", "size")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each ``node`` at a ``leader`` in its component: downhill along a seeded hash of the nodes."""
+    """Store for each ``node`` a ``leader`` in its component: downhill along a seeded hash of the nodes."""
 
     def height(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
@@ -49,6 +50,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     leaders = downhill
     for _ in range(HOPS):
         leaders = _follow(leaders, downhill)
+    leaders = materialize(leaders)
+    release(downhill)
     return leaders
 
 

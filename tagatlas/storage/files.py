@@ -1,6 +1,16 @@
-"""Paths on any file system that the session can reach."""
+"""Look at, rename and remove the folders that jobs write, through Arrow's file systems.
 
-from py4j.java_gateway import JavaObject
+Arrow reaches local and mounted disks, HDFS, S3, Google Cloud Storage and Azure storage. It takes its
+credentials from the environment, not from Spark's settings. Inputs are only ever opened by Spark.
+"""
+
+import os
+import re
+from functools import cache
+from weakref import WeakKeyDictionary
+
+from pyarrow import fs
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, and only when the whole output is in place.
@@ -8,17 +18,27 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer options that ask for that file even on clusters that turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_LOCATION = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*)|(?=/)))?(?P<path>.*)", re.DOTALL)
+# The schemes that Arrow knows under another name than Spark does.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_default_stores: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The JVM file system that serves a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+def resolve(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which Spark would look for a path, and the path as that file system takes it."""
+    location = _LOCATION.fullmatch(path)
+    store = location if location["scheme"] else _LOCATION.fullmatch(_default_store(spark))
+    if store["scheme"] in (None, "file"):
+        return fs.LocalFileSystem(), os.path.abspath(location["path"])
+    file_system, root = _connect(_ARROW_SCHEMES.get(store["scheme"], store["scheme"]), store["host"] or "default")
+    return file_system, root.rstrip("/") + location["path"]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.get_file_info(location).type != fs.FileType.NotFound
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
@@ -27,19 +47,36 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output folder already exists: {path}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing the folder."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with the prefix; none if there is no such folder."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.base_name.startswith(prefix))
+
+
+def completed(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """The sorted paths of the folders in ``parent`` that start with the prefix and that Spark finished."""
+    folders = (f"{parent}/{name}" for name in names_in(spark, parent, prefix))
+    return [folder for folder in folders if is_complete(spark, folder)]
+
+
+def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
+    """Give a file another name within its folder."""
+    file_system, location = resolve(spark, folder)
+    file_system.move(f"{location}/{name}", f"{location}/{new_name}")
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, location = resolve(spark, pattern)
-    return len(file_system.globStatus(location) or [])
+def _default_store(spark: SparkSession) -> str:
+    if spark.sparkContext not in _default_stores:
+        _default_stores[spark.sparkContext] = spark.sql("SET fs.defaultFS").collect()[0].value
+    return _default_stores[spark.sparkContext]
 
 
-def completed(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and that Spark finished writing, sorted."""
-    markers = matching(spark, f"{pattern}/{SUCCESS_MARKER}")
-    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
+@cache
+def _connect(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}://{host}/")

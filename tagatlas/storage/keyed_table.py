@@ -42,10 +42,10 @@ class KeyedTable:
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
         found = []
-        for path in files.completed(self.spark, f"{self.root}/*-*-*/rows"):
-            folder = path.removesuffix("/rows")
-            number, kind, _attempt = folder.rsplit("/", 1)[1].split("-")
-            found.append(Version(int(number), kind, folder))
+        for name in files.names_in(self.spark, self.root):
+            if files.is_complete(self.spark, f"{self.root}/{name}/rows"):
+                number, kind, _attempt = name.split("-")
+                found.append(Version(int(number), kind, f"{self.root}/{name}"))
         if len({(version.number, version.kind) for version in found}) < len(found):
             raise RuntimeError(f"{self.root} has had more than one writer at a time: a version exists twice")
         return sorted(found)

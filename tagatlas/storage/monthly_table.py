@@ -1,7 +1,6 @@
 """A Parquet table with one folder per month, in which a month can be replaced on its own."""
 
 import datetime
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +30,21 @@ class MonthlyTable:
         """Store the rows of the month that holds this date in place of the earlier ones."""
         month_start = month.replace(day=1)
         folder = f"{self.root}/month_start={month_start}"
-        taken = [_month_and_revision(path)[1] for path in files.matching(self.spark, f"{folder}/revision=*")]
+        taken = [_revision(name) for name in files.names_in(self.spark, folder, "revision=")]
         month_rows = rows.where(F.col("month_start") == month_start).drop("month_start")
         month_rows.write.options(**files.MARK_SUCCESS).parquet(f"{folder}/revision={max(taken, default=0) + 1}")
 
     def read(self) -> DataFrame:
         """The current rows of all months."""
-        replaced = files.completed(self.spark, f"{self.root}/month_start=*/revision=[1-9]*")
-        latest = dict(sorted(_month_and_revision(path) for path in replaced))
-        current = [F.when(F.col("month_start") == month, revision) for month, revision in latest.items()]
+        current = []
+        for name in files.names_in(self.spark, self.root, "month_start="):
+            if replacements := files.completed(self.spark, f"{self.root}/{name}", "revision="):
+                month = datetime.date.fromisoformat(name.removeprefix("month_start="))
+                current.append(F.when(F.col("month_start") == month, max(map(_revision, replacements))))
         stored = self.spark.read.schema(f"{self.schema}, revision int").parquet(self.root)
         columns = StructType.fromDDL(self.schema).names
         return stored.where(F.col("revision") == F.coalesce(*current, F.lit(0))).select(columns)
 
 
-def _month_and_revision(path: str) -> tuple[datetime.date, int]:
-    month, revision = re.search(r"month_start=([^/]+)/revision=(\d+)$", path).groups()
-    return datetime.date.fromisoformat(month), int(revision)
+def _revision(path: str) -> int:
+    return int(path.rpartition("revision=")[2])

@@ -1,12 +1,14 @@
 """New folders inside the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
 import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from weakref import WeakKeyDictionary
 
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +16,22 @@ from tagatlas.storage.files import resolve
 
 logger = logging.getLogger(__name__)
 
-_scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_local_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scratch_roots: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may go without, and is left as it is."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagatlas-"))
-    return context.getCheckpointDir()
+    if context not in _local_folders:
+        _local_folders[context] = f"file:{tempfile.mkdtemp(prefix='tagatlas-')}"
+    return _local_folders[context]
 
 
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
@@ -38,14 +43,11 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path for intermediate data, under a folder that this run makes and removes at exit."""
-    context = spark.sparkContext
-    if context not in _scratch_roots:
-        root = f"{shared_folder(spark)}/tagatlas-scratch-{uuid.uuid4().hex}"
-        file_system, location = resolve(spark, root)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _scratch_roots[context] = root
-    return f"{_scratch_roots[context]}/{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = _scratch_roots.setdefault(shared, f"{shared}/tagatlas-scratch-{uuid.uuid4().hex}")
+        atexit.register(_remove, *resolve(spark, root))
+    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,7 +59,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(*resolve(table.sparkSession, _table_folders.pop(table)))
 
 
 @contextmanager
@@ -71,5 +81,9 @@ def materialized(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
         rows.write.parquet(path)
         yield reader.read.schema(rows.schema).parquet(path)
     finally:
-        file_system, location = resolve(reader, path)
-        file_system.delete(location, True)
+        _remove(*resolve(reader, path))
+
+
+def _remove(file_system: FileSystem, scratch_path: str) -> None:
+    with suppress(FileNotFoundError):
+        file_system.delete_dir(scratch_path)

@@ -17,8 +17,8 @@ MAX_FILE_AGE = "36500d"
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream ``file_name`` and ``line`` from the text files that appear in a folder."""
-    return text_lines(_file_reader(spark, files_per_batch).text(folder))
+    """Stream ``file_name`` and ``line`` from the text files that appear in a folder, at any depth."""
+    return text_lines(_file_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], folder: str) -> DataFrame:
@@ -27,23 +27,24 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     A table of enough files is streamed where it lies. Any other is first cut into files in ``folder``.
     """
     rows, feed = load_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if files.count_matching(spark, f"{feed}/*.parquet") < REPLAY_BATCHES:
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
         feed = _write_feed(rows, folder, "parquet")
-    return _file_reader(spark, _files_per_batch(spark, f"{feed}/*.parquet")).schema(rows.schema).parquet(feed)
+    files_per_batch = _files_per_batch(spark.read.schema(rows.schema).parquet(feed))
+    return _file_reader(spark, files_per_batch).schema(rows.schema).parquet(feed)
 
 
 def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Stream a line table in several batches, as the text files that it stands for."""
     feed = _write_feed(lines.select("line"), folder, "text")
-    return watch_text_files(lines.sparkSession, feed, _files_per_batch(lines.sparkSession, f"{feed}/*.txt"))
+    return watch_text_files(lines.sparkSession, feed, _files_per_batch(lines.sparkSession.read.text(feed)))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
-def _files_per_batch(spark: SparkSession, pattern: str) -> int:
-    return max(1, round(files.count_matching(spark, pattern) / REPLAY_BATCHES))
+def _files_per_batch(feed: DataFrame) -> int:
+    return max(1, round(len(feed.inputFiles()) / REPLAY_BATCHES))
 
 
 def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:
@@ -52,8 +53,8 @@ def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:
     A complete feed from an earlier run is reused, since the stream's checkpoint refers to its files.
     """
     spark = rows.sparkSession
-    if not files.completed(spark, f"{folder}/feed-*"):
+    if not files.completed(spark, folder, "feed-"):
         n_files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
         writer = rows.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=math.ceil(rows.count() / n_files))
         writer.format(file_format).save(f"{folder}/feed-{uuid.uuid4().hex}")
-    return files.completed(spark, f"{folder}/feed-*")[0]
+    return files.completed(spark, folder, "feed-")[0]
