@@ -31,7 +31,7 @@ SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
 )
-MIN_LANES, MAX_LANES = 4, 256
+MAX_LANES = 256
 # A task with little text uses fewer lanes, so that it still updates the weights about this often.
 UPDATES_PER_TASK = 400
 # The tasks' weights are averaged in this many parts, side by side.
@@ -144,7 +144,7 @@ def _train(segments: DataFrame, units: Units, training: Training) -> np.ndarray:
     weights = training.network.initial_weights(units.mass, training.seed)
     text = segments.select("held_out", "lengths", "tokens", "hashes", "groups")
     per_task = units.n_tokens // max(1, text.rdd.getNumPartitions())
-    lanes = min(MAX_LANES, max(MIN_LANES, per_task // (UPDATES_PER_TASK * training.window_steps)))
+    lanes = min(MAX_LANES, max(1, per_task // (UPDATES_PER_TASK * training.window_steps)))
     for phase in range(len(training.rates)):
         moves = _local_moves(text, units, training, weights, phase, lanes)
         if parts := moves.groupBy("part").applyInArrow(_average, "part int, move binary").collect():
