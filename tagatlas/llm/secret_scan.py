@@ -59,9 +59,10 @@ RULES = (*BASE_RULES, OPAQUE_RULE)
 # A random value has at least this many bits of entropy per character, and none of these words.
 MIN_ENTROPY = 2.5
 _PLACEHOLDER = re.compile("(?i)example|sample|dummy|changeme|placeholder|redacted|password|your_|xxxxx|1234567|abcdefg")
-_CHARACTER_RUN = re.compile("(?P<lower>[a-z]+)|(?P<upper>[A-Z]+)|(?P<digits>[0-9]+)")
-# Words and paths have long runs of one sort of character; the runs of a generated token average below this.
-MAX_MEAN_RUN = 2.5
+# A generated token mixes these characters, and unlike a name or a path it is not mostly made of words.
+_CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]")
+_WORD_LIKE = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{4,}|[0-9]{3,}|[/_-]")
+MAX_WORD_SHARE = 0.65
 
 
 @dataclass(frozen=True)
@@ -173,8 +174,8 @@ def _looks_random(value: str) -> bool:
 
 
 def _looks_generated(value: str) -> bool:
-    runs = [run.lastgroup for run in _CHARACTER_RUN.finditer(value)]
-    return len(set(runs)) == len(_CHARACTER_RUN.groupindex) and len(value) <= MAX_MEAN_RUN * len(runs)
+    mixed = all(re.search(characters, value) for characters in _CHARACTER_CLASSES)
+    return mixed and sum(map(len, _WORD_LIKE.findall(value))) <= MAX_WORD_SHARE * len(value)
 
 
 def _redact(text: str, findings: list[dict]) -> str:
