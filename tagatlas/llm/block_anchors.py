@@ -120,7 +120,7 @@ def _extend(texts: DataFrame, hits: DataFrame, block_words: int, min_words: int)
         key = (batch[name].to_numpy()[text] for name in ROW_KEY)
         return send_occurrences(records_of(OCCURRENCE, *key, start, min_words, ALONE, high, low), buckets)
 
-    return recurring_spans(map_slices(texts.drop("doc_id").join(hits, ROW_KEY), send, PARCEL_SCHEMA))
+    return recurring_spans(map_slices(texts.drop("doc_id").join(hits, ROW_KEY), send, PARCEL_SCHEMA), buckets)
 
 
 def _occur_twice(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.llm.arrays import merge_spans, offsets_of, owners, run_offsets, run_starts, sums_between
+from tagatlas.llm.arrays import merge_spans, mix, offsets_of, owners, run_offsets, run_starts, sums_between
 from tagatlas.llm.batches import ROW_KEY, ROW_KEY_FIELDS, ROW_KEY_SCHEMA, Columns, list_lengths, lists_of, map_slices
-from tagatlas.llm.exchange import bucket_of, map_buckets, pack, spreading_hashes, unpack
+from tagatlas.llm.exchange import PARCEL_SCHEMA, bucket_of, map_buckets, pack, records_of, spreading_hashes, unpack
 from tagatlas.llm.words import Words, binaries
 
 # What is known of an occurrence: nothing yet, that it has a copy, or that it has an earlier copy.
@@ -22,6 +22,7 @@ OCCURRENCE = np.dtype(
 )
 # A low guess at the length of a word and its space, by which the buckets are sized.
 BYTES_PER_WORD = 5
+SPAN = np.dtype([*ROW_KEY_FIELDS, ("start", "<i4"), ("end", "<i4"), ("later", "?")])
 SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int, later boolean"
 CLEANED_SCHEMA = (
     "doc_id bigint, n_words bigint, n_repeated bigint, n_removed bigint,"
@@ -47,26 +48,33 @@ def send_occurrences(occurrences: np.ndarray, buckets: int) -> Columns:
     return pack(bucket_of(occurrences["high"], buckets), occurrences)
 
 
-def recurring_spans(parcels: DataFrame) -> DataFrame:
-    """The spans (``SPAN_SCHEMA``) of all sent occurrences whose fingerprint was sent more than once."""
+def recurring_spans(parcels: DataFrame, buckets: int) -> DataFrame:
+    """The spans (``SPAN_SCHEMA``) of all sent occurrences whose fingerprint was sent more than once.
+
+    Hashing scatters the occurrences of one passage, so they travel on in parcels, by document, and become
+    rows only when they have been joined up again.
+    """
 
     def match(bucket: pa.Table) -> Columns:
-        occurrences = _settle(unpack(bucket["records"], OCCURRENCE))
-        return united_spans(occurrences)
+        spans = united_spans(_settle(unpack(bucket["records"], OCCURRENCE)))
+        return pack(bucket_of(mix((spans["row_id"] ^ spans["text_hash"]).view(np.uint64)), buckets), spans)
 
-    return map_buckets(parcels, match, SPAN_SCHEMA)
+    def join_up(bucket: pa.Table) -> Columns:
+        return span_columns(_unite(unpack(bucket["records"], SPAN)))
 
+    return map_buckets(map_buckets(parcels, match, PARCEL_SCHEMA), join_up, SPAN_SCHEMA)
 
-def united_spans(occurrences: np.ndarray) -> Columns:
-    """The columns of ``SPAN_SCHEMA`` for the occurrences that have a copy, joined where they touch."""
+
+def united_spans(occurrences: np.ndarray) -> np.ndarray:
+    """``SPAN`` records for the occurrences that have a copy, joined where they touch."""
     found = occurrences.take(np.flatnonzero(occurrences["state"] != ALONE))
-    row = np.cumsum(run_starts(found["row_id"], found["text_hash"]))
-    group = 2 * row + (found["state"] == LATER)
-    order = np.argsort(group << 32 | found["start"], kind="stable")
-    start = found["start"][order]
-    first, end = merge_spans(group[order], start, start + found["width"][order])
-    found = found.take(order[first])
-    return [found["row_id"], found["text_hash"], found["start"], end, found["state"] == LATER]
+    key, start = (found[name] for name in ROW_KEY), found["start"]
+    return _unite(records_of(SPAN, *key, start, start + found["width"], found["state"] == LATER))
+
+
+def span_columns(spans: np.ndarray) -> Columns:
+    """``SPAN`` records as the columns of ``SPAN_SCHEMA``."""
+    return [np.ascontiguousarray(spans[name]) for name in SPAN.names]
 
 
 def spans_by_row(spans: DataFrame) -> DataFrame:
@@ -125,6 +133,19 @@ def _settle(occurrences: np.ndarray) -> np.ndarray:
     return np.delete(occurrences, twins) if len(twins) else occurrences
 
 
+def _unite(spans: np.ndarray) -> np.ndarray:
+    runs = run_offsets(spans["row_id"], spans["text_hash"])
+    key = [spans[name][runs[:-1]] for name in ROW_KEY]
+    by_key, row = np.lexsort(key), np.empty(len(runs) - 1, np.int64)
+    row[by_key] = np.cumsum(run_starts(*(column[by_key] for column in key)))
+    group = 2 * np.repeat(row, np.diff(runs)) + spans["later"]
+    order = np.argsort(group << 32 | spans["start"], kind="stable")
+    first, end = merge_spans(group[order], spans["start"][order], spans["end"][order])
+    united = spans.take(order[first])
+    united["end"] = end
+    return united
+
+
 def _maximal_runs(words: Words, marked: np.ndarray) -> pa.Array:
     text = owners(words.counts)
     offsets = run_offsets(text, marked)

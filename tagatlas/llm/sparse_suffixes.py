@@ -36,6 +36,7 @@ from tagatlas.llm.repeats import (
     estimated_words,
     recurring_spans,
     send_occurrences,
+    span_columns,
     spans_by_row,
     united_spans,
 )
@@ -84,7 +85,7 @@ def remove_repeats(
     compared = stored(_compare_neighbours(array, min_words, buckets))
     release(seeded)
     within = compared.where("start IS NOT NULL").drop("bucket", "records")
-    across = recurring_spans(compared.where("bucket IS NOT NULL").select("bucket", "records"))
+    across = recurring_spans(compared.where("bucket IS NOT NULL").select("bucket", "records"), buckets)
     return cut_spans(texts, within.unionByName(across), keep_first, single_spaces)
 
 
@@ -118,7 +119,7 @@ def _recurring_minimisers(texts: DataFrame, min_words: int, seed_words: int) ->
         key = (batch[name].to_numpy()[text] for name in ROW_KEY)
         return send_occurrences(records_of(OCCURRENCE, *key, at - words.first[text], 1, ALONE, seed, 0), buckets)
 
-    return recurring_spans(map_slices(texts.drop("doc_id"), send, PARCEL_SCHEMA))
+    return recurring_spans(map_slices(texts.drop("doc_id"), send, PARCEL_SCHEMA), buckets)
 
 
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Columns:
@@ -162,7 +163,7 @@ def _compare_neighbours(array: DataFrame, min_words: int, buckets: int) -> DataF
             open_windows = _fingerprinted(suffixes, suffix[at_edge], windows[at_edge])
             parts = [
                 pa.table(copies, schema=span_fields),
-                pa.table(united_spans(windows), schema=span_fields),
+                pa.table(span_columns(united_spans(windows)), schema=span_fields),
                 pa.table(send_occurrences(open_windows, buckets), schema=parcel_fields),
             ]
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
@@ -193,8 +194,8 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int) -> tuple[np.ndarray
         found.append((suffix, position[suffix] - left, np.select([later, copies[kind] > 1], [LATER, REPEATED], ALONE)))
     suffix, window, state = map(np.concatenate, zip(*found, strict=True))
     order = np.argsort(suffix, kind="stable")
-    suffix = suffix[order]
-    return suffix, records_of(OCCURRENCE, row_id[suffix], text_hash[suffix], window[order], min_words, state[order], 0, 0)
+    suffix, window, state = suffix[order], window[order], state[order]
+    return suffix, records_of(OCCURRENCE, row_id[suffix], text_hash[suffix], window, min_words, state, 0, 0)
 
 
 def _shared_words(texts: pa.Array) -> np.ndarray:
