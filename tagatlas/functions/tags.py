@@ -8,12 +8,12 @@ decoding, so ``%2541`` ends as a capital ``A`` and ``a%252Cb`` as the one tag ``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagatlas.functions.text import is_blank, trimmed, url_decoded
+from tagatlas.functions.text import is_blank, lower_cased, trimmed, url_decoded
 
 
 def folded(piece: Column) -> Column:
     """A piece of the tag field, trimmed and lower-cased."""
-    return F.lower(trimmed(piece))
+    return lower_cased(trimmed(piece))
 
 
 def decoded_again(piece: Column) -> Column:

@@ -24,6 +24,11 @@ def trimmed(text: Column) -> Column:
     return F.when(padded, F.btrim(text, F.lit(PADDING))).otherwise(text)
 
 
+def lower_cased(text: Column) -> Column:
+    """Unicode's lower case. Under this collation it follows neither the JVM's locale nor the session's settings."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def is_blank(text: Column) -> Column:
     """Whether trimming would leave nothing."""
     return _starts_with_padding(text) & (F.btrim(text, F.lit(PADDING)) == "")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import tag_list
-from tagatlas.functions.text import trimmed, url_decoded
+from tagatlas.functions.text import lower_cased, trimmed, url_decoded
 from tagatlas.operators import tags
 from tagatlas.plans.inputs import located_photos
 from tagatlas.sources.tables import load_table
@@ -47,7 +47,7 @@ def count_machine_tags(located: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("piece", trimmed(F.col("piece")))
         .where(F.col("piece").rlike(MACHINE_TAG))
-        .groupBy("country", F.lower(namespace).alias("namespace"), F.lower(predicate).alias("predicate"))
+        .groupBy("country", lower_cased(namespace).alias("namespace"), lower_cased(predicate).alias("predicate"))
         .agg(F.count("*").alias("cnt"), F.count_distinct(value).alias("distinct_values"))
     )
 

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs and streams repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "500",
-    # Lower-case with the JVM's own Unicode tables; setting up ICU's takes every new JVM five seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

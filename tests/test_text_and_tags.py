@@ -7,6 +7,8 @@ from tagatlas.functions.tags import tag_list, tag_set, tag_total
 from tagatlas.functions.text import is_blank, words
 from tagatlas.operators.tags import merge_counts, tag_occurrences
 from tagatlas.operators.words import blank_lines_in, count_empty_lines, count_words_and_blanks, non_blank_lines
+from tagatlas.plans.tagging.cleaning import count_machine_tags
+from tagatlas.session import session_settings
 from tests.frames import frame, rows
 
 
@@ -69,3 +71,24 @@ def test_merging_counts_twice_changes_nothing(spark):
     tallies = [("A", "x", 2), ("A", "x", -2), ("A", " ", 1), ("A", "", 5), ("A", None, 5), ("", "X", 3)]
     merged = merge_counts(frame(spark, "country string, tag string, cnt bigint", tallies))
     assert rows(merged) == rows(merge_counts(merged)) == [("", "X", 3), ("A", " ", 1), ("A", "x", 0)]
+
+
+@pytest.fixture(params=["en", "tr"])
+def any_locale(spark, request):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(request.param))
+    yield
+    locales.setDefault(usual)
+
+
+@pytest.mark.usefixtures("any_locale")
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_lower_casing_follows_neither_the_locale_nor_the_session(spark, icu):
+    lowered = {"ΑΣ-Α": "ας-α", "\u2c2f": "\u2c5f", "İx": "i\u0307x", "ÉIRE": "éire", "IRIS": "iris"}
+    schema = "country string, user_tags string, machine_tags string"
+    photos = frame(spark, schema, [(text, text, f"{text}:{text}=1") for text in lowered]).repartition(2)
+    with session_settings(spark, {"spark.sql.icu.caseMappings.enabled": icu}):
+        tags = tag_occurrences(photos).select("country", "tag")
+        assert (rows(tags), tags.dtypes[1]) == (sorted(lowered.items()), ("tag", "string"))
+        assert rows(count_machine_tags(photos)) == sorted((text, low, low, 1, 1) for text, low in lowered.items())
