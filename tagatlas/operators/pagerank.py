@@ -11,7 +11,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.storage.scratch import materialize
+from tagatlas.session import shuffle_partitions
+from tagatlas.storage.scratch import materialize, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
@@ -19,6 +20,7 @@ STEPS_PER_CHECK = 6
 MAX_CHECKS = 50
 # The links of a node with more than this many are shared out between tasks.
 LINKS_PER_SHARD = 100_000
+_FLOW_KEY = ["source", "shard"]
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -26,25 +28,40 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
 
     Scores sum to 1. Iteration ends when a step changes none of them by more than ``tolerance`` of it.
     """
-    both_ways = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    edges = materialize(edges)
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     nodes = materialize(
         both_ways.groupBy("node")
         .agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
         .withColumn("shards", F.ceil(F.col("links") / LINKS_PER_SHARD).cast("int"))
     )
-    flows = materialize(_flows(both_ways, nodes))
-
-    # Scores are kept scaled to a mean of 1 until the end. Strength is a close first guess at them.
+    # The flows never change, so they are shuffled and sorted for the join once, and cached in that form.
+    stored = materialize(_flows(both_ways, nodes))
+    flows = stored.repartition(shuffle_partitions(edges.sparkSession), *_FLOW_KEY).sortWithinPartitions(*_FLOW_KEY)
+    try:
+        scores = _iterate(nodes, flows.persist(), damping, tolerance)
+    finally:
+        flows.unpersist()
+        release(edges, stored)
+    return nodes.join(scores, "node").select("node", "links", "score")
+
+
+def _iterate(nodes: DataFrame, flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Scores are kept scaled to a mean of 1 until the end. Strength is a close first guess at them."""
     n_nodes, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
     guess = (1 - damping) + damping * F.col("strength") / F.lit(mean_strength)
-    state = nodes.select("node", "shards", guess.alias("score"), guess.alias("before"))
+    state = materialize(nodes.select("node", "shards", guess.alias("score"), guess.alias("before")))
     weights = _chebyshev_weights(damping)
+    # Only a cache that is already filled tells the planner how it is partitioned.
+    flows.count()
     for _ in range(MAX_CHECKS):
+        earlier = state
         for weight in islice(weights, STEPS_PER_CHECK):
             state = _step(state, flows, damping, weight)
         state = materialize(state)
+        release(earlier)
         if state.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
-            return nodes.join(state, "node").select("node", "links", (F.col("score") / n_nodes).alias("score"))
+            return state.select("node", (F.col("score") / n_nodes).alias("score"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CHECKS * STEPS_PER_CHECK} steps.")
 
 
@@ -64,7 +81,7 @@ def _step(state: DataFrame, flows: DataFrame, damping: float, weight: float) ->
     inflow = f"{1 - damping!r}d + {damping!r}d * sum(score * share)"
     return (
         state.selectExpr("node AS source", "shards", "score", "before", "explode(sequence(0, shards - 1)) AS shard")
-        .join(flows, ["source", "shard"])
+        .join(flows, _FLOW_KEY)
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.expr("max(if(source = target, shards, 0)) AS shards"),

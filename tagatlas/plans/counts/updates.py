@@ -46,7 +46,7 @@ def merge_dump(catalogue: KeyedTable, photos: DataFrame, dump: DataFrame) -> Dat
     """
     ids = dump_ids(dump, photos)
     records = last_records(dump, ids, list(PHOTO_FIELDS))
-    if catalogue.versions():
+    if catalogue.next_number() > 0:
         catalogue.update(records)
     else:
         catalogue.replace(lookup(photos, ids.where("is_known"), "photo_id", "left_anti").unionByName(records))
@@ -105,7 +105,7 @@ def upsert_photos(spark: SparkSession, data_dir: str, output: str | None = None)
 def add_dump_to_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the summed tallies, add each file of the raw dump exactly once, and show what it added."""
     counts = count_table(spark, output_folder(spark, output, "add_dump_to_counts"))
-    if not counts.versions():
+    if counts.next_number() == 0:
         counts.replace(merge_counts(load_table(spark, data_dir, "tag_tallies")))
     add_dump(counts, load_table(spark, data_dir, "photo_lines"), load_table(spark, data_dir, "country_boxes"))
     return _first_and_last(counts).selectExpr(
@@ -116,7 +116,7 @@ def add_dump_to_counts(spark: SparkSession, data_dir: str, output: str | None =
 def recount_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the catalogue's tag counts, apply the raw dump's edits, and show the counts that changed."""
     counts = count_table(spark, output_folder(spark, output, "recount_after_edits"))
-    if not counts.versions():
+    if counts.next_number() == 0:
         counts.replace(count_tags(located_tags(spark, data_dir), "country"))
     photos, dump, boxes = (load_table(spark, data_dir, name) for name in ("photos", "photo_lines", "country_boxes"))
     apply_edits(counts, photos, dump, boxes, dump_name="photo_lines")

@@ -7,15 +7,15 @@ from tagatlas.sources.tables import TAG_COUNT_SCHEMA
 from tagatlas.storage.keyed_table import KeyedTable
 
 
-def count_table(spark: SparkSession, root: str) -> KeyedTable:
+def count_table(spark: SparkSession, root: str, bucket_by: str | None = None) -> KeyedTable:
     """The keyed table at ``root`` that holds one ``cnt`` per ``country`` and ``tag``."""
-    return KeyedTable(spark, root, TAG_COUNT_SCHEMA, ["country", "tag"])
+    return KeyedTable(spark, root, TAG_COUNT_SCHEMA, ["country", "tag"], bucket_by)
 
 
 def totals_after(counts: KeyedTable, increments: DataFrame) -> DataFrame:
     """The totals that the keys of ``increments`` reach once their ``cnt`` is added.
 
-    The increments are read twice, so pass stored ones. If they are few, the table is not shuffled.
+    The increments are read several times, so pass stored ones. If they are few, the table is not shuffled.
     """
-    affected = counts.read().join(increments, counts.key, "left_semi")
+    affected = counts.read_around(increments).join(increments, counts.key, "left_semi")
     return affected.unionByName(increments).groupBy(*counts.key).agg(F.sum("cnt").alias("cnt"))

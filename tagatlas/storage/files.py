@@ -1,11 +1,13 @@
-"""Look at, rename and remove the folders that jobs write, through Arrow's file systems.
+"""Work with the folders that jobs write, through Arrow's file systems.
 
 Arrow reaches local and mounted disks, HDFS, S3, Google Cloud Storage and Azure storage. It takes its
 credentials from the environment, not from Spark's settings. Inputs are only ever opened by Spark.
 """
 
 import os
+import posixpath
 import re
+import uuid
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -25,14 +27,24 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _default_stores: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """The file system on which Spark would look for a path, and the path as that file system takes it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling for a path, with the store in which Spark would look for it. Nothing is opened."""
     location = _LOCATION.fullmatch(path)
     store = location if location["scheme"] else _LOCATION.fullmatch(_default_store(spark))
     if store["scheme"] in (None, "file"):
-        return fs.LocalFileSystem(), os.path.abspath(location["path"])
-    file_system, root = _connect(_ARROW_SCHEMES.get(store["scheme"], store["scheme"]), store["host"] or "default")
-    return file_system, root.rstrip("/") + location["path"]
+        return f"file://{os.path.abspath(location['path'])}"
+    # On a cluster's store, a relative path starts at the user's home folder.
+    absolute = posixpath.join("/user", spark.sparkContext.sparkUser(), location["path"])
+    return f"{store['scheme']}://{store['host'] or ''}{posixpath.normpath(absolute)}"
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that serves a path, and the path as that file system takes it."""
+    scheme, host, location = _LOCATION.fullmatch(qualified(spark, path)).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    file_system, root = _connect(_ARROW_SCHEMES.get(scheme, scheme), host or "default")
+    return file_system, root.rstrip("/") + location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -71,6 +83,24 @@ def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
     file_system.move(f"{location}/{name}", f"{location}/{new_name}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with file_system.open_input_stream(location) as stream:
+        return stream.read().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    file_system, location = resolve(spark, path)
+    folder = location.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft) as stream:
+        stream.write(text.encode())
+    file_system.move(draft, location)
+
+
 def _default_store(spark: SparkSession) -> str:
     if spark.sparkContext not in _default_stores:
         _default_stores[spark.sparkContext] = spark.sql("SET fs.defaultFS").collect()[0].value

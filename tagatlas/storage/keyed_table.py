@@ -1,85 +1,107 @@
 """A Parquet table that takes updates by key, each of them all or nothing."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagatlas.storage import files
 
-# A version that exists in both forms sorts with its whole form last.
-CHANGES, WHOLE = "changes", "whole"
+KEY_BUCKETS_SETTING = "spark.tagatlas.keyBuckets"
+KEY_BUCKETS = 16
+_BUCKET = "key_bucket"
 
 
 class Version(NamedTuple):
-    """One finished write: either the whole table or the changes since the version before."""
+    """What a version consists of: the folders of each bucket, oldest first, and those that name its sources."""
 
-    number: int
-    kind: str
-    folder: str
+    bucket_by: str | None
+    buckets: dict[str, list[str]]
+    sources: list[str]
+
+
+def hash_buckets(spark: SparkSession, *columns: str) -> str:
+    """A layout by a hash of key columns, into as many buckets as ``spark.tagatlas.keyBuckets`` says."""
+    return f"pmod(xxhash64({', '.join(columns)}), {int(spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))})"
 
 
 class KeyedTable:
     """Rows stored under ``root`` as numbered versions, for one writer and any number of readers.
 
-    An update writes only the keys it changes, into a new folder ``<number>-<kind>-<attempt>``. The
-    folder counts once Spark has marked its rows complete, so readers never see half an update and a
-    stopped one can simply be run again. After every ``max_changes`` updates the whole table is
-    written too, which keeps reads short. Nothing is overwritten or removed. Keys must not be null.
+    An update writes only the keys it changes, into a new folder under ``data``. It counts once a small
+    file under ``versions`` names that folder, so readers never see half an update and a stopped one can
+    simply be run again. Nothing is overwritten or removed. Keys must not be null.
+
+    ``bucket_by`` is an integer SQL expression over key columns; a table keeps the one that it was first
+    written with. A bucket can be read alone, and is compacted alone after ``max_changes`` updates of its own.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+        max_changes: int = 16,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
         self.key = list(key)
+        self.bucket_by = bucket_by
         self.max_changes = max_changes
-
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        found = []
-        for name in files.names_in(self.spark, self.root):
-            if files.is_complete(self.spark, f"{self.root}/{name}/rows"):
-                number, kind, _attempt = name.split("-")
-                found.append(Version(int(number), kind, f"{self.root}/{name}"))
-        if len({(version.number, version.kind) for version in found}) < len(found):
-            raise RuntimeError(f"{self.root} has had more than one writer at a time: a version exists twice")
-        return sorted(found)
+        self._known_versions = 0
 
     def next_number(self) -> int:
-        """The number that the next version will get; 0 for a table not yet written."""
-        return _next_number(self.versions())
+        """The number that the next version will get; 0 for a table not yet written.
+
+        Versions are probed in growing strides from the last one known, and never listed.
+        """
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._version_file(self._known_versions + stride - 1)):
+                self._known_versions, stride = self._known_versions + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known_versions
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later updates do not affect the returned frame."""
-        versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        paths = [f"{version.folder}/rows" for version in _since_last_whole(versions)]
-        base = self._scan(self.schema, paths[:1])
-        if len(paths) <= 1:
-            return base
-        changes = self._scan(f"{self.schema}, _deleted boolean, _version bigint", paths[1:])
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        current = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _deleted")
-        untouched = base.join(changes, self.key, "left_anti")
-        return untouched.select(base.columns).unionByName(current.select(base.columns))
+        last = self.next_number() - 1
+        return self._merge(self._version(last if as_of is None else min(as_of, last)).buckets.values())
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those buckets that the given rows fall in."""
+        version = self._version(self.next_number() - 1)
+        if not version.bucket_by or not version.buckets:
+            return self._merge(version.buckets.values())
+        touched = keys.selectExpr(f"string({version.bucket_by})").distinct().collect()
+        return self._merge(version.buckets[bucket] for (bucket,) in touched if bucket in version.buckets)
 
     def sources(self) -> DataFrame:
-        """The names, in column ``source``, that finished updates recorded as their input."""
-        folders = (f"{version.folder}/sources" for version in _since_last_whole(self.versions()))
-        return self._scan("source string", [path for path in folders if files.exists(self.spark, path)])
+        """The names, in column ``source``, that finished writes recorded as their input."""
+        return self._scan("source string", self._version(self.next_number() - 1).sources)
 
     def superseded(self) -> list[str]:
         """The folders that only reads of earlier versions need, for a retention job to clear away."""
-        versions = self.versions()
-        return [version.folder for version in versions[: -len(_since_last_whole(versions))]]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table, with no recorded sources."""
-        self._write(self.next_number(), WHOLE, rows, None)
+        number = self.next_number()
+        version = self._version(number - 1)
+        needed = {folder.split("/")[0] for folder in chain(*version.buckets.values(), version.sources)}
+        names = files.names_in(self.spark, f"{self.root}/data")
+        return [f"{self.root}/data/{name}" for name in names if name not in needed and int(name.split("-")[0]) < number]
+
+    def replace(self, rows: DataFrame, sources: DataFrame | None = None) -> None:
+        """Make these rows the whole table, and these its only recorded sources."""
+        number = self._begin()
+        version = self._version(number - 1)._replace(buckets={}, sources=[])
+        self._commit(number, version, rows.withColumn("_deleted", F.lit(False)), sources)
 
     def update(
         self, rows: DataFrame, deleted: DataFrame | None = None, sources: DataFrame | None = None
@@ -88,34 +110,77 @@ class KeyedTable:
 
         ``sources`` names the input behind the update. It is recorded if and only if the update is.
         """
-        versions = self.versions()
-        number = _next_number(versions)
-        if not versions:
-            self._write(number, WHOLE, rows, sources)
-            return
+        number = self._begin()
         change = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._write(number, CHANGES, change.withColumn("_version", F.lit(number).cast("bigint")), sources)
-        if len(_since_last_whole(versions)) >= self.max_changes:
-            self._write(number, WHOLE, self.read(), self.sources())
-
-    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        self._commit(number, self._version(number - 1), change, sources)
+
+    def _begin(self) -> int:
+        number = self.next_number()
+        if number == 0 and set(files.names_in(self.spark, self.root)) - {"data", "versions"}:
+            raise FileExistsError(f"{self.root} holds other files than those of a stored table")
+        return number
+
+    def _commit(self, number: int, version: Version, change: DataFrame, sources: DataFrame | None) -> None:
+        for bucket, folder in self._write(number, change, version.bucket_by).items():
+            version.buckets.setdefault(bucket, []).append(folder)
+        if due := [bucket for bucket, folders in version.buckets.items() if len(folders) > self.max_changes]:
+            merged = self._merge(version.buckets.pop(bucket) for bucket in due).withColumn("_deleted", F.lit(False))
+            for bucket, folder in self._write(number, merged, version.bucket_by).items():
+                version.buckets[bucket] = [folder]
 
-    def _write(self, number: int, kind: str, rows: DataFrame, sources: DataFrame | None) -> None:
-        folder = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         if sources is not None:
-            sources.toDF("source").write.parquet(f"{folder}/sources")
-        rows.write.options(**files.MARK_SUCCESS).parquet(f"{folder}/rows")
-
-
-def _next_number(versions: list[Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
-def _since_last_whole(versions: list[Version]) -> list[Version]:
-    start = max((at for at, version in enumerate(versions) if version.kind == WHOLE), default=0)
-    return versions[start:]
+            sources = sources.toDF("source")
+            if len(version.sources) >= self.max_changes:
+                sources = sources.union(self._scan("source string", version.sources))
+                version.sources.clear()
+            version.sources.append(_new_folder(number))
+            sources.write.parquet(f"{self.root}/data/{version.sources[-1]}")
+
+        if files.exists(self.spark, self._version_file(number)):
+            raise RuntimeError(f"{self.root} has more than one writer: version {number} exists already")
+        files.publish_text(self.spark, self._version_file(number), json.dumps(version._asdict()))
+
+    def _write(self, number: int, rows: DataFrame, bucket_by: str | None) -> dict[str, str]:
+        """Store the rows, and return the folder of each bucket that got any."""
+        name, rows = _new_folder(number), rows.withColumn("_version", F.lit(number).cast("bigint"))
+        path = f"{self.root}/data/{name}"
+        if not bucket_by:
+            rows.write.parquet(path)
+            return {"all": name}
+        rows = rows.withColumn(_BUCKET, F.expr(bucket_by))
+        # A stream's own session cannot rebalance, which would also split a large bucket between tasks.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        gathered = rows.hint("rebalance", _BUCKET) if adaptive else rows.repartition(_BUCKET)
+        gathered.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(path)
+        folders = files.names_in(self.spark, path, f"{_BUCKET}=")
+        return {folder.removeprefix(f"{_BUCKET}="): f"{name}/{folder}" for folder in folders}
+
+    def _merge(self, buckets: Iterable[list[str]]) -> DataFrame:
+        """The current rows of buckets: those of each one's first folder, as the later folders change them."""
+        buckets, columns = list(buckets), StructType.fromDDL(self.schema).names
+        schema = f"{self.schema}, _deleted boolean, _version bigint"
+        parts = [self._scan(schema, [folders[0] for folders in buckets])]
+        if later := [folder for folders in buckets for folder in folders[1:]]:
+            changes = self._scan(schema, later)
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            parts = [parts[0].join(changes, self.key, "left_anti"), changes.withColumn("_age", age).where("_age = 1")]
+        return reduce(DataFrame.union, (part.where("NOT _deleted").select(columns) for part in parts))
+
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/data/{folder}" for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _version(self, number: int) -> Version:
+        if number < 0:
+            return Version(self.bucket_by, {}, [])
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:010d}.json"
+
+
+def _new_folder(number: int) -> str:
+    return f"{number:010d}-{uuid.uuid4().hex}"

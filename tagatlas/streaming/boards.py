@@ -13,12 +13,16 @@ from tagatlas.storage.scratch import materialized, output_folder
 from tagatlas.streaming.feeds import replay_table
 from tagatlas.streaming.runner import StreamJob
 
+# The windows that start within thirteen weeks share a bucket.
+BUCKET_DAYS = 91
+
 
 class TopTagBoard(StreamJob):
     """Each country's top tags, from a stream of tallies that may include negative corrections.
 
-    A correction can bring back any tag, so all totals are stored beside the board and the countries
-    that a batch touches are ranked again from them.
+    The stream's state looks up the totals of a batch's tags, and these are ranked with the old leaders. Only
+    where a leader's total fell can any other tag return. State cannot be scanned, so for that case the
+    totals are also written to a table by country, of which just those countries' buckets are read.
     """
 
     schema = "country string, rnk bigint, tag string, cnt bigint"
@@ -27,7 +31,7 @@ class TopTagBoard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = DEFAULT_K) -> None:
         super().__init__(spark, folder)
         self.k = k
-        self.totals = count_table(spark, f"{folder}/totals")
+        self.totals = count_table(spark, f"{folder}/totals", self.layout())
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return merge_counts(stream)
@@ -37,8 +41,13 @@ class TopTagBoard(StreamJob):
             # The totals are one version ahead if a run stopped between the two writes.
             if self.totals.next_number() == self.table.next_number():
                 self.totals.update(changed)
-            touched = self.totals.read().join(changed.select("country").distinct(), "country", "left_semi")
-            self.table.update(top_k_per_group(touched, self.key, self.k))
+            leaders = self.table.read_around(changed).join(changed.select("country").distinct(), "country", "left_semi")
+            compared = leaders.join(changed.withColumnRenamed("cnt", "new_cnt"), self.totals.key, "left")
+            with materialized(compared.where("new_cnt < cnt").select("country").distinct(), self.spark) as fallen:
+                unchanged = compared.where("new_cnt IS NULL").select(changed.columns)
+                contenders = changed.unionByName(unchanged).join(fallen, "country", "left_anti")
+                everything = self.totals.read_around(fallen).join(fallen, "country", "left_semi")
+                self.table.update(top_k_per_group(contenders.unionByName(everything), self.key, self.k))
 
 
 class TrendingBoard(StreamJob):
@@ -55,6 +64,10 @@ class TrendingBoard(StreamJob):
         super().__init__(spark, folder)
         self.k = k
 
+    def layout(self) -> str:
+        """By time, so that a batch of recent uploads leaves the older windows alone."""
+        return f"unix_date(window_start) DIV {BUCKET_DAYS}"
+
     def changes(self, stream: DataFrame) -> DataFrame:
         # Windows are counted from 1970-01-01, a Thursday, four days before a Monday.
         window = F.window("date_uploaded", "28 days", "7 days", startTime="4 days")
@@ -64,7 +77,7 @@ class TrendingBoard(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         with materialized(batch, self.spark) as changed:
             touched = changed.select(*self.key).distinct()
-            old_leaders = self.table.read().join(touched, list(self.key), "left_semi").drop("rnk")
+            old_leaders = self.table.read_around(touched).join(touched, list(self.key), "left_semi").drop("rnk")
             counts = old_leaders.unionByName(changed).groupBy(*self.key, "tag").agg(F.max("cnt").alias("cnt"))
             self.table.update(top_k_per_group(counts, self.key, self.k))
 

@@ -11,13 +11,14 @@ from tagatlas.operators.words import BLANK_LINE, blank_lines_in, count_words_and
 from tagatlas.plans.inputs import dump_tags
 from tagatlas.sources.photos import GEOTAG_FIELDS
 from tagatlas.sources.tables import TAG_COUNT_SCHEMA, load_table
-from tagatlas.storage.count_table import totals_after
-from tagatlas.storage.scratch import materialized, output_folder
+from tagatlas.storage.scratch import output_folder
 from tagatlas.streaming.feeds import replay_lines, replay_table
 from tagatlas.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
+COPY_GROUPS = 64
+
 
 class WordCounts(StreamJob):
     """Word counts and the number of blank lines, from a stream of ``line``."""
@@ -37,7 +38,8 @@ class WordCounts(StreamJob):
 
     def empty_lines(self) -> int:
         """The number of blank lines up to the last finished batch."""
-        return blank_lines_in(self.table.read())
+        blank = self.spark.range(0, 1, numPartitions=1).select(F.lit(BLANK_LINE).alias("word"))
+        return blank_lines_in(self.table.read_around(blank))
 
 
 class TagCounts(StreamJob):
@@ -54,21 +56,13 @@ class DistinctPhotoCounts(TagCounts):
     """Distinct photos per country and tag, from a stream of occurrences that may repeat at any distance."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The combinations that this batch is the first to bring, told by the batches' timestamps.
+        """Count each combination when the stream's state first sees it, so a batch reads no stored table.
 
-        An aggregation merges copies before the shuffle, whereas ``dropDuplicates`` would send all
-        deliveries of a much repeated record to one task.
+        Copies are dropped within groups of input partitions first. Otherwise all deliveries of a much
+        repeated record would go to one task.
         """
-        return (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .groupBy("photo_id", "country", "tag")
-            .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-            .where(F.col("first_seen") == F.col("last_seen"))
-        )
-
-    def apply(self, batch: DataFrame) -> None:
-        with materialized(count_tags(batch, "country"), self.spark) as increments:
-            self.table.update(totals_after(self.table, increments))
+        grouped = stream.select("photo_id", "country", "tag", (F.spark_partition_id() % COPY_GROUPS).alias("group"))
+        return count_tags(grouped.dropDuplicates().dropDuplicates(["photo_id", "country", "tag"]), "country")
 
     def result(self) -> DataFrame:
         return self.table.read().withColumnRenamed("cnt", "distinct_photos")

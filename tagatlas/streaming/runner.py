@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.session import session_settings
-from tagatlas.storage.keyed_table import KeyedTable
+from tagatlas.storage.keyed_table import KeyedTable, hash_buckets
 
 # No key ever expires in these streams, so their state belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -30,7 +30,11 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.layout())
+
+    def layout(self) -> str:
+        """How the table is cut into buckets, of which a batch reads and compacts only those that it touches."""
+        return hash_buckets(self.spark, *self.key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose changed rows are handed to :meth:`apply` after each batch."""

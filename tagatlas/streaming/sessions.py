@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import tag_total
+from tagatlas.storage.keyed_table import hash_buckets
 from tagatlas.storage.scratch import materialized, output_folder
 from tagatlas.streaming.feeds import replay_table
 from tagatlas.streaming.runner import StreamJob
@@ -66,12 +67,16 @@ class UploadSessions(StreamJob):
         "user_nsid string, first_upload timestamp_ntz, last_upload timestamp_ntz,"
         " records bigint, occurrences bigint"
     )
-    key = ("user_nsid", "first_upload")
+    # Time comes first, so that files are sorted by it and a scan can skip their older parts.
+    key = ("first_upload", "user_nsid")
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = GAP_MINUTES) -> None:
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
 
+    def layout(self) -> str:
+        return hash_buckets(self.spark, "user_nsid")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("date_uploaded").isNotNull())
         return dated.select("user_nsid", "date_uploaded", tag_total(F.col("user_tags")).alias("occurrences"))
@@ -80,11 +85,17 @@ class UploadSessions(StreamJob):
         """Store the revised sessions, and delete those that now begin at another time."""
         with (
             materialized(upload_bursts(batch, self.gap_minutes), self.spark) as bursts,
-            materialized(revise_sessions(self.table.read(), bursts, self.gap_minutes), self.spark) as revised,
+            materialized(revise_sessions(self._in_reach(bursts), bursts, self.gap_minutes), self.spark) as revised,
         ):
             absorbed = F.explode(F.array_remove("old_starts", F.col("first_upload"))).alias("first_upload")
             self.table.update(revised.drop("old_starts"), deleted=revised.select("user_nsid", absorbed))
 
+    def _in_reach(self, bursts: DataFrame) -> DataFrame:
+        """The stored sessions in the buckets of the batch's owners that do not end long before it."""
+        (earliest,) = bursts.agg(F.min("first_upload").cast("string")).first()
+        since = F.lit(earliest).cast("timestamp_ntz") - F.expr(f"INTERVAL {self.gap_minutes} MINUTES")
+        return self.table.read_around(bursts).where(F.col("last_upload") >= since)
+
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the catalogue as a stream, grouping each owner's uploads into sessions to spot bulk loads."""

@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tagatlas.operators.components import connected_components
+from tagatlas.operators.pagerank import pagerank
 from tagatlas.plans import counts, geography, rankings
 from tagatlas.plans.counts.updates import add_dump
 from tagatlas.sources.tables import PHOTO_FIELDS, PHOTO_SCHEMA, load_table
 from tagatlas.storage import files
 from tagatlas.storage.count_table import count_table
-from tagatlas.storage.keyed_table import WHOLE, KeyedTable
+from tagatlas.storage.keyed_table import KeyedTable, hash_buckets
 from tagatlas.storage.monthly_table import MonthlyTable
-from tagatlas.storage.scratch import materialize, materialized, shared_folder
+from tagatlas.storage.scratch import materialize, materialized, release, scratch_folder, shared_folder
 from tests.comparison import run_statement
 from tests.frames import frame, rows
 
@@ -27,8 +29,10 @@ def failing(table):
     return table.repartition(1).where(F.raise_error(F.lit("stopped")).isNull())
 
 
-def test_updates_match_a_dictionary_across_rewrites(spark, tmp_path):
-    table, model, chance = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], max_changes=2), {}, random.Random(1)
+@pytest.mark.parametrize("bucket_by", [None, "ascii(name) % 3 - 1"])
+def test_updates_match_a_dictionary_across_rewrites(spark, tmp_path, bucket_by):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], bucket_by, max_changes=2)
+    model, chance = {}, random.Random(1)
     assert rows(table.read()) == []
     history = []
     for step in range(7):
@@ -40,9 +44,11 @@ def test_updates_match_a_dictionary_across_rewrites(spark, tmp_path):
         model = {name: values for name, values in model.items() if name != gone} | changes
         history.append(sorted((name, value) for name, values in model.items() for value in values))
         assert rows(table.read()) == history[-1]
-    assert [version.number for version in table.versions() if version.kind == WHOLE] == [0, 2, 4, 6]
     assert rows(table.read(as_of=3)) == history[3]
-    assert table.superseded() == [version.folder for version in table.versions()[:-1]]
+    in_use = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    assert len(in_use) <= 2 * (3 if bucket_by else 1)
+    assert len(table.superseded()) >= 5
+    assert not any(old in path for old in table.superseded() for path in [*in_use, *table.sources().inputFiles()])
     assert rows(table.sources()) == [("step 1",), ("step 3",), ("step 5",)]
 
 
@@ -59,11 +65,28 @@ def test_a_stopped_update_is_invisible_and_records_no_source(spark, tmp_path):
 
 def test_two_writers_that_took_the_same_number_are_noticed(spark, tmp_path, monkeypatch):
     table, rival = (KeyedTable(spark, str(tmp_path), SCHEMA, ["name"]) for _ in range(2))
-    monkeypatch.setattr(rival, "versions", list)
-    for writer in (table, rival):
-        writer.update(frame(spark, SCHEMA, [("a", 1)]))
+    monkeypatch.setattr(rival, "next_number", lambda: 0)
+    table.update(frame(spark, SCHEMA, [("a", 1)]))
     with pytest.raises(RuntimeError, match="more than one writer"):
-        table.read()
+        rival.update(frame(spark, SCHEMA, [("a", 2)]))
+    assert rows(table.read()) == [("a", 1)]
+
+
+def test_a_one_key_update_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    large = spark.range(50_000).selectExpr("string(id) AS name", "1 AS value")
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], hash_buckets(spark, "name")).replace(large)
+    at_first = set(tmp_path.rglob("*.parquet"))
+    assert len({path.parent.name for path in at_first}) == 16
+
+    table, change = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], max_changes=2), frame(spark, SCHEMA, [("7", 2)])
+    listing = Mock(wraps=files.names_in)
+    monkeypatch.setattr(files, "names_in", listing)
+    for _ in range(2):
+        table.update(change)
+    (compacted,) = table.read_around(change).inputFiles()
+    assert {path.parent.name for path in set(tmp_path.rglob("*.parquet")) - at_first} == {compacted.split("/")[-2]}
+    assert all(f"{tmp_path}/data/0" in call.args[1] for call in listing.call_args_list)
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 50_001)
 
 
 def test_files_can_be_added_one_by_one_and_offered_again(spark, odd_dir, boxes, tmp_path):
@@ -72,7 +95,7 @@ def test_files_can_be_added_one_by_one_and_offered_again(spark, odd_dir, boxes,
         add_dump(table, dump.where(F.col("file_name").rlike(f"/[{offered}]")), boxes)
     expected = run_statement("tag_count_by_country", odd_dir).to_pylist()
     assert rows(table.read()) == sorted(tuple(row.values()) for row in expected)
-    assert len(table.versions()) == 3
+    assert table.next_number() == 3
 
 
 def test_edits_apply_once_and_delete_pairs_that_reach_zero(spark, odd_dir, tmp_path):
@@ -87,7 +110,7 @@ def test_merging_a_dump_again_leaves_the_catalogue_unchanged(spark, odd_dir, tmp
     for _ in range(2):
         counts.upsert_photos(spark, odd_dir, str(tmp_path))
     catalogue = KeyedTable(spark, str(tmp_path), PHOTO_SCHEMA, ["photo_id"])
-    first = spark.read.parquet(f"{catalogue.versions()[0].folder}/rows")
+    first = catalogue.read(as_of=0)
     assert first.columns == list(PHOTO_FIELDS)
     assert first.count() == catalogue.read().count()
     assert first.exceptAll(catalogue.read()).isEmpty()
@@ -134,5 +157,26 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
     session.sparkContext.master = "local[2]"
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once()
+    assert shared_folder(session) == shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+@pytest.mark.parametrize("loop", [connected_components, pagerank])
+def test_loops_keep_only_the_scratch_tables_of_their_result(spark, loop):
+    root = scratch_folder(spark).rpartition("/")[0]
+    before = set(files.names_in(spark, root))
+    result = loop(spark.range(40).selectExpr("id AS a", "id + 1 AS b", "1 AS weight"))
+    assert len(set(files.names_in(spark, root)) - before) == 2
+    assert len(result.collect()) == 41
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, small_dir):
+    for table in (load_table(spark, small_dir, "photos"), materialize(spark.range(3)).select("id")):
+        with pytest.raises(KeyError):
+            release(table)
+
+
+def test_spellings_of_a_path_agree(spark, tmp_path):
+    spellings = [f"{tmp_path}/a", f"file:{tmp_path}/a/", f"file://{tmp_path}/b/../a"]
+    assert {files.qualified(spark, path) for path in spellings} == {f"file://{tmp_path}/a"}
+    assert files.qualified(spark, "s3a://bucket/a//b/") == "s3a://bucket/a/b"

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tagatlas import streaming
 from tagatlas.plans.inputs import dump_tags
+from tagatlas.plans.jobs.word_job import run_word_count
 from tagatlas.sources.tables import load_table, table_path
 from tagatlas.storage.keyed_table import KeyedTable
 from tagatlas.streaming.boards import TopTagBoard, TrendingBoard
@@ -32,6 +33,20 @@ def deliver(spark, tmp_path):
     return send
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The table and the bucket of every file that batches ask their stored tables for."""
+    read_around, seen = KeyedTable.read_around, set()
+
+    def watched(table, keys):
+        found = read_around(table, keys)
+        seen.update((path.split("/")[-5], path.split("/")[-2]) for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(KeyedTable, "read_around", watched)
+    return seen
+
+
 @pytest.mark.parametrize("query", streaming.__all__)
 def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, odd_dir, tmp_path, monkeypatch, query):
     update = KeyedTable.update
@@ -56,7 +71,7 @@ def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, odd_
     load_table(spark, odd_dir, "corpus_lines").repartition(5).write.parquet(table_path(str(tmp_path), "corpus_lines"))
     counts = streaming.stream_word_count(spark, str(tmp_path), str(tmp_path / "job"))
     assert_same_table(counts.toArrow(), run_statement("word_count", odd_dir))
-    assert len(WordCounts(spark, str(tmp_path / "job")).table.versions()) == 3
+    assert WordCounts(spark, str(tmp_path / "job")).table.next_number() == 3
     assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["checkpoint", "table"]
 
 
@@ -135,3 +150,30 @@ def test_a_late_upload_joins_two_sessions(spark, tmp_path, deliver):
         ("u", at(-30), at(90), 5, 4),
         ("u", at(120.001), at(120.001), 1, 0),
     ]
+
+
+def test_a_stream_reads_nested_folders_as_a_batch_job_does(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "a.txt", ["top"])
+    write_lines(tmp_path / "inbox" / "sub" / "day=1" / "b.txt", ["deep top"])
+    streamed = WordCounts(spark, str(tmp_path / "job")).catch_up(watch_text_files(spark, str(tmp_path / "inbox"), 9))
+    batch = run_word_count(spark, [str(tmp_path / "inbox")], str(tmp_path / "out"))
+    assert rows(streamed) == rows(batch.counts) == [("deep", 1), ("top", 2)]
+
+
+def test_a_board_reads_totals_only_where_a_leader_fell(spark, tmp_path, deliver, folders_read):
+    job, schema = TopTagBoard(spark, str(tmp_path / "job"), k=1), "country string, tag string, cnt bigint"
+    deliver(job, schema, [(f"C{country:02}", f"t{tag}", tag) for country in range(60) for tag in range(50)])
+    assert deliver(job, schema, [("C00", "t3", 100), ("C00", "t48", -9)])[0] == ("C00", 1, "t3", 103)
+    assert [table for table, _ in folders_read] == ["table"]
+    assert deliver(job, schema, [("C00", "t3", -99)])[0] == ("C00", 1, "t49", 49)
+    assert sorted(table for table, _ in folders_read) == ["table", "totals"]
+
+
+@pytest.mark.parametrize("job_type", [TrendingBoard, UploadSessions])
+def test_a_batch_of_one_upload_reads_one_bucket(spark, tmp_path, deliver, folders_read, job_type):
+    job = job_type(spark, str(tmp_path / "job"))
+    schema = "date_uploaded timestamp_ntz, user_nsid string, country string, tag string, user_tags string"
+    uploads = [(datetime.datetime(1970 + year, 2, 20), f"u{year}", "A", "x", "x") for year in range(20)]
+    deliver(job, schema, uploads)
+    deliver(job, schema, uploads[:1])
+    assert len(folders_read) == 1 < len(job.result().inputFiles()) / 5
