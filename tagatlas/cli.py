@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count words and blank lines."""
-    run = run_word_count(spark, args.inputs, args.output, args.parts)
+    run = run_word_count(spark, args.inputs, args.output, WORD_COUNT_PARTS if args.parts is None else args.parts)
     print(f"empty_lines={run.empty_lines}")
 
 
@@ -87,7 +87,8 @@ def _watch_tags(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the tables of a data folder, and store its result as Parquet."""
     query = QUERIES[args.name]
-    options = {name: value for name, value in (("output", args.store), ("month", args.month)) if value}
+    given = {"output": args.store, "month": args.month, "parts": args.parts, "blocks": args.blocks}
+    options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{args.name} takes no {' and no '.join(sorted(unknown))} of its own")
     require_absent(spark, args.output)
@@ -110,7 +111,7 @@ def _boxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _ARGUMENTS = {
     "input": {"help": "text file, folder or glob pattern, or a .parquet line table"},
     "inputs": {"help": "text files, folders or glob patterns, or .parquet line tables", "nargs": "+"},
-    "counts": {"help": "folder for the counts; complete ones found there are reused"},
+    "counts": {"help": "folder for the counts; complete ones of the same input are reused"},
     "output": {"help": "folder to create"},
     "k": {"help": "how many tags to keep per country; 0 or less means 10"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "name"},
@@ -120,7 +121,8 @@ _ARGUMENTS = {
     "--interval": {"help": "look for files this often, such as '1 minute'; default: catch up once and exit"},
     "--batch-files": {"help": "files per batch; default: %(default)s", "type": int, "default": 1000},
     "--boxes": {"help": f"box table, CSV or .parquet; default: the setting {BOXES_SETTING}"},
-    "--parts": {"help": "number of output files; default: %(default)s", "type": int, "default": WORD_COUNT_PARTS},
+    "--parts": {"help": f"number of word count files; default: {WORD_COUNT_PARTS}", "type": int},
+    "--blocks": {"help": "number of blocks into which a tag model is cut", "type": int},
     "--store": {"help": "folder for what the query keeps: tables, models, quarantines or checkpoints"},
     "--month": {"help": "a date in the one month to rank again in a history", "type": datetime.date.fromisoformat},
 }
@@ -132,7 +134,7 @@ _COMMANDS = {
     "top-tags-exact": (_top_tags_exact, ["input", "counts", "output", "k", "--boxes"]),
     "watch-words": (_watch_words, ["inbox", "folder", "--interval", "--batch-files"]),
     "watch-tags": (_watch_tags, ["inbox", "folder", "--interval", "--batch-files", "--boxes"]),
-    "query": (_query, ["name", "data_dir", "output", "--store", "--month"]),
+    "query": (_query, ["name", "data_dir", "output", "--store", "--month", "--parts", "--blocks"]),
 }
 
 

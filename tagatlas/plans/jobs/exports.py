@@ -13,9 +13,9 @@ from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import output_folder
 
 
-def _export(rows: DataFrame, write: Callable[[DataFrame, str], None], output: str | None) -> DataFrame:
+def _export(rows: DataFrame, write: Callable[..., None], output: str | None, **options: int) -> DataFrame:
     folder = output_folder(rows.sparkSession, output, write.__name__)
-    write(rows, folder)
+    write(rows, folder, **options)
     return read_lines(rows.sparkSession, [folder]).select("line")
 
 
@@ -23,10 +23,12 @@ def _merged_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_counts(load_table(spark, data_dir, "tag_tallies"))
 
 
-def write_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_word_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, parts: int = text.WORD_COUNT_PARTS
+) -> DataFrame:
     """Export the word counts of the packed text files as ``word<TAB>count`` lines."""
     counts = count_words(tokenize(unpack_files(load_table(spark, data_dir, "text_files"))))
-    return _export(counts, text.write_word_counts, output)
+    return _export(counts, text.write_word_counts, output, parts=parts)
 
 
 def write_tag_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

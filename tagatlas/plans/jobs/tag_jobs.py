@@ -15,9 +15,9 @@ from tagatlas.plans.inputs import dump_tags
 from tagatlas.sinks.text import top_k_line, write_tag_counts, write_top_k_lists, write_top_k_rows
 from tagatlas.sources.counts import read_tag_counts
 from tagatlas.sources.lines import read_lines
-from tagatlas.sources.tables import load_table, table_path
+from tagatlas.sources.tables import is_table, load_table, table_path
 from tagatlas.storage.count_table import count_table
-from tagatlas.storage.files import require_absent
+from tagatlas.storage.files import qualified, require_absent
 from tagatlas.storage.scratch import materialize, output_folder
 
 logger = logging.getLogger(__name__)
@@ -32,9 +32,12 @@ def run_tag_count(spark: SparkSession, dump: str, output: str, boxes: DataFrame)
 
 
 def run_top_k_from_counts(spark: SparkSession, counts: str, output: str, k: int = DEFAULT_K) -> DataFrame:
-    """Rank stored count lines per country. Lines that repeat a tag compete separately, unsummed."""
+    """Rank stored counts per country: count lines, or the counts folder of :func:`run_top_tags_exact`.
+
+    Lines that repeat a tag compete separately, unsummed.
+    """
     require_absent(spark, output)
-    ranked = _write_ranking(read_tag_counts(read_lines(spark, [counts])), output, k)
+    ranked = _write_ranking(_stored_counts(spark, counts), output, k)
     return ranked.withColumn("out_line", top_k_line())
 
 
@@ -59,18 +62,33 @@ def run_top_tags_exact(
     """Find each country's true top tags in two stages: count into a folder, then rank from it.
 
     Complete counts in that folder are reused without reading the dump, so a restart or another K is
-    cheap; give each dump its own folder. Counts that a stopped run left unfinished are ignored.
+    cheap. Counts that a stopped run left unfinished are ignored. A folder with counts of another dump
+    path or of other boxes, or with any other files, is refused and left as it is.
     """
     k = effective_k(k)
     require_absent(spark, output)
     stored = count_table(spark, counts_folder)
-    if stored.versions():
+    box_digest = F.hex(F.bit_xor(F.xxhash64(*sorted(boxes.columns))))
+    source = boxes.coalesce(1).agg(F.concat_ws(" with boxes ", F.lit(qualified(spark, dump)), box_digest))
+    if stored.next_number() == 0:
+        stored.replace(count_tags(dump_tags(read_lines(spark, [dump]), boxes), "country"), source)
+    elif stored.sources().take(2) == source.collect():
         logger.info("Reusing the counts in %s", counts_folder)
     else:
-        stored.replace(count_tags(dump_tags(read_lines(spark, [dump]), boxes), "country"))
+        raise ValueError(f"{counts_folder} holds counts of another dump than {dump}, or for other boxes")
     return _write_ranking(stored.read(), output, k)
 
 
+def _stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    lines = read_lines(spark, [path])
+    if is_table(path) or not any(map(is_table, lines.inputFiles())):
+        return read_tag_counts(lines)
+    stored = count_table(spark, path)
+    if stored.next_number() == 0:
+        raise ValueError(f"{path} holds Parquet files, but neither count lines nor a finished table of counts")
+    return stored.read()
+
+
 def _write_ranking(counts: DataFrame, output: str, k: int) -> DataFrame:
     ranked = materialize(top_k_per_group(counts, ["country"], k).select("country", "rnk", "tag", "cnt"))
     write_top_k_rows(ranked, output)

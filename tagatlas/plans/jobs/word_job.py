@@ -36,7 +36,9 @@ def run_word_count(
     return run
 
 
-def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def word_count(
+    spark: SparkSession, data_dir: str, output: str | None = None, parts: int = WORD_COUNT_PARTS
+) -> DataFrame:
     """Count every word of the corpus, report its blank lines and store the counts as text."""
     corpus = table_path(data_dir, "corpus_lines")
-    return run_word_count(spark, [corpus], output_folder(spark, output, "word_count")).counts
+    return run_word_count(spark, [corpus], output_folder(spark, output, "word_count"), parts).counts

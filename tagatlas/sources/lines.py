@@ -1,14 +1,18 @@
 """Lines of text, from text files, from line tables and from files packed whole."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.sources.tables import LINE_SCHEMA, is_table
+from tagatlas.storage.files import qualified
 
+GLOB_SYNTAX = re.compile(r"[*?\[{\\]")
 LINE_END = r"\r\n|\n|\r"
 LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # A file is hidden if its name, after the last slash, starts with an underscore or a dot.
@@ -19,8 +23,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines under the paths, as ``file_name`` and ``line``.
 
     A path may be a text file, a folder of them at any depth, or a glob pattern. A path ending in
-    ``.parquet`` is a line table, which holds the same files with one row per line. A path that is
-    given twice is read twice, but a text file that two different paths reach is read once.
+    ``.parquet`` is a line table, which holds the same files with one row per line. A file is read
+    once for every path that reaches it.
     """
     if not paths:
         raise ValueError("At least one input path is needed.")
@@ -29,13 +33,26 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         for path in paths
         if is_table(path)
     ]
-    times_given = Counter(path for path in paths if not is_table(path))
-    for reading in range(max(times_given.values(), default=0)):
-        due = [path for path, times in times_given.items() if times > reading]
-        parts.append(text_lines(spark.read.text(due, recursiveFileLookup=True)))
+    for separate in _without_overlaps(spark, [path for path in paths if not is_table(path)]):
+        parts.append(text_lines(spark.read.text(separate, recursiveFileLookup=True)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _without_overlaps(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """Group the paths into few scans, none of which reaches a file twice, for it would read that file once.
+
+    A path joins the scan numbered by how many others contain it. Each pattern gets a scan of its own.
+    """
+    patterns = [[path] for path in paths if GLOB_SYNTAX.search(path)]
+    plain = sorted((qualified(spark, path), path) for path in paths if not GLOB_SYNTAX.search(path))
+    scans, seen = defaultdict(list), Counter()
+    for name, path in plain:
+        place = PurePosixPath(name)
+        scans[sum(seen[outer] for outer in (place, *place.parents))].append(path)
+        seen[place] += 1
+    return [*scans.values(), *patterns]
+
+
 def text_lines(scan: DataFrame) -> DataFrame:
     """``file_name`` and ``line`` of a batch or streaming text scan; broken UTF-8 becomes U+FFFD."""
     return scan.select(

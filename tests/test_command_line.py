@@ -15,6 +15,7 @@ from tests.frames import output_lines, output_parts, photo_line, rows, write_lin
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+EXAMPLES = Path(__file__).parent.parent / "examples"
 EXACT_TOP_TWO = ["BB\tsea:2", "BB\ta:b:c:1", "ZZ\tsun:3", "ZZ\t :1"]
 
 
@@ -70,22 +71,51 @@ def test_lists_take_their_boxes_from_the_session_and_ten_for_a_negative_k(spark,
     assert output_lines(tmp_path / "out") == ["BB\tsea:2, a:b\tc:1", "ZZ\tsun:3,  :1, line%0Afeed:1"]
 
 
+def contents(folder):
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def test_exact_ranking_reuses_complete_counts_only(dump, boxes_csv, tmp_path):
-    def rank(source, output, k):
-        return run("top-tags-exact", source, tmp_path / "counts", tmp_path / output, k, "--boxes", boxes_csv)
+    def rank(output, k):
+        return run("top-tags-exact", dump, tmp_path / "counts", tmp_path / output, k, "--boxes", boxes_csv)
 
-    assert rank(dump, "top1", 1) == 0
+    assert rank("top1", 1) == 0
     assert output_lines(tmp_path / "top1") == ["BB\tsea:2", "ZZ\tsun:3"]
-    assert rank(tmp_path / "gone", "top2", 2) == 0
+    away = dump.rename(tmp_path / "away")
+    assert rank("top2", 2) == 0
     assert output_lines(tmp_path / "top2") == EXACT_TOP_TWO
 
-    (marker,) = (tmp_path / "counts").rglob("_SUCCESS")
-    marker.unlink()
-    assert rank(tmp_path / "gone", "top3", 2) == 1
-    assert rank(dump, "top3", 2) == 0
+    (version,) = (tmp_path / "counts" / "versions").iterdir()
+    version.unlink()
+    assert rank("top3", 2) == 1
+    assert run("top-k-from-counts", tmp_path / "counts", tmp_path / "top3", 2) == 1
+    away.rename(dump)
+    assert rank("top3", 2) == 0
     assert output_lines(tmp_path / "top3") == EXACT_TOP_TWO
 
 
+def test_stored_counts_are_ranked_by_either_job_but_never_for_other_input(dump, boxes_csv, tmp_path):
+    counts = tmp_path / "counts"
+    assert run("top-tags-exact", dump, counts, tmp_path / "first", 2, "--boxes", boxes_csv) == 0
+    before = contents(counts)
+    assert run("top-tags-exact", EXAMPLES / "dump", counts, tmp_path / "out", 2, "--boxes", boxes_csv) == 1
+    assert run("top-tags-exact", dump, counts, tmp_path / "out", 2, "--boxes", EXAMPLES / "boxes.csv") == 1
+    assert run("top-k-from-counts", counts, tmp_path / "out", 2) == 0
+    assert (output_lines(tmp_path / "out"), contents(counts)) == (EXACT_TOP_TWO, before)
+
+
+def test_a_folder_of_count_lines_is_not_taken_over(dump, boxes_csv, tmp_path):
+    assert run("tag-count-by-country", dump, tmp_path / "counts", "--boxes", boxes_csv) == 0
+    before = contents(tmp_path)
+    assert run("top-tags-exact", dump, tmp_path / "counts", tmp_path / "out", 2, "--boxes", boxes_csv) == 1
+    assert contents(tmp_path) == before
+
+
+def test_the_example_input(tmp_path):
+    assert run("top-tags-by-country", EXAMPLES / "dump", tmp_path / "out", 1, "--boxes", EXAMPLES / "boxes.csv") == 0
+    assert output_lines(tmp_path / "out") == ["AA\tharbour:3", "BB\tmarket:2", "CC\tglacier:1"]
+
+
 def test_an_existing_output_folder_is_left_untouched(dump, boxes_csv, tmp_path):
     taken = tmp_path / "taken"
     write_lines(taken / "keep.txt", ["mine"])

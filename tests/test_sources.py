@@ -99,6 +99,13 @@ def test_a_path_given_twice_is_read_twice(spark, tmp_path):
     assert rows(read_lines(spark, [twice, once, twice]).select("line")) == [("once",), ("twice",), ("twice",)]
 
 
+def test_a_file_is_read_once_for_every_path_that_reaches_it(spark, tmp_path):
+    inner = write_lines(tmp_path / "in" / "sub" / "a.txt", ["inner"])
+    write_lines(tmp_path / "in" / "sub-b.txt", ["outer"])
+    paths = [inner, f"file:{tmp_path}/in/", f"{tmp_path}/in/sub", f"{tmp_path}/in/*/a.*"]
+    assert rows(read_lines(spark, paths).select("line")) == [("inner",)] * 4 + [("outer",)]
+
+
 def test_boxes_survive_csv_value_for_value(spark, tmp_path):
     boxes = frame(spark, BOX_SCHEMA, [(0, " a", 0.1 + 0.2, -1e-300, 1 / 3, 1e21, 0.0, 5.0), (1, 'N,"A', *[0.0] * 6)])
     write_boxes(boxes, str(tmp_path / "boxes"))
