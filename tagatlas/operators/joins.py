@@ -11,14 +11,20 @@ BROADCAST_ROWS_SETTING = "spark.tagatlas.broadcastRows"
 BROADCAST_ROWS = 500_000
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are few enough to broadcast.
+
+    The count stops at the limit, which the session can change with ``spark.tagatlas.broadcastRows``.
+    """
+    return rows.offset(int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))).isEmpty()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if a count shows it small, and for a sort-merge join if not.
 
-    For sides whose size the planner cannot estimate, such as exploded ones. The count stops at the
-    limit, which the session can change with ``spark.tagatlas.broadcastRows``.
+    For sides whose size the planner cannot estimate, such as exploded ones.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.offset(limit).isEmpty() else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators import boxes, ranking, tags
 from tagatlas.operators.cooccurrence import ordered_pairs
-from tagatlas.operators.joins import lookup
-from tagatlas.operators.ordering import with_positions
+from tagatlas.operators.joins import is_small
+from tagatlas.operators.ordering import in_order_with_positions
 from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
-from tagatlas.storage.scratch import output_folder
+from tagatlas.storage.scratch import materialize, output_folder
 
 
-def number_counts(counts: DataFrame) -> DataFrame:
-    """Each row's place overall, ``pos``, and in its country, ordered by country, falling count and tag."""
+def write_sorted_counts(counts: DataFrame, path: str) -> DataFrame:
+    """Store the rows by country, falling count and tag, with their places ``pos`` overall and ``country_pos``.
+
+    The rows are sorted once and written from their sorted partitions. Only if there were too many
+    countries to broadcast where each one starts would they have to be sorted again.
+    """
     order = [F.asc("country"), *ranking.highest_first()]
-    numbered = with_positions(counts.select("country", "tag", "cnt"), order, "pos")
-    starts = numbered.groupBy("country").agg(F.min("pos").alias("start"))
-    return lookup(numbered, starts, "country").selectExpr(
-        "pos", "country", "pos - start + 1 AS country_pos", "tag", "cnt"
-    )
+    with in_order_with_positions(counts.select("country", "tag", "cnt"), order, "pos") as numbered:
+        starts = materialize(numbered.groupBy("country").agg(F.min("pos").alias("start")))
+        if is_small(starts):
+            ordered = numbered.join(F.broadcast(starts), "country")
+        else:
+            ordered = numbered.join(starts, "country").orderBy("pos")
+        return write_table(ordered.selectExpr("pos", "country", "pos - start + 1 AS country_pos", "tag", "cnt"), path)
 
 
 def compare_profiles(counts: DataFrame) -> DataFrame:
@@ -56,8 +62,7 @@ def top_k_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all tallies, numbered, into files that hold them in one total order when read by name."""
-    numbered = number_counts(load_table(spark, data_dir, "tag_tallies"))
-    return write_table(numbered.orderBy("pos"), output_folder(spark, output, "sort_counts"))
+    return write_sorted_counts(load_table(spark, data_dir, "tag_tallies"), output_folder(spark, output, "sort_counts"))
 
 
 def country_ids(spark: SparkSession, data_dir: str) -> DataFrame:

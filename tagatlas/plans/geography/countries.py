@@ -7,13 +7,16 @@ from tagatlas.functions.tags import tag_list
 from tagatlas.operators.ordering import slice_by_range, with_previous
 from tagatlas.plans.inputs import located_photos
 from tagatlas.sources.tables import load_table
+from tagatlas.storage.scratch import materialize
 
 
 def summarize_countries(located: DataFrame, boxes: DataFrame) -> DataFrame:
     """Exact totals of records, owners and tags for every box's country, with zeros where there are none.
 
-    Each distinct count is its own two-step aggregation, over just the columns it needs.
+    The photos are located once, into a narrow table. Each distinct count is then its own two-step
+    aggregation, over just the columns it needs.
     """
+    located = materialize(located.select("country", "user_nsid", "marker", "photo_id", "user_tags"))
     by_owner = (
         located.groupBy("country", "user_nsid")
         .agg(F.count("*").alias("records"), F.count_if(F.col("marker") == 1).alias("videos"))

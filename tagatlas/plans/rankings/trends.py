@@ -17,6 +17,13 @@ from tagatlas.storage.scratch import materialize, output_folder
 HISTORY_SCHEMA = "country string, month_start date, rnk bigint, tag string, cnt bigint"
 
 
+def taken_in(photos: DataFrame, month: datetime.date) -> DataFrame:
+    """The rows taken in the month of this date, as a range of ``date_taken`` that reaches the scan."""
+    start = F.lit(month.replace(day=1))
+    first, after = (day.cast("timestamp_ntz") for day in (start, F.add_months(start, 1)))
+    return photos.where((F.col("date_taken") >= first) & (F.col("date_taken") < after))
+
+
 def rank_by_month(occurrences: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each country's top tags for every month in which photos were taken."""
     dated = occurrences.where(F.col("date_taken").isNotNull())
@@ -75,11 +82,11 @@ def top_tags_by_month(
     Given a ``month``, rank only that month again and replace it in the history stored at ``output``.
     """
     history = MonthlyTable(spark, output_folder(spark, output, "top_tags_by_month"), HISTORY_SCHEMA)
-    ranked = rank_by_month(located_tags(spark, data_dir))
+    occurrences = located_tags(spark, data_dir)
     if month is None:
-        history.create(ranked)
+        history.create(rank_by_month(occurrences))
     else:
-        history.replace_month(month, ranked)
+        history.replace_month(month, rank_by_month(taken_in(occurrences, month)))
     return history.read()
 
 

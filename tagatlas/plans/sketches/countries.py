@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.operators.tags import tag_occurrences
+from tagatlas.functions.tags import tag_list
 from tagatlas.plans.inputs import located_photos
 from tagatlas.sinks.tables import write_table
 from tagatlas.storage.scratch import output_folder
@@ -15,16 +15,20 @@ QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def _sketch_of(column: str) -> Column:
+def _sketch_of(column: str, counted: Column) -> Column:
     """Values are hashed first because the sketch would skip an empty string."""
-    return F.hll_sketch_agg(F.xxhash64(column), REGISTER_BITS)
+    return F.hll_sketch_agg(F.when(counted, F.xxhash64(column)), REGISTER_BITS)
 
 
 def summarize_distincts(located: DataFrame) -> DataFrame:
     """Per country its exact ``records``, and mergeable sketches of its ``owners`` and ``tags``."""
-    owners = located.groupBy("country").agg(F.count("*").alias("records"), _sketch_of("user_nsid").alias("owners"))
-    tags = tag_occurrences(located).groupBy("country").agg(_sketch_of("tag").alias("tags"))
-    return owners.join(tags, "country", "left")
+    tags = located.select("country", "user_nsid", F.posexplode_outer(tag_list(F.col("user_tags"))).alias("at", "tag"))
+    opens_record = F.coalesce("at", F.lit(0)) == 0
+    return tags.groupBy("country").agg(
+        F.count_if(opens_record).alias("records"),
+        _sketch_of("user_nsid", opens_record).alias("owners"),
+        _sketch_of("tag", F.col("tag").isNotNull()).alias("tags"),
+    )
 
 
 def estimate_distincts(summaries: DataFrame) -> DataFrame:

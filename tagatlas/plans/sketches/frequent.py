@@ -5,6 +5,8 @@ and misjudges a count by at most 3.5 / slots of all occurrences. It reports an i
 count is certain to exceed that error.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ HEAVY_SHARE = 0.0009
 def frequent_items(rows: DataFrame, group: str, item: str, tracked: int) -> DataFrame:
     """Per group, the items that its sketch reports, with ``est_cnt`` and the group's exact ``total``.
 
-    Sketches are merged in two levels, so that no task receives one from every input partition.
+    Sketches are merged in two levels of about equal width, so that no task receives one from every partition.
     """
-    branch = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    branch = F.spark_partition_id() % (math.isqrt(shuffle_partitions(rows.sparkSession)) + 1)
     partial = (
         rows.withColumn("branch", branch)
         .groupBy(group, "branch")

@@ -1,5 +1,7 @@
 """How tags are spread over countries, years and media."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,21 +51,24 @@ def cube_tag_use(occurrences: DataFrame) -> DataFrame:
     """Occurrences, distinct tags and owners by country, year taken and marker, with all subtotals.
 
     ``totalled`` adds 4 for country, 2 for year and 1 for marker where that dimension is summed over.
-    Tags and owners are each reduced to the finest groups before the cube multiplies rows by eight.
+    In one pass, tags and owners are each reduced to the finest groups before the cube multiplies rows by eight.
     """
-    dated = occurrences.withColumn("taken_year", F.year("date_taken"))
-
-    def cube(counted: str, name: str) -> DataFrame:
-        finest = dated.groupBy(*CUBE_DIMENSIONS, counted).count()
-        return finest.cube(*CUBE_DIMENSIONS).agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            F.sum("count").alias("cnt"),
-            F.count_distinct(counted).alias(name),
+    values = occurrences.withColumn("taken_year", F.year("date_taken")).selectExpr(
+        *CUBE_DIMENSIONS, "stack(2, true, tag, false, user_nsid) AS (is_tag, value)"
+    )
+    finest = values.groupBy(*CUBE_DIMENSIONS, "is_tag", "value").count()
+    subsets = (kept for size in range(len(CUBE_DIMENSIONS) + 1) for kept in combinations(CUBE_DIMENSIONS, size))
+    groupings = [["is_tag", "value", *kept] for kept in subsets]
+    distinct = finest.groupingSets(groupings, "is_tag", "value", *CUBE_DIMENSIONS)
+    return (
+        distinct.agg(F.grouping_id().cast("int").alias("totalled"), F.sum("count").alias("uses"))
+        .groupBy("totalled", *CUBE_DIMENSIONS)
+        .agg(
+            F.expr("sum(uses) FILTER (WHERE is_tag) AS cnt"),
+            F.count_if("is_tag").alias("distinct_tags"),
+            F.expr("count(value) FILTER (WHERE NOT is_tag) AS owners"),
         )
-
-    halves = cube("tag", "distinct_tags").unionByName(cube("user_nsid", "owners"), allowMissingColumns=True)
-    measures = (F.max(name).alias(name) for name in ("cnt", "distinct_tags", "owners"))
-    return halves.groupBy("totalled", *CUBE_DIMENSIONS).agg(*measures)
+    )
 
 
 def count_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
+import datetime
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tagatlas.operators.boxes import assign_country
 from tagatlas.operators.joins import BROADCAST_ROWS_SETTING, lookup
-from tagatlas.plans import corpus, geography, network, rankings
+from tagatlas.plans import corpus, geography, network, rankings, tagging
+from tagatlas.plans.counts import tallies
 from tagatlas.plans.inputs import dump_tags, located_tags
+from tagatlas.plans.rankings.trends import rank_by_month, taken_in
 from tagatlas.session import session_settings
+from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
 from tests.frames import rows
 
@@ -51,6 +56,36 @@ def test_large_sides_are_neither_broadcast_nor_crossed(spark, small_dir, query):
         assert not re.search("Broadcast|Cartesian|Python", executed_plan(query(spark, small_dir)))
 
 
+def test_ranking_one_month_pushes_its_range_to_the_scan(spark, small_dir):
+    ranked = rank_by_month(taken_in(located_tags(spark, small_dir), datetime.date(2016, 12, 9)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(ranked)
+    assert "GreaterThanOrEqual(date_taken,2016-12-01T00:00), LessThan(date_taken,2017-01-01T00:00)" in plan
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("broadcast_rows", "n_sorts"), [("1000", 1), ("0", 2)])
+def test_sorted_counts_are_written_in_order_from_one_sort(spark, small_dir, monkeypatch, broadcast_rows, n_sorts):
+    plans = []
+
+    def watched_write(result, path):
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return write_table(result, path)
+
+    monkeypatch.setattr(tallies, "write_table", watched_write)
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        paths = sorted(tallies.sort_counts(spark, small_dir).inputFiles())
+    places = [pos for path in paths for pos in pq.read_table(path)["pos"].to_pylist()]
+    assert len(paths) > 4
+    assert places == list(range(1, load_table(spark, small_dir, "tag_tallies").count() + 1))
+    assert len(set(re.findall(r"rangepartitioning\((\w+)", plans[0]))) == n_sorts
+
+
+@pytest.mark.parametrize(("query", "n_scans"), [(geography.country_summary, 0), (tagging.tag_count_cube, 1)])
+def test_summaries_scan_the_photos_once_or_read_what_one_scan_stored(spark, small_dir, query, n_scans):
+    assert len(re.findall(r"FileScan parquet \[[^]]*longitude", executed_plan(query(spark, small_dir)))) == n_scans
+
+
 def test_a_lookup_splits_a_hot_key(spark):
     ids = spark.range(0, 30_000, numPartitions=8)
     facts = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
