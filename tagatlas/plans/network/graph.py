@@ -43,7 +43,7 @@ def rank_partners(photos: DataFrame, k: int = DEFAULT_K, min_together: int = MIN
 
 def score_centrality(photos: DataFrame) -> DataFrame:
     """PageRank of the tags. Two are linked if several owners put both on one photo, by the number of those."""
-    vocabulary, links = owner_network(photos)
+    vocabulary, links = owner_network(photos, shared_only=True)
     scores = pagerank(links.where(F.col("weight") > 1))
     return with_names(scores, vocabulary, tag="node").select("tag", "links", "score")
 

@@ -14,8 +14,9 @@ from tagatlas.functions.geo import is_valid_point
 from tagatlas.functions.tags import tag_set
 from tagatlas.operators.neighbours import nearest_neighbours
 from tagatlas.plans import models
-from tagatlas.plans.inputs import located_photos
+from tagatlas.plans.inputs import located_photos, located_tags
 from tagatlas.plans.models.places import cluster_places
+from tagatlas.session import session_settings
 from tagatlas.sources.tables import load_table
 from tests.frames import frame, rows, write_tables
 from tests.odd_tables import BOXES
@@ -161,20 +162,66 @@ def themed_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("themed"), photos=photos + odd_rows, country_boxes=BOXES)
 
 
+@pytest.fixture(scope="module")
+def learned_synonyms(spark, data_dir, tmp_path_factory):
+    """The synonyms of the given photos, and the stored model behind them."""
+    folder = str(tmp_path_factory.mktemp("synonyms") / "model")
+    return models.similar_tags(spark, data_dir, folder).collect(), spark.read.parquet(folder).collect()
+
+
 def test_synonyms_that_never_meet_are_found(spark, themed_dir):
-    similar = models.similar_tags(spark, themed_dir).collect()
-    assert statistics.mean(row.tag.split("-")[0] == row.similar_tag.split("-")[0] for row in similar) >= 0.95
+    def theme_of(tag):
+        return int(tag.removeprefix("private").split("-")[0]) % 20
+
+    answers = models.similar_tags(spark, themed_dir).collect()
+    similar = [row for row in answers if row.similar_tag]
+    assert [tuple(row) for row in answers if not row.similar_tag] == [("unheard", None, None, None, None)]
+    assert {f"private{n}" for n in range(3000)} <= {row.tag for row in similar}
+    assert statistics.mean(theme_of(row.tag) == theme_of(row.similar_tag) for row in similar) >= 0.95
     apart = {(row.tag, row.similar_tag) for row in similar if row.owners_together == 0}
     assert sum((f"{theme}-one", f"{theme}-other") in apart for theme in range(20)) >= 18
 
 
+def test_every_tag_that_shares_a_photo_has_ten_neighbours(spark, data_dir, learned_synonyms):
+    baskets = [row.tags for row in tagged_rows(spark, data_dir)]
+    linked = {tag for tags in baskets if len(tags) > 1 for tag in tags}
+    alone = {tag for tags in baskets for tag in tags} - linked
+    answers, model = learned_synonyms
+    assert Counter(row.tag for row in answers if row.similar_tag is not None) == dict.fromkeys(linked, 10)
+    assert sorted(row.tag for row in answers if row.similar_tag is None) == sorted(alone)
+    assert {row.tag for row in model if row.vector} == linked
+
+
+def test_nearly_all_true_neighbours_of_learned_vectors_are_found(learned_synonyms):
+    answers, model = learned_synonyms
+    tags, vectors = zip(*((row.tag, row.vector) for row in model if row.vector), strict=True)
+    cosines = np.array(vectors) @ np.array(vectors).T
+    tenth_best = dict(zip(tags, np.partition(cosines, -11)[:, -11], strict=True))
+    assert np.mean([row.similarity >= tenth_best[row.tag] - 1e-12 for row in answers if row.rnk]) >= 0.95
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_synonyms_do_not_depend_on_partitioning(spark, data_dir, learned_synonyms):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        again = models.similar_tags(spark, data_dir).collect()
+    assert {row[:3] for row in again} == {row[:3] for row in learned_synonyms[0]}
+
+
+def test_topics_account_for_every_located_tag(spark, data_dir):
+    totals = dict(located_tags(spark, data_dir).groupBy("country").count().collect())
+    found = models.tag_topics(spark, data_dir).groupBy("country").agg(F.sum("occurrences")).collect()
+    assert dict(found) == pytest.approx(totals)
+
+
 def test_topics_recover_the_themes_and_where_they_are_photographed(spark, themed_dir):
-    shares = models.tag_topics(spark, themed_dir).collect()
+    answers = models.tag_topics(spark, themed_dir).collect()
+    assert [tuple(row) for row in answers if row.country == "PP"] == [(None, None, "PP", 1.0, 1.0)]
+    shares = [row for row in answers if row.topic is not None]
     themes = {row.topic: Counter(int(tag.split("-")[0]) for tag in row.top_tags.split(", ")) for row in shares}
     leading = {topic: counts.most_common(1)[0] for topic, counts in themes.items()}
     assert len({theme for theme, n in leading.values() if n >= 8}) >= 16
     for country in ("ZZ", "BB", "PP"):
-        assert sum(row.share for row in shares if row.country == country) == pytest.approx(1)
+        assert sum(row.share for row in answers if row.country == country) == pytest.approx(1)
     assert sum(row.share for row in shares if row.country == "ZZ" and leading[row.topic][0] % 2 == 0) >= 0.8
 
 
