@@ -5,6 +5,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tagatlas.storage import files
 
 ARCHIVE_BYTES = 32 << 20
 COMPRESSION_LEVEL = 3
+PARALLEL_RENAMES = 32
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 RECORD_SCHEMA = (
@@ -85,9 +87,8 @@ def write_warc(
         .mapInArrow(compress, "archive binary")
     )
     writer = archives.select(F.col("archive").cast("string")).write
-    writer.options(**files.MARK_SUCCESS, maxRecordsPerFile=1).text(folder, compression="none", lineSep="\n")
-    for name in files.names_in(pages.sparkSession, folder, "part-"):
-        files.rename(pages.sparkSession, folder, name, name.removesuffix(".txt") + ".warc.zst")
+    writer.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+    _name_archives(pages.sparkSession, folder)
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -116,6 +117,16 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(decompress, RECORD_SCHEMA)
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that were just written the extension by which other tools know them."""
+
+    def rename(name: str) -> None:
+        files.rename(spark, folder, name, name.removesuffix(".txt") + ".warc.zst")
+
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(rename, files.names_in(spark, folder, "part-")))
+
+
 def _page_record(page_id: int | None, url: str, text: str, original: dict | None, date: str) -> bytes:
     payload = text.encode()
     digest = payload_digest(payload)
