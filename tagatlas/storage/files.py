@@ -17,8 +17,6 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file last, and only when the whole output is in place.
 SUCCESS_MARKER = "_SUCCESS"
-# Writer options that ask for that file even on clusters that turn it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _LOCATION = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*)|(?=/)))?(?P<path>.*)", re.DOTALL)
 # The schemes that Arrow knows under another name than Spark does.
@@ -59,6 +57,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output folder already exists: {path}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Add the marker to a folder that was just written, on clusters where Spark does not."""
+    if not is_complete(spark, folder):
+        publish_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing the folder."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

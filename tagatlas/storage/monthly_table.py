@@ -32,7 +32,9 @@ class MonthlyTable:
         folder = f"{self.root}/month_start={month_start}"
         taken = [_revision(name) for name in files.names_in(self.spark, folder, "revision=")]
         month_rows = rows.where(F.col("month_start") == month_start).drop("month_start")
-        month_rows.write.options(**files.MARK_SUCCESS).parquet(f"{folder}/revision={max(taken, default=0) + 1}")
+        revision = f"{folder}/revision={max(taken, default=0) + 1}"
+        month_rows.write.parquet(revision)
+        files.mark_complete(self.spark, revision)
 
     def read(self) -> DataFrame:
         """The current rows of all months."""

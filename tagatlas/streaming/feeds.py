@@ -55,6 +55,7 @@ def _write_feed(rows: DataFrame, folder: str, file_format: str) -> str:
     spark = rows.sparkSession
     if not files.completed(spark, folder, "feed-"):
         n_files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
-        writer = rows.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=math.ceil(rows.count() / n_files))
-        writer.format(file_format).save(f"{folder}/feed-{uuid.uuid4().hex}")
+        feed = f"{folder}/feed-{uuid.uuid4().hex}"
+        rows.write.save(feed, file_format, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+        files.mark_complete(spark, feed)
     return files.completed(spark, folder, "feed-")[0]
