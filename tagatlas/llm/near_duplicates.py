@@ -7,8 +7,9 @@
    estimates the similarity from the registers and, unless that is far too low, verifies it on the full
    sets. It returns a spanning forest, never the pairs.
 4. A cell too large for one tile is cut into blocks that each also get the cell's most central set.
-   Sets that connect to that centre are done with one another. Only the others are then tiled against
-   the rest of the cell, so no bucket is capped and a crowd of true near copies costs linear work.
+   Sets that connect to that centre are done with one another, and sets with too many shingles of their
+   own can reach nobody. Only the others are then tiled against the rest of the cell. So no bucket is
+   capped, and a crowd of close copies, or of pages that merely share a template, costs linear work.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from tagatlas.llm.batches import (
     Columns,
     keyed_rows,
     keyed_texts,
+    list_lengths,
     lists_of,
     map_groups,
     map_slices,
@@ -90,9 +92,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stored(_full_sets(texts, sketches, members, similarity))
     planned = _with_cell_plan(members, similarity)
     first_pass = stored(_link_tiles(_blocks_with_centre(planned), sets, similarity))
-    forest = first_pass.unionByName(_link_tiles(_tiles_of_outsiders(planned, first_pass, similarity), sets, similarity))
+    crowded = stored(_within_reach(planned, sets, similarity).join(first_pass, ["cell", "set_id"]))
+    forest = first_pass.unionByName(_link_tiles(_tiles_of_outsiders(crowded, similarity), sets, similarity))
     components = connected_components(forest.where("set_id != root").selectExpr("set_id AS a", "root AS b").distinct())
-    release(members, sets, first_pass)
+    release(members, sets, first_pass, crowded)
 
     rows = sketches.drop("bands").join(components.selectExpr("node AS set_id", "component"), "set_id", "left")
     rows = stored(rows.select("doc_id", *ROW_KEY, "n_shingles", F.coalesce("component", "set_id").alias("component")))
@@ -148,17 +151,18 @@ def _full_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, simila
         registers = sets.registers()
         keys = band_keys(registers, similarity.band_registers)
         packed = [binaries(values.ravel(), values.shape[1] * rows) for values in (registers, keys)]
-        return [batch["set_id"], binaries(sets.hashes, sets.offsets), *packed]
+        return [batch["set_id"], lists_of(sets.hashes.view(np.int64), sets.offsets), *packed]
 
     chosen = lookup(texts, sources, ROW_KEY).select("set_id", "text").distinct()
-    return map_slices(chosen, shingle, "set_id binary, shingles binary, registers binary, bands binary")
+    return map_slices(chosen, shingle, "set_id binary, shingles array<bigint>, registers binary, bands binary")
 
 
 def _with_cell_plan(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add to each member its cell's number of blocks and ``centre``."""
+    """Add to each member its cell's number of blocks, its ``centre`` and the size of its ``smallest`` set."""
     cells = members.groupBy("cell").agg(
         F.ceil(F.sum("weight") / similarity.block_shingles).alias("n_blocks"),
         F.max(F.struct("centrality", "set_id"))["set_id"].alias("centre"),
+        (F.min("weight") - SET_OVERHEAD).alias("smallest"),
     )
     return lookup(members, cells, "cell")
 
@@ -169,12 +173,32 @@ def _blocks_with_centre(planned: DataFrame) -> DataFrame:
     return planned.selectExpr("cell", f"explode({blocks}) AS tile", "set_id", "set_id AS root", "centrality")
 
 
-def _tiles_of_outsiders(planned: DataFrame, first_pass: DataFrame, similarity: Similarity) -> DataFrame:
+def _within_reach(planned: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of cells with several blocks, less the centres and all that cannot link to another member.
+
+    A shingle that no other member has lies in no intersection. What is left of a set must reach the
+    threshold even with the smallest partner that it could have.
+    """
+    crowded = planned.where("n_blocks > 1 AND set_id != centre").withColumn("draw", F.xxhash64("set_id"))
+    own = (
+        crowded.join(sets, "set_id")
+        .select("cell", "draw", F.explode("shingles").alias("shingle"))
+        .groupBy("cell", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("draw").alias("draw"))
+        .where("holders = 1")
+        .groupBy("cell", "draw")
+        .agg(F.count("*").alias("n_own"))
+    )
+    size, threshold = F.col("weight") - SET_OVERHEAD, similarity.threshold
+    needed = F.floor((size + F.greatest("smallest", threshold * size)) * threshold / (1 + threshold))
+    return crowded.join(own, ["cell", "draw"], "left").where(size - F.coalesce("n_own", F.lit(0)) >= needed)
+
+
+def _tiles_of_outsiders(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """The second tiles: each block of the sets that did not connect to the centre, with each other block.
 
     Blocks are formed anew, those of the outsiders first. Sets keep the ``root`` that they found before.
     """
-    crowded = planned.where("n_blocks > 1 AND set_id != centre").join(first_pass, ["cell", "set_id"])
     crowded = crowded.withColumn("outside", F.col("root") != F.col("centre"))
     blocks = [
         F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0)) / similarity.block_shingles).alias(name)
@@ -182,7 +206,6 @@ def _tiles_of_outsiders(planned: DataFrame, first_pass: DataFrame, similarity: S
     ]
     return (
         lookup(crowded, crowded.groupBy("cell").agg(*blocks).where("n_outside > 0"), "cell")
-        .withColumn("draw", F.xxhash64("set_id"))
         .withColumn("own", F.expr("if(outside, pmod(draw, n_outside), n_outside + pmod(draw, n_inside))"))
         .withColumn("other", F.expr("explode(sequence(0L, n_outside + if(outside, n_inside, 0) - 1))"))
         .withColumn("tile", F.expr("greatest(own, other) * n_outside + least(own, other)"))
@@ -204,10 +227,10 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 
 def _connect(tile: pa.Table, labels: np.ndarray, threshold: float) -> np.ndarray:
     """Give linked sets the least of their labels. A set is compared only with later ones under another label."""
-    sizes = pc.binary_length(tile["shingles"]).to_numpy().astype(np.int64) // 8
+    sizes = list_lengths(tile["shingles"])
     registers = unpack(tile["registers"], np.dtype(np.uint16)).reshape(len(sizes), -1)
     bands = unpack(tile["bands"], np.dtype(np.uint64)).reshape(len(sizes), -1)
-    numbered = pc.dictionary_encode(unpack(tile["shingles"], np.dtype(np.uint64)))
+    numbered = pc.dictionary_encode(tile["shingles"].combine_chunks().flatten())
     shingles, offsets, marked = numbered.indices.to_numpy(), offsets_of(sizes), np.zeros(len(numbered.dictionary), bool)
     ratio = Fraction(threshold).limit_denominator(10**6)
 

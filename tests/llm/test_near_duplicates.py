@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tagatlas.llm import near_duplicates
 from tagatlas.llm.hyperminhash import ShingleSets, band_keys, estimate_jaccard, expected_collisions
 from tagatlas.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, lower_ascii, odd_documents, ordered, prose, split_words
@@ -74,6 +75,22 @@ def test_groups_equal_those_of_all_pairs(spark, threshold, block_shingles):
     assert ordered(found.collect()) == ordered(groups_by_all_pairs(docs, threshold))
 
 
+def test_crowds_of_close_copies_and_of_one_template_are_not_tiled_against_themselves(spark, monkeypatch):
+    copies = [f"{prose('copied', 100)} {n}" for n in range(300)]
+    pages = [f"{prose('template', 100)} {prose(n, 20)}" for n in range(300)]
+    link_tiles, n_sent = near_duplicates._link_tiles, []
+
+    def counted(tiles, *arguments):
+        n_sent.append(tiles.count())
+        return link_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counted)
+    found = near_duplicate_groups(documents(spark, enumerate(copies + pages)), Similarity(block_shingles=10_000))
+    assert sorted(row.component_id for row in found.collect()) == [0] * 300 + list(range(300, 600))
+    assert 600 < n_sent[0] < 1300
+    assert n_sent[1] == 0
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("kept", 100)
     docs = documents(spark, [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, "other"), (5, None), (6, None)])
