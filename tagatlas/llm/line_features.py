@@ -21,7 +21,9 @@ BYTE_KINDS = (
 SENTENCE_ENDS = b".?!\""
 SHORT_WORD, LONG_WORD = 3, 20
 PHRASE_WORDS = 4
-N_TRAITS = 17
+# Shares of a few words say little, so traits are damped on short lines: to half of their limit at this length.
+HALF_WEIGHT_BYTES = 200
+N_TRAITS = 18
 # A line's own traits, those of the lines before and after it, whether it is the first or the last, and a bias.
 N_FEATURES = 3 * N_TRAITS + 3
 
@@ -88,7 +90,8 @@ def _traits(words: Words, word_offsets: np.ndarray, lengths: np.ndarray, first:
         kinds[starts] == 1,
         np.isin(words.data[starts + lengths - 1], list(SENTENCE_ENDS)),
     ]
-    return np.column_stack(traits).astype(np.float32)
+    weight = 2 * lengths / (lengths + HALF_WEIGHT_BYTES)
+    return np.column_stack([weight, *(weight * trait for trait in traits)]).astype(np.float32)
 
 
 def _has_twin(hashes: np.ndarray, scope: np.ndarray) -> np.ndarray:
