@@ -34,7 +34,15 @@ from tagatlas.llm.exchange import (
     spreading_hashes,
     unpack,
 )
-from tagatlas.llm.repeats import ALONE, OCCURRENCE, cut_spans, estimated_words, recurring_spans, send_occurrences
+from tagatlas.llm.repeats import (
+    ALONE,
+    OCCURRENCE,
+    cut_spans,
+    estimated_words,
+    in_corpus_order,
+    recurring_spans,
+    send_occurrences,
+)
 from tagatlas.llm.words import Words, run_hashes
 from tagatlas.storage.scratch import release
 
@@ -96,7 +104,7 @@ def _hit_blocks(texts: DataFrame, block_words: int) -> DataFrame:
         hit = blocks["hit"] | _occur_twice(blocks["key"], probes)
         return [blocks[name][hit] for name in (*ROW_KEY, "start")]
 
-    parcels = map_slices(texts.drop("doc_id"), send, f"{PARCEL_SCHEMA}, are_blocks boolean")
+    parcels = map_slices(in_corpus_order(texts), send, f"{PARCEL_SCHEMA}, are_blocks boolean")
     hits = map_buckets(parcels, probe, f"{ROW_KEY_SCHEMA}, start int")
     return hits.groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
 
@@ -120,7 +128,7 @@ def _extend(texts: DataFrame, hits: DataFrame, block_words: int, min_words: int)
         key = (batch[name].to_numpy()[text] for name in ROW_KEY)
         return send_occurrences(records_of(OCCURRENCE, *key, start, min_words, ALONE, high, low), buckets)
 
-    return recurring_spans(map_slices(texts.drop("doc_id").join(hits, ROW_KEY), send, PARCEL_SCHEMA), buckets)
+    return recurring_spans(map_slices(in_corpus_order(texts.join(hits, ROW_KEY)), send, PARCEL_SCHEMA), buckets)
 
 
 def _occur_twice(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:

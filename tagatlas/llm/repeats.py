@@ -35,6 +35,15 @@ def estimated_words(texts: DataFrame) -> float:
     return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_WORD
 
 
+def in_corpus_order(texts: DataFrame) -> DataFrame:
+    """Keyed texts, ready to be sliced for a shuffle.
+
+    Where a record is sent depends on the other texts of its slice. So each partition is sorted, and a task
+    that runs again after a lost executor cuts the same slices, in whatever order its rows arrive.
+    """
+    return texts.drop("doc_id").sortWithinPartitions(*ROW_KEY)
+
+
 def send_occurrences(occurrences: np.ndarray, buckets: int) -> Columns:
     """Pack a slice's occurrences for :func:`recurring_spans`.
 

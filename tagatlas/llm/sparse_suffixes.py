@@ -34,6 +34,7 @@ from tagatlas.llm.repeats import (
     covered_words,
     cut_spans,
     estimated_words,
+    in_corpus_order,
     recurring_spans,
     send_occurrences,
     span_columns,
@@ -78,9 +79,8 @@ def remove_repeats(
     # Only seeds at the edge of a stretch send their windows on; one window per suffix is ample.
     buckets = bucket_count(docs.sparkSession, n_suffixes * OCCURRENCE.itemsize)
 
-    suffixes = map_slices(
-        texts.drop("doc_id").join(seeded, ROW_KEY), lambda batch: _suffixes(batch, min_words, seed_words), SUFFIX_SCHEMA
-    )
+    candidates = in_corpus_order(texts.join(seeded, ROW_KEY))
+    suffixes = map_slices(candidates, lambda batch: _suffixes(batch, min_words, seed_words), SUFFIX_SCHEMA)
     array = suffixes.repartitionByRange("seed", *ROW_KEY).sortWithinPartitions("seed", "ahead")
     compared = stored(_compare_neighbours(array, min_words, buckets))
     release(seeded)
@@ -119,12 +119,11 @@ def _recurring_minimisers(texts: DataFrame, min_words: int, seed_words: int) ->
         key = (batch[name].to_numpy()[text] for name in ROW_KEY)
         return send_occurrences(records_of(OCCURRENCE, *key, at - words.first[text], 1, ALONE, seed, 0), buckets)
 
-    return recurring_spans(map_slices(texts.drop("doc_id"), send, PARCEL_SCHEMA), buckets)
+    return recurring_spans(map_slices(in_corpus_order(texts), send, PARCEL_SCHEMA), buckets)
 
 
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Columns:
-    """The suffixes at the marked minimisers. Of those in the slice that are all alike, one carries the words."""
-    batch = batch.sort_by([(name, "ascending") for name in ROW_KEY])
+    """The suffixes at the marked minimisers. Of those in the slice that are alike, the first carries the words."""
     words = Words.of(batch["text"])
     found = minimisers(words, min_words, seed_words)
     marked = covered_words(words, batch["spans"])[found[3]]
@@ -179,12 +178,12 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int) -> tuple[np.ndarray
     backwards = pc.sort_indices(suffixes, [("seed", "ascending"), ("behind", "ascending")]).to_numpy()
     shared_behind = _shared_words(suffixes["behind"].take(backwards))
     backward_rank = np.argsort(backwards)
-    in_corpus_order = np.lexsort((position, text_hash, row_id))
+    earliest_first = np.lexsort((position, text_hash, row_id))
 
     found = [(np.zeros(0, np.int64),) * 3]
     for left in range(int((position - start).max(initial=-1)) + 1):
         right = min_words - left
-        suffix = in_corpus_order[((position - start >= left) & (end - position >= right))[in_corpus_order]]
+        suffix = earliest_first[((position - start >= left) & (end - position >= right))[earliest_first]]
         # Suffixes agree to some depth exactly if all neighbours between them do.
         alike = np.cumsum(shared_ahead < right) * len(position) + np.cumsum(shared_behind < left)[backward_rank]
         _, first, kind, copies = np.unique(alike[suffix], return_index=True, return_inverse=True, return_counts=True)

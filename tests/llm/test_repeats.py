@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 
 from tagatlas.llm import block_anchors, sparse_suffixes
+from tagatlas.llm.batches import keyed_texts
 from tagatlas.llm.queries import suffix_array_repeats
+from tagatlas.llm.repeats import in_corpus_order
 from tagatlas.llm.words import Words
 from tests.llm.corpora import documents, odd_documents, ordered, prose, split_words, stored_rows
 
@@ -71,6 +73,12 @@ def test_kept_words_keep_their_spacing(spark, finder):
     assert ordered(found.collect()) == [(1, "a b c d"), (2, " x\n\ny \n"), (3, " \n"), (4, ""), (5, "")]
 
 
+def test_a_task_cuts_the_same_slices_in_whatever_order_its_rows_arrive(spark):
+    texts = keyed_texts(documents(spark, odd_documents())).coalesce(1)
+    one_way, other_way = (spark.createDataFrame(texts.collect()[::step], texts.schema).coalesce(1) for step in (1, -1))
+    assert in_corpus_order(one_way).collect() == in_corpus_order(other_way).collect()
+
+
 def test_about_one_suffix_in_eighteen_is_kept():
     _, _, start, at, end = sparse_suffixes.minimisers(Words.of(pa.array([prose("sparse", 50_000)])), 50, 16)
     assert len(at) == pytest.approx(50_000 / 18, rel=0.1)
