@@ -32,6 +32,10 @@ SEGMENT_SCHEMA = (
 _PACKED = {"tokens": "<i4", "hashes": "<i8", "groups": "u1", "uses": "<i4"}
 _REQUEST = np.dtype([("hash", "<i8"), ("group", "u1"), ("term", "<i4"), ("uses", "<i4"), ("segment", "<i8")])
 _REPLY = np.dtype([("term", "<i4"), ("count", "<i8")])
+_REPLY_SCHEMA = "segment bigint, replies binary"
+_SUMMARY_SCHEMA = (
+    "leaders array<struct<hash: bigint, group: int, count: bigint>>, tokens array<bigint>, types array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ def count_tokens(segments: DataFrame, n_leaders: int) -> DataFrame:
     """
     n_terms = segments.agg(F.sum("n_terms")).first()[0] or 0
     buckets = bucket_count(segments.sparkSession, n_terms * _REQUEST.itemsize)
-    parcel_fields = arrow_schema(PARCEL_SCHEMA)
+    parcel_fields, reply_fields, summary_fields = map(arrow_schema, (PARCEL_SCHEMA, _REPLY_SCHEMA, _SUMMARY_SCHEMA))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in segments_in(batches):
@@ -106,19 +110,14 @@ def count_tokens(segments: DataFrame, n_leaders: int) -> DataFrame:
         top = top[np.lexsort((hashes[top], -count[top]))[:n_leaders]]
         leaders = list(zip(hashes[top].tolist(), group[top].tolist(), count[top].tolist(), strict=True))
         tokens, types = (np.bincount(group, weight, END_GROUP + 1).astype(np.int64) for weight in (count, count > 0))
-        blanks = [None] * len(asker)
-        return [
-            [*askers.dictionary.take(asker).to_pylist(), None],
-            [*replies.to_pylist(), None],
-            *([*blanks, summary] for summary in (leaders, tokens, types)),
+        parts = [
+            pa.table([askers.dictionary.take(asker), replies], schema=reply_fields),
+            pa.table([[leaders], [tokens], [types]], schema=summary_fields),
         ]
+        return pa.concat_tables(parts, promote_options="default").columns
 
-    schema = (
-        "segment bigint, replies binary, leaders array<struct<hash: bigint, group: int, count: bigint>>,"
-        " tokens array<bigint>, types array<bigint>"
-    )
     parcels = segments.select("segment", "hashes", "groups", "uses").mapInArrow(ask, PARCEL_SCHEMA)
-    return stored(map_buckets(parcels, answer, schema))
+    return stored(map_buckets(parcels, answer, f"{_REPLY_SCHEMA}, {_SUMMARY_SCHEMA}"))
 
 
 def counts_of(replies: pa.ChunkedArray) -> np.ndarray:
