@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tagatlas.llm.batches import stored
 from tagatlas.llm.decontamination import drop_contaminated
-from tagatlas.llm.near_duplicates import drop_near_duplicates
+from tagatlas.llm.near_duplicates import Similarity, drop_near_duplicates
 from tagatlas.llm.pieces import encode_texts
 from tagatlas.llm.quality import quality_score
-from tagatlas.llm.queries import MIN_QUALITY, NEAR_DUPLICATES, quality_model
+from tagatlas.llm.queries import MIN_QUALITY, quality_model
 from tagatlas.llm.secret_scan import REDACTION, redact_secrets
 from tagatlas.llm.tables import load_table, piece_model_path
 from tagatlas.storage.scratch import release
@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATES)
+    return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
