@@ -23,7 +23,8 @@ def contamination(
     A word is hit if it lies within an occurrence of a window of a benchmark ``text``; see
     :func:`~tagatlas.llm.positional_index.find_matches`. ``items`` holds each ``item_id`` once, as a
     string. An item with a null id hits words but is not listed. Null and empty texts match nothing, and
-    an empty benchmark leaves every document clean. Other columns are ignored.
+    an empty benchmark leaves every document clean. Texts of any length are searched whole, a repeated
+    document is answered each time, other columns are ignored, and an empty index gives no rows.
     """
     per_document = find_matches(index, benchmark, window_words, slop).groupBy(_DOCUMENT)
     found = per_document.agg(F.array_sort(F.collect_set(F.struct("start", "end", "item_id"))).alias("found"))

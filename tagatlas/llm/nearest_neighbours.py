@@ -58,6 +58,7 @@ def build_index(
 
     A row takes no part if its id is null, or if its vector is null or zero, holds a null or non-finite
     component, or has another length than most. Repeated rows each count, and other columns are ignored.
+    Without usable rows the index is empty, and a search of it finds nothing.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")

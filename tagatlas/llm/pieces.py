@@ -20,8 +20,8 @@ def encode_texts(docs: DataFrame, model_path: str, decode: bool = False) -> Data
     """``doc_id`` and the ``ids`` of each whole ``text``, as the sentencepiece library encodes it.
 
     No begin or end ids are added. With ``decode``, the column ``decoded`` holds what the ids decode to.
-    Every row gives one row, also if its id is null or repeated. A null or empty text has no ids, and
-    other columns are ignored.
+    Every row gives one row, also if its id is null or repeated. A null or empty text has no ids, and a
+    text of any length is encoded whole. Other columns are ignored, and no rows give no rows.
     """
     codec = _shared_codec(docs.sparkSession, model_path)
 

@@ -39,7 +39,7 @@ def fit_quality_model(
     document's label. Documents are spliced in pairs, so that the model also sees a chain change its label.
 
     Null labels, other values and ids with conflicting labels are left out, and repeated rows count once.
-    Without any labelled line, every line is as likely good as bad.
+    Other columns are ignored. Without any labelled line, every line is as likely good as bad.
     """
     marks = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -74,7 +74,10 @@ def fit_quality_model(
 
 
 def quality_score(model: ChainModel, text: Column) -> Column:
-    """The quality of a whole text, from 0 to 1. A text that is null or has no words scores 0."""
+    """The quality of a text of any length, from 0 to 1. A text that is null or has no words scores 0.
+
+    Nothing but the text enters, so equal texts score the same, and the column fits into any table.
+    """
 
     def score_slice(texts: pa.Array) -> np.ndarray:
         lines = Lines.of(texts)
