@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagatlas.session import shuffle_partitions
 from tagatlas.storage import files
 
 KEY_BUCKETS_SETTING = "spark.tagatlas.keyBuckets"
-KEY_BUCKETS = 16
+MIN_KEY_BUCKETS, PARTITIONS_PER_BUCKET = 16, 8
 _BUCKET = "key_bucket"
 
 
@@ -27,8 +28,12 @@ class Version(NamedTuple):
 
 
 def hash_buckets(spark: SparkSession, *columns: str) -> str:
-    """A layout by a hash of key columns, into as many buckets as ``spark.tagatlas.keyBuckets`` says."""
-    return f"pmod(xxhash64({', '.join(columns)}), {int(spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))})"
+    """A layout by a hash of key columns, into as many buckets as ``spark.tagatlas.keyBuckets`` says.
+
+    By default their number follows the session's shuffle partitions.
+    """
+    default = max(MIN_KEY_BUCKETS, shuffle_partitions(spark) // PARTITIONS_PER_BUCKET)
+    return f"pmod(xxhash64({', '.join(columns)}), {int(spark.conf.get(KEY_BUCKETS_SETTING, str(default)))})"
 
 
 class KeyedTable:

@@ -88,7 +88,7 @@ def test_tag_count_cube(on_photos):
 
 
 def test_refit_box_centres(on_photos):
-    # Round 1 gives AA the photos at 0, 1 and 7.4, and BB that at 10. From centres 2.8 and 10, 7.4 changes sides.
+    # At first AA has the photos at 0, 1 and 7.4, and BB that at 10. From centres 2.8 and 10, 7.4 changes sides.
     photos = [photo("ann", None, longitude) for longitude in (0, 1, 7.4, 10, 99)]
     assert on_photos(geography.refit_box_centres, *photos) == [
         (0, "AA", 0.5, 5.0, 3, 2),
