@@ -55,7 +55,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their five-word shingles, and keep the first of each group."""
+    """Group the documents that have a five-word shingle similarity of 0.85, and keep the first of each group."""
     return near_duplicate_groups(load_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
 
 
@@ -111,6 +111,20 @@ def suffix_array_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+QUERIES = (
+    piece_encoding,
+    warc_round_trip,
+    recurrent_scores,
+    line_quality,
+    near_duplicates,
+    tree_neighbours,
+    benchmark_contamination,
+    anchored_repeats,
+    secret_ownership,
+    suffix_array_repeats,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
     """The line model learned from a folder's documents and from its labels outside the held-out fold."""
     labels = load_table(spark, data_dir, "labels").where(~_in_fold(QUALITY_FOLD))

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tagatlas.llm import queries
+from tagatlas.llm.__main__ import main
 from tagatlas.llm.pieces import decode_ids
 from tagatlas.llm.sql import sql_for
 from tagatlas.llm.tables import SCHEMAS, piece_model_path
@@ -16,19 +17,7 @@ from tagatlas.storage.scratch import materialize
 from tests.comparison import assert_same_table
 from tests.llm.corpora import odd_documents, ordered, stored_rows, table, write_folder
 
-QUERIES = [
-    queries.piece_encoding,
-    queries.warc_round_trip,
-    queries.recurrent_scores,
-    queries.line_quality,
-    queries.near_duplicates,
-    queries.tree_neighbours,
-    queries.benchmark_contamination,
-    queries.anchored_repeats,
-    queries.secret_ownership,
-    queries.suffix_array_repeats,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.benchmark_contamination, queries.anchored_repeats])
@@ -50,6 +39,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
         assert list(pool.map(lambda query: query(spark.newSession(), folder).collect(), QUERIES)) == [[]] * len(QUERIES)
 
 
+def test_the_command_line_stores_a_result_in_a_new_folder_only(spark, small_dir, tmp_path):
+    arguments = ["secret_ownership", small_dir, str(tmp_path / "out")]
+    main(arguments)
+    assert spark.read.parquet(arguments[-1]).count() == len(stored_rows(small_dir, "documents", "doc_id"))
+    with pytest.raises(FileExistsError):
+        main(arguments)
+
+
 def test_every_stage_takes_effect(spark, small_dir, tmp_path):
     labels = stored_rows(small_dir, "labels", "doc_id", "quality", "toxic")
     docs = stored_rows(small_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
