@@ -38,7 +38,7 @@ from tagatlas.llm.exchange import unpack
 from tagatlas.llm.hyperminhash import REGISTERS, ShingleSets, band_keys, estimate_jaccard
 from tagatlas.llm.words import binaries
 from tagatlas.operators.components import connected_components
-from tagatlas.operators.joins import lookup
+from tagatlas.operators.joins import broadcast_if_small, lookup
 from tagatlas.storage.scratch import release
 
 # The chance that a pair right at the threshold shares no band must stay below this.
@@ -89,7 +89,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs)
     sketches = stored(_sketch(texts, similarity))
     members = _cell_members(sketches.where("n_shingles > 0").select("set_id", "n_shingles", "bands").distinct())
-    sets = stored(_full_sets(texts, sketches, members, similarity))
+    sets = _full_sets(texts, sketches, members, similarity)
     planned = _with_cell_plan(members, similarity)
     first_pass = stored(_link_tiles(_blocks_with_centre(planned), sets, similarity))
     crowded = stored(_within_reach(planned, sets, similarity).join(first_pass, ["cell", "set_id"]))
@@ -142,9 +142,9 @@ def _cell_members(sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` and ``registers`` of every set in a cell, made again from one of its documents."""
-    sources = sketches.select("set_id", *ROW_KEY).join(members, "set_id", "left_semi")
-    sources = sources.groupBy("set_id").agg(F.min(F.struct(*ROW_KEY)).alias("source")).select("set_id", "source.*")
+    """Store the ``shingles`` and ``registers`` of every set in a cell, made again from one of its documents."""
+    first_rows = sketches.groupBy("set_id").agg(F.min(F.struct(*ROW_KEY)).alias("source"))
+    sources = stored(first_rows.join(members, "set_id", "left_semi").select("set_id", "source.*"))
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets, rows = ShingleSets.of(batch["text"], similarity.shingle_words), np.arange(len(batch) + 1)
@@ -153,8 +153,10 @@ def _full_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, simila
         packed = [binaries(values.ravel(), values.shape[1] * rows) for values in (registers, keys)]
         return [batch["set_id"], lists_of(sets.hashes.view(np.int64), sets.offsets), *packed]
 
-    chosen = lookup(texts, sources, ROW_KEY).select("set_id", "text").distinct()
-    return map_slices(chosen, shingle, "set_id binary, shingles array<bigint>, registers binary, bands binary")
+    chosen = texts.join(broadcast_if_small(sources), ROW_KEY).select("set_id", "text").distinct()
+    sets = stored(map_slices(chosen, shingle, "set_id binary, shingles array<bigint>, registers binary, bands binary"))
+    release(sources)
+    return sets
 
 
 def _with_cell_plan(members: DataFrame, similarity: Similarity) -> DataFrame:
