@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.llm.batches import ROW_KEY, keyed_rows, stored
 from tagatlas.llm.positional_index import PositionalIndex, build_index, find_matches
+from tagatlas.operators.joins import broadcast_if_small
 from tagatlas.storage.scratch import release
 
 WINDOW_WORDS = 10
@@ -49,4 +50,4 @@ def drop_contaminated(
     matches = find_matches(index, benchmark, window_words, slop).select(_DOCUMENT)
     contaminated = stored(index.documents.join(matches, _DOCUMENT, "left_semi").select(ROW_KEY).distinct())
     release(index.table)
-    return keyed_rows(docs).join(contaminated, ROW_KEY, "left_anti").select("row.*")
+    return keyed_rows(docs).join(broadcast_if_small(contaminated), ROW_KEY, "left_anti").select("row.*")

@@ -31,7 +31,7 @@ from tagatlas.llm.batches import (
     map_slices,
     stored,
 )
-from tagatlas.operators.joins import lookup
+from tagatlas.operators.joins import is_small, lookup
 from tagatlas.storage.scratch import release
 
 LIVE, EXAMPLE, UNCERTAIN = "live", "example", "uncertain"
@@ -92,6 +92,8 @@ def redact_secrets(docs: DataFrame, repository: Column, owner: Column, limits: O
     scanned = _scan(docs, repository, owner)
     found = stored(_findings(scanned, limits))
     release(scanned)
+    if is_small(found.select(F.explode("findings"))):
+        found = F.broadcast(found)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, findings: pa.Array) -> pa.Array:
