@@ -25,7 +25,11 @@ ROW_KEY_SCHEMA = "row_id bigint, text_hash bigint"
 ROW_KEY_FIELDS = [("row_id", "<i8"), ("text_hash", "<i8")]
 _MISSING_ID = (1 << 63) - 1
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held twice outside the heap, by the JVM and by Python, and is cut into slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "14m",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -56,7 +60,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows into a scratch table, and at once free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 

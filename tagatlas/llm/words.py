@@ -11,6 +11,8 @@ from tagatlas.llm.arrays import GOLDEN, mix, offsets_of, ranges
 # Which bytes belong to words: all but ASCII white space, or ASCII letters and digits and all of non-ASCII.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
+# Words are hashed this many at a time, so that the temporary arrays stay small.
+HASH_STEP = 1 << 14
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
@@ -78,16 +80,10 @@ class Words:
         """A 64-bit hash of every whole word, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        salts = mix((lengths + (seed << 32)).view(np.uint64))
-        hashes = mix((eight_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) ^ salts)
-
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        parts = eight_at[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        parts ^= salts[word] + skipped.view(np.uint64) * GOLDEN
-        hashes[long] += np.add.reduceat(mix(parts), offsets_of(further)[:-1])
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), HASH_STEP):
+            part = slice(first, first + HASH_STEP)
+            hashes[part] = _hash_words(eight_at, self.starts[part], self.ends[part] - self.starts[part], seed)
         return hashes
 
     def windows(self, width: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -102,3 +98,15 @@ def run_hashes(hashes: np.ndarray, starts: np.ndarray, width: np.ndarray | int)
     np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)), out=sums[1:])
     back_to_front = np.cumprod(np.full(len(hashes), _GOLDEN_INVERSE))
     return mix((sums[starts + width] - sums[starts]) * back_to_front[starts])
+
+
+def _hash_words(eight_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    salts = mix((lengths + (seed << 32)).view(np.uint64))
+    hashes = mix((eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) ^ salts)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    parts = eight_at[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+    parts ^= salts[word] + skipped.view(np.uint64) * GOLDEN
+    hashes[long] += np.add.reduceat(mix(parts), offsets_of(further)[:-1])
+    return hashes
