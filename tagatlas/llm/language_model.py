@@ -32,6 +32,8 @@ SCORE_SCHEMA = (
     " base_score double, score double"
 )
 MAX_LANES = 256
+# Scores do not depend on where windows end, so a scoring window is as long as suits numpy.
+SCORING_TOKENS = 4096
 # A task with little text uses fewer lanes, so that it still updates the weights about this often.
 UPDATES_PER_TASK = 400
 # The tasks' weights are averaged in this many parts, side by side.
@@ -89,16 +91,17 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     counts = count_tokens(segments, n_leaders=training.network.n_units - END_GROUP - 1)
     units = _choose_units(counts, training.network.n_units)
     weights = _train(segments, units, training)
-    scores = stored(_score(segments, counts, units, weights, training))
+    scores = stored(_score(segments, counts, units, weights, training.network))
     release(segments, counts)
     return scores
 
 
 def document_log_probabilities(
-    network: Network, weights: np.ndarray, stream: np.ndarray, lengths: np.ndarray, end: int, steps: int
+    network: Network, weights: np.ndarray, stream: np.ndarray, lengths: np.ndarray, end: int, window_tokens: int
 ) -> np.ndarray:
     """The natural log probability of each document of a stream of units. A document never leaves its lane."""
     lanes = min(MAX_LANES, len(stream) // int(lengths.max()))
+    steps = -(-window_tokens // lanes)
     filled = [(0, lane) for lane in range(lanes)]
     first_cell = np.empty(len(lengths), np.int64)
     for document in np.argsort(-lengths, kind="stable"):
@@ -196,18 +199,17 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"part": batch["part"][:1], "move": [(total / seen).tobytes()]})
 
 
-def _score(segments: DataFrame, counts: DataFrame, units: Units, weights: np.ndarray, training: Training) -> DataFrame:
+def _score(segments: DataFrame, counts: DataFrame, units: Units, weights: np.ndarray, network: Network) -> DataFrame:
     """Run the network where the segments lie, and then bring each together with the counts of its words."""
     kept = ["segment", "doc_ids", "held_out", "lengths", "tokens"]
     scored_schema = f"{segments.select(kept).schema.toDDL()}, unit_scores array<double>"
     scored_fields, score_fields = arrow_schema(scored_schema), arrow_schema(SCORE_SCHEMA)
     log_total = math.log10(units.n_tokens + SMOOTHING * (units.n_types + 1))
-    network, steps = training.network, training.window_steps
 
     def run_network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in segments_in(batches):
             stream, lengths = units.of_terms(segment)[segment["tokens"]], segment["lengths"]
-            log_p = document_log_probabilities(network, weights, stream, lengths, units.end, steps)
+            log_p = document_log_probabilities(network, weights, stream, lengths, units.end, SCORING_TOKENS)
             scores = log_p / math.log(10) - sums_between(np.log10(units.mass)[stream], offsets_of(lengths), np.float64)
             row = segment.rows.slice(segment.row, 1).select(kept)
             yield pa.record_batch([*row.columns, [scores]], schema=scored_fields)
