@@ -65,20 +65,34 @@ def recurring_spans(parcels: DataFrame, buckets: int) -> DataFrame:
     """
 
     def match(bucket: pa.Table) -> Columns:
-        spans = united_spans(_settle(unpack(bucket["records"], OCCURRENCE)))
+        spans = repeated_spans(_settle(unpack(bucket["records"], OCCURRENCE)))
         return pack(bucket_of(mix((spans["row_id"] ^ spans["text_hash"]).view(np.uint64)), buckets), spans)
 
     def join_up(bucket: pa.Table) -> Columns:
-        return span_columns(_unite(unpack(bucket["records"], SPAN)))
+        return span_columns(unite(unpack(bucket["records"], SPAN)))
 
     return map_buckets(map_buckets(parcels, match, PARCEL_SCHEMA), join_up, SPAN_SCHEMA)
 
 
-def united_spans(occurrences: np.ndarray) -> np.ndarray:
+def repeated_spans(occurrences: np.ndarray) -> np.ndarray:
     """``SPAN`` records for the occurrences that have a copy, joined where they touch."""
     found = occurrences.take(np.flatnonzero(occurrences["state"] != ALONE))
     key, start = (found[name] for name in ROW_KEY), found["start"]
-    return _unite(records_of(SPAN, *key, start, start + found["width"], found["state"] == LATER))
+    return unite(records_of(SPAN, *key, start, start + found["width"], found["state"] == LATER))
+
+
+def unite(spans: np.ndarray) -> np.ndarray:
+    """Join the ``SPAN`` records of one row and kind that touch or overlap."""
+    runs = run_offsets(spans["row_id"], spans["text_hash"])
+    key = [spans[name][runs[:-1]] for name in ROW_KEY]
+    by_key, row = np.lexsort(key), np.empty(len(runs) - 1, np.int64)
+    row[by_key] = np.cumsum(run_starts(*(column[by_key] for column in key)))
+    group = 2 * np.repeat(row, np.diff(runs)) + spans["later"]
+    order = np.argsort(group << 32 | spans["start"], kind="stable")
+    first, end = merge_spans(group[order], spans["start"][order], spans["end"][order])
+    united = spans.take(order[first])
+    united["end"] = end
+    return united
 
 
 def span_columns(spans: np.ndarray) -> Columns:
@@ -142,19 +156,6 @@ def _settle(occurrences: np.ndarray) -> np.ndarray:
     return np.delete(occurrences, twins) if len(twins) else occurrences
 
 
-def _unite(spans: np.ndarray) -> np.ndarray:
-    runs = run_offsets(spans["row_id"], spans["text_hash"])
-    key = [spans[name][runs[:-1]] for name in ROW_KEY]
-    by_key, row = np.lexsort(key), np.empty(len(runs) - 1, np.int64)
-    row[by_key] = np.cumsum(run_starts(*(column[by_key] for column in key)))
-    group = 2 * np.repeat(row, np.diff(runs)) + spans["later"]
-    order = np.argsort(group << 32 | spans["start"], kind="stable")
-    first, end = merge_spans(group[order], spans["start"][order], spans["end"][order])
-    united = spans.take(order[first])
-    united["end"] = end
-    return united
-
-
 def _maximal_runs(words: Words, marked: np.ndarray) -> pa.Array:
     text = owners(words.counts)
     offsets = run_offsets(text, marked)

@@ -23,23 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.llm.arrays import run_offsets
-from tagatlas.llm.batches import ROW_KEY, ROW_KEY_SCHEMA, Columns, arrow_schema, keyed_texts, map_slices, stored
-from tagatlas.llm.exchange import PARCEL_SCHEMA, bucket_count, records_of
+from tagatlas.llm.batches import ROW_KEY, Columns, arrow_schema, keyed_texts, map_slices, stored
+from tagatlas.llm.exchange import PARCEL_SCHEMA, bucket_count, records_of, spreading_hashes
 from tagatlas.llm.repeats import (
     ALONE,
     LATER,
     OCCURRENCE,
     REPEATED,
+    SPAN,
     SPAN_SCHEMA,
     covered_words,
     cut_spans,
     estimated_words,
     in_corpus_order,
     recurring_spans,
+    repeated_spans,
     send_occurrences,
     span_columns,
     spans_by_row,
-    united_spans,
+    unite,
 )
 from tagatlas.llm.words import Words, run_hashes
 from tagatlas.storage.scratch import release
@@ -48,9 +50,8 @@ MIN_WORDS = 50
 SEED_WORDS = 16
 # A suffix at ``position`` carries the words from ``start`` up to ``end``: those of all windows that chose it.
 # ``behind`` is written backwards, and in both directions a space ends each word.
-SUFFIX_SCHEMA = (
-    f"{ROW_KEY_SCHEMA}, start int, position int, end int, state int, seed bigint, ahead binary, behind binary"
-)
+# A row without words is no suffix, but a span that is already known to repeat.
+SUFFIX_SCHEMA = f"{SPAN_SCHEMA}, seed bigint, position int, ahead binary, behind binary"
 
 
 def remove_repeats(
@@ -123,7 +124,7 @@ def _recurring_minimisers(texts: DataFrame, min_words: int, seed_words: int) ->
 
 
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Columns:
-    """The suffixes at the marked minimisers. Of those in the slice that are alike, the first carries the words."""
+    """The suffixes at the marked minimisers. Of those in the slice that are alike, only the first is sorted."""
     words = Words.of(batch["text"])
     found = minimisers(words, min_words, seed_words)
     marked = covered_words(words, batch["spans"])[found[3]]
@@ -135,15 +136,19 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Columns
     borders = zip(offsets[start].tolist(), offsets[at].tolist(), offsets[end].tolist(), strict=True)
     contexts = ((data[middle + 1 : right + 1], data[left:middle][::-1]) for left, middle, right in borders)
     carrier = np.array([carriers.setdefault(context, row) for row, context in enumerate(contexts)], np.int64)
-    carries = carrier == np.arange(len(carrier))
-    number = pa.array(np.cumsum(carries) - 1, mask=~carries)
-    ahead, behind = (pa.array([both[side] for both in carriers], pa.binary()).take(number) for side in (0, 1))
 
     row_id, text_hash = (batch[name].to_numpy()[text] for name in ROW_KEY)
     start, at, end = (word - words.first[text] for word in (start, at, end))
     later = (row_id != row_id[carrier]) | (text_hash != text_hash[carrier]) | (at != at[carrier])
-    state = np.select([later, np.bincount(carrier)[carrier] > 1], [LATER, REPEATED], ALONE)
-    return [row_id, text_hash, start, at, end, state, seed.view(np.int64), ahead, behind]
+    spans, first = records_of(SPAN, row_id, text_hash, start, end, later), np.unique(carrier)
+    copies = unite(spans[np.bincount(carrier)[carrier] > 1])
+    blanks = [None] * len(copies)
+    return [
+        *span_columns(np.concatenate([spans[first], copies])),
+        np.concatenate([seed[first], spreading_hashes(copies["row_id"])]).view(np.int64),
+        at[first].tolist() + blanks,
+        *([context[side] for context in carriers] + blanks for side in (0, 1)),
+    ]
 
 
 def _compare_neighbours(array: DataFrame, min_words: int, buckets: int) -> DataFrame:
@@ -153,8 +158,7 @@ def _compare_neighbours(array: DataFrame, min_words: int, buckets: int) -> DataF
 
     def compare(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in stretches:
-            settled = stretch.filter(pc.not_equal(stretch["state"], ALONE))
-            copies = [*settled.select([*ROW_KEY, "start", "end"]).columns, pc.equal(settled["state"], LATER)]
+            copies = stretch.filter(stretch["ahead"].is_null()).select(span_fields.names).columns
             suffixes = stretch.filter(stretch["ahead"].is_valid())
             suffix, windows = _match_windows(suffixes, min_words)
             seed = stretch["seed"].to_numpy()
@@ -162,7 +166,7 @@ def _compare_neighbours(array: DataFrame, min_words: int, buckets: int) -> DataF
             open_windows = _fingerprinted(suffixes, suffix[at_edge], windows[at_edge])
             parts = [
                 pa.table(copies, schema=span_fields),
-                pa.table(span_columns(united_spans(windows)), schema=span_fields),
+                pa.table(span_columns(repeated_spans(windows)), schema=span_fields),
                 pa.table(send_occurrences(open_windows, buckets), schema=parcel_fields),
             ]
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
