@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from tagatlas.llm.arrays import owners, ranges, run_offsets, stable_order
 from tagatlas.llm.batches import arrow_schema, list_lengths, lists_of, stored
 from tagatlas.llm.kmeans_tree import KMeansTree
+from tagatlas.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
 # The tree is fitted on as many vectors as have this many components together.
 SAMPLE_VALUES = 4_000_000
 BRANCHING, LEAF_SIZE = 16, 128
-SHARD_ROWS = 8_192
+# Shards are made smaller, down to the minimum, where that gives more tasks work.
+MIN_SHARD_ROWS, SHARD_ROWS = 256, 8_192
 RECALL, CALIBRATION_QUERIES = 0.96, 300
 WIDENING = 1.1
 # The most distances, or leaf visits, that a task holds at once.
@@ -75,7 +77,8 @@ def build_index(
     sizes = np.zeros(tree.n_leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
-    first_shard, n_shards = _plan_shards(sizes, shard_rows)
+    per_task = max(MIN_SHARD_ROWS, n_rows // shuffle_partitions(vectors.sparkSession))
+    first_shard, n_shards = _plan_shards(sizes, min(shard_rows, per_task))
     plan = pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "first_shard": first_shard, "n_shards": n_shards})
     sharded = rows.join(F.broadcast(vectors.sparkSession.createDataFrame(plan)), "leaf")
     sharded = sharded.selectExpr("first_shard + pmod(salt, n_shards) AS shard", "leaf", "vec_id", "vector")
@@ -191,7 +194,9 @@ def _route(index: VectorIndex, asked: DataFrame, visits: int) -> DataFrame:
                 visited = lists_of(np.repeat(leaves, n_shards[leaves]), offsets)
                 yield pa.record_batch([*copies, shards[offsets[:-1]], visited], schema=fields)
 
-    return asked.select("vec_id", "vector", "query_hash").mapInArrow(route, schema)
+    # Queries are few bytes but much work, so Spark must not merge their partitions.
+    spread = asked.repartition(shuffle_partitions(asked.sparkSession), "vec_id", "query_hash")
+    return spread.select("vec_id", "vector", "query_hash").mapInArrow(route, schema)
 
 
 class _Shard:
