@@ -9,6 +9,7 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent.parent
+_FILES = {path.stem: path for folder in ("plans", "streaming") for path in (_PACKAGE / folder).rglob("*.sql")}
 
 # The percent-encoded bytes of one UTF-8 character, or of the start of one; else any one escape or character.
 _UTF8_UNIT = (
@@ -27,13 +28,12 @@ _SHORTHANDS = {
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path.stem != "shared_inputs")
+    return sorted(_FILES.keys() - {"shared_inputs"})
 
 
 def sql_for(query: str) -> str:
     """The query's statement, complete and ready to run."""
-    shared = (_PACKAGE / "plans" / "shared_inputs.sql").read_text(encoding="utf-8")
-    (path,) = _PACKAGE.rglob(f"{query}.sql")
-    statement = f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    shared, own = (_FILES[name].read_text(encoding="utf-8") for name in ("shared_inputs", query))
+    statement = f"{shared}SELECT * FROM (\n{own})"
     shorthand = rf"({'|'.join(_SHORTHANDS)})\((\w+)\)"
     return re.sub(shorthand, lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), statement)
