@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,11 +25,9 @@ ROW_KEY_SCHEMA = "row_id bigint, text_hash bigint"
 ROW_KEY_FIELDS = [("row_id", "<i8"), ("text_hash", "<i8")]
 _MISSING_ID = (1 << 63) - 1
 
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is held twice outside the heap, by the JVM and by Python, and is cut into slices anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "14m",
-}
+# An Arrow batch is held several times outside the heap, by the JVM and by Python. This keeps it within a slice.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1792k"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -47,8 +45,15 @@ def clean_text(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it has chosen a size. Results are lazy, so the setting stays."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def keyed_texts(docs: DataFrame, *extra: Column) -> DataFrame:
     """``doc_id``, the row key and ``text``. All other columns are left behind, so their names cannot clash."""
+    limit_arrow_batches(docs.sparkSession)
     doc_id, text = docs["doc_id"].cast("bigint").alias("doc_id"), clean_text(docs["text"]).alias("text")
     return docs.select(doc_id, *row_key(docs), text, *extra)
 
@@ -60,7 +65,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows into a scratch table, and at once free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _WHILE_STORING):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
 
@@ -71,7 +76,24 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def text_cuts(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The row ranges that cut texts without nulls into slices."""
-    return even_cuts(pc.binary_length(texts).to_numpy() + ROW_BYTES, slice_bytes)
+    return even_cuts(_row_sizes(texts), slice_bytes)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Regroup batches with a ``text`` into slices, cutting large ones and joining small ones."""
+    held, room = [], slice_bytes
+    for batch in batches:
+        sizes = _row_sizes(batch["text"])
+        for start, stop in even_cuts(sizes, slice_bytes):
+            if held and sizes[start:stop].sum() > room:
+                joined, held, room = pa.concat_batches(held), [], slice_bytes
+                yield joined
+                # Arrow keeps what it has freed, where numpy cannot use it for the next slice.
+                pa.default_memory_pool().release_unused()
+            held.append(batch[start:stop])
+            room -= sizes[start:stop].sum()
+    if held:
+        yield pa.concat_batches(held)
 
 
 def map_slices(
@@ -81,9 +103,8 @@ def map_slices(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in text_cuts(batch["text"], slice_bytes):
-                yield pa.record_batch(list(work(batch[start:stop])), schema=fields)
+        for batch in text_slices(batches, slice_bytes):
+            yield pa.record_batch(list(work(batch)), schema=fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -102,3 +123,7 @@ def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of every list; 0 for a null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
+def _row_sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy() + ROW_BYTES

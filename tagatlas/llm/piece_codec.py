@@ -27,7 +27,7 @@ SPACE_MARK = "▁"
 NO_PIECE = -1
 # Runs up to this many bytes are encoded side by side, one byte of each per step.
 LOCKSTEP_BYTES = 96
-REMEMBERED_PAIR_BITS = 21
+REMEMBERED_PAIR_BITS = 20
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -83,7 +83,7 @@ class Encoder:
         self.lengths[list(ids.values())] = list(map(len, ids))
         self.never_joined = np.ones(1 << 16, bool)
         self.never_joined[[left << 8 | right for piece in ids for left, right in pairwise(piece)]] = False
-        self.compatible = lru_cache(maxsize=1 << 17)(self._compatible)
+        self.compatible = lru_cache(maxsize=1 << 15)(self._compatible)
         self.remembered = np.full(1 << REMEMBERED_PAIR_BITS, -1)
 
     def encode(self, texts: pa.Array) -> pa.Array:

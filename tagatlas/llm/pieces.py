@@ -11,8 +11,6 @@ from tagatlas.llm.arrays import even_cuts
 from tagatlas.llm.batches import Columns, keyed_texts, list_lengths, map_slices
 from tagatlas.llm.piece_codec import SPACE_MARK, Decoder, Encoder, Vocabulary
 
-# The more text a slice holds, the more of its words repeat and are encoded only once.
-ENCODE_BYTES = 4 << 20
 DECODE_IDS = 1 << 20
 
 
@@ -31,7 +29,7 @@ def encode_texts(docs: DataFrame, model_path: str, decode: bool = False) -> Data
         return [batch["doc_id"], ids, decoder.decode(ids)] if decode else [batch["doc_id"], ids]
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if decode else "")
-    return map_slices(keyed_texts(docs).select("doc_id", "text"), encode, schema, ENCODE_BYTES)
+    return map_slices(keyed_texts(docs).select("doc_id", "text"), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:

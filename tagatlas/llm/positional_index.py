@@ -28,13 +28,13 @@ from tagatlas.llm.batches import (
     list_lengths,
     lists_of,
     stored,
-    text_cuts,
+    text_slices,
 )
 from tagatlas.llm.words import ALPHANUMERIC, Words
 from tagatlas.operators.joins import broadcast_if_small
 from tagatlas.sinks.tables import write_table
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 # The searched texts meet each segment in blocks of about this size.
 BLOCK_BYTES = 2 << 20
 # The most candidate positions that are intersected at once.
@@ -76,8 +76,7 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = S
     posting_fields, document_fields = arrow_schema(POSTING_SCHEMA), arrow_schema(DOCUMENT_SCHEMA)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[start:stop] for batch in batches for start, stop in text_cuts(batch["text"], segment_bytes))
-        for segment, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
+        for segment, rows in enumerate(text_slices(batches, segment_bytes), TaskContext.get().partitionId() << 32):
             words = _words(rows["text"])
             tokens = pc.dictionary_encode(words.strings())
             term = tokens.indices.to_numpy()

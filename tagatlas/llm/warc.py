@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.llm.batches import SLICE_BYTES, arrow_schema, clean_text, stored, text_cuts
+from tagatlas.llm.batches import SLICE_BYTES, arrow_schema, clean_text, limit_arrow_batches, stored, text_slices
 from tagatlas.llm.warc_format import (
     SKIPPABLE_HEADER,
     SKIPPABLE_MAGIC,
@@ -62,6 +62,7 @@ def write_warc(
     so a task that is lost or runs twice leaves nothing behind. Only digests are aggregated; the pages
     themselves are shuffled only if the table of repeated payloads is too large to broadcast.
     """
+    limit_arrow_batches(pages.sparkSession)
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
         pages["page_id"].cast("bigint").alias("page_id"),
@@ -76,8 +77,7 @@ def write_warc(
     )
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[start:stop] for batch in batches for start, stop in text_cuts(batch["text"]))
-        records = (_page_record(date=date, **page) for rows in slices for page in rows.to_pylist())
+        records = (_page_record(date=date, **page) for rows in text_slices(batches) for page in rows.to_pylist())
         for archive in build_archives(records, archive_bytes, level):
             yield pa.record_batch({"archive": pa.array([archive + _LINE_FEED_FRAME], pa.binary())})
 

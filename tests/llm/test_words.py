@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagatlas.llm.arrays import even_cuts
+from tagatlas.llm.batches import text_slices
 from tagatlas.llm.words import ALPHANUMERIC, Words, run_hashes
 from tests.llm.corpora import lower_ascii, split_words
 
@@ -47,3 +48,13 @@ def test_cuts_cover_all_rows_within_the_budget(sizes):
     cuts = list(even_cuts(np.array(sizes, np.int64), 20))
     assert [row for start, stop in cuts for row in range(start, stop)] == list(range(len(sizes)))
     assert all(sum(sizes[start : stop - 1]) <= 20 for start, stop in cuts)
+
+
+def test_slices_keep_all_rows_in_order_whatever_the_batches():
+    texts = [f"{n:0{100 + n}}" for n in range(300)] + ["long" * 5000, ""]
+    for rows in (1, 7, 1000):
+        batches = pa.table({"text": texts}).to_batches(max_chunksize=rows)
+        slices = [part["text"].to_pylist() for part in text_slices(iter(batches), 10_000)]
+        assert [text for part in slices for text in part] == texts
+        assert 15 < len(slices) < 30
+        assert all(sum(map(len, part[:-1])) <= 10_000 for part in slices)
