@@ -10,6 +10,7 @@ from tagatlas.plans.geography.assignment import (
 from tagatlas.plans.geography.countries import country_flows, country_summary
 from tagatlas.plans.geography.maps import density_tiles, grid_top_tags, photo_hotspots
 from tagatlas.plans.geography.refit import refit_box_centres
+from tagatlas.plans.geography.timeline import locate_by_timeline
 
 __all__ = [
     "assign_country",
@@ -20,6 +21,7 @@ __all__ = [
     "country_summary",
     "density_tiles",
     "grid_top_tags",
+    "locate_by_timeline",
     "nearest_box_fallback",
     "photo_hotspots",
     "refit_box_centres",

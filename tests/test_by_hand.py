@@ -131,3 +131,17 @@ def test_rising_tags(on_photos):
         ("AA", 2016, 2, "c", 2, 0, 2),
         ("AA", 2018, 1, "b", 1, 0, 1),
     ]
+
+
+def test_locate_by_timeline(on_photos):
+    def taken(hours, longitude=None, owner="ann"):
+        return photo(owner, None, longitude, date_taken=datetime.datetime(1970, 1, 1) + datetime.timedelta(hours=hours))
+
+    # Photo 3 lies midway between the two anchors, photo 4 a full day after the second, and photo 5 just beyond.
+    photos = [taken(-2, 1), taken(4, 15), taken(1), taken(28, 999), taken(28.001), taken(4, owner="bob")]
+    assert on_photos(geography.locate_by_timeline, *photos) == [
+        (3, 1, 1.0, 5.0, 3 * 3600, "AA"),
+        (4, 2, 15.0, 5.0, 24 * 3600, "BB"),
+        (5, None, None, None, None, None),
+        (6, None, None, None, None, None),
+    ]
