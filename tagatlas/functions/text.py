@@ -9,8 +9,10 @@ PADDING = "".join(chr(code) for code in range(0x21))
 SEPARATORS = r" \t\n\r\f"
 WORD = f"[^{SEPARATORS}]+"
 CONTROL_CHARACTER = r"[\x00-\x1f]"
-# A percent sign without two hexadecimal digits after it.
-BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+# A hexadecimal digit: the letters A to F, plain or fullwidth, or any decimal digit below U+10000.
+HEX_DIGIT = r"[0-9A-Fa-fＡ-Ｆａ-ｆ[\p{Nd}&&[\x00-\uffff]]]"
+# A percent sign followed neither by two such digits nor by a sign and one.
+BAD_ESCAPE = rf"%(?![-+{HEX_DIGIT}]{HEX_DIGIT})"
 
 
 def _starts_with_padding(text: Column) -> Column:
@@ -55,7 +57,11 @@ def last_word(line: Column) -> Column:
 
 
 def url_decoded(text: Column) -> Column:
-    """Form-decode UTF-8 text: null on a bad escape, U+FFFD for bytes that are not UTF-8."""
+    """Form-decode UTF-8 text: null on a bad escape, U+FFFD for bytes that are not UTF-8.
+
+    As everywhere on the JVM, an escape is any two characters that make a hexadecimal number of zero or
+    more, so ``%+9`` is a tab, ``%-0`` is U+0000 and ``%-1`` is bad.
+    """
     spaced = F.replace(text, F.lit("+"), F.lit(" "))
     return F.when(~text.contains("%"), spaced).when(~text.rlike(BAD_ESCAPE), F.try_url_decode(text))
 

@@ -6,6 +6,7 @@ folder, the common table expressions of ``shared_inputs.sql``, and two shorthand
 """
 
 import re
+import unicodedata
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent.parent
@@ -18,11 +19,22 @@ _UTF8_UNIT = (
     "|(?:%F0%[9AB].|%F[1-3]%[89AB].|%F4%8.)(?:%[89AB].){0,2}"
     "|%..|[^%]+"
 )
+# The hexadecimal digits outside ASCII, with their values: decimal digits below U+10000, and fullwidth A to F.
+_OTHER_DIGITS = {
+    **{chr(code): str(unicodedata.decimal(chr(code))) for code in range(0x80, 0x10000) if chr(code).isdecimal()},
+    **dict(zip("ＡＢＣＤＥＦａｂｃｄｅｆ", "ABCDEFabcdef", strict=True)),
+}
+# The text with every escape that has a sign or such a digit written as two ASCII digits.
+_PLAIN_ESCAPES = rf"""CASE WHEN regexp_matches(@, '%.?[^0-9A-Fa-f]') THEN array_to_string(list_transform(
+    string_split(@, '%'), lambda chunk, place: if(place = 1, chunk, regexp_replace(
+        translate(chunk[:2], '{"".join(_OTHER_DIGITS)}', '{"".join(_OTHER_DIGITS.values())}'),
+        '^(?:\+(.)|-(0))', '0\1\2') || chunk[3:])), '%') ELSE @ END"""
 _SHORTHANDS = {
     "trim_padding": r"regexp_replace(@, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')",
-    "form_decode": f"""CASE WHEN regexp_full_match(@, '(?s)([^%]|%[0-9A-Fa-f]{{2}})*') THEN array_to_string(
+    "form_decode": f"""[CASE WHEN regexp_full_match(plain, '(?s)([^%]|%[0-9A-Fa-f]{{2}})*') THEN array_to_string(
         [coalesce(try(url_decode(unit)), chr(65533))
-         FOR unit IN regexp_extract_all(replace(@, '+', ' '), '{_UTF8_UNIT}')], '') END""",
+         FOR unit IN regexp_extract_all(replace(plain, '+', ' '), '{_UTF8_UNIT}')], '') END
+        FOR plain IN [{_PLAIN_ESCAPES}]][1]""",
 }
 
 
@@ -33,7 +45,12 @@ def stated_queries() -> list[str]:
 
 def sql_for(query: str) -> str:
     """The query's statement, complete and ready to run."""
-    shared, own = (_FILES[name].read_text(encoding="utf-8") for name in ("shared_inputs", query))
+    return completed(_FILES[query].read_text(encoding="utf-8"))
+
+
+def completed(own: str) -> str:
+    """A statement with the common table expressions put before it and its shorthands written out."""
+    shared = _FILES["shared_inputs"].read_text(encoding="utf-8")
     statement = f"{shared}SELECT * FROM (\n{own})"
     shorthand = rf"({'|'.join(_SHORTHANDS)})\((\w+)\)"
     return re.sub(shorthand, lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), statement)

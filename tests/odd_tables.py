@@ -29,7 +29,7 @@ TAGS = [
     "Sun", "+SEA+", "snow", "ski", "Caf%C3%A9", "cafe%CC%81", "New+York", "a%2Cb", "a%252Cb", "%2541", "c%2B%2B", "%2B",
     "100%25", "%09a%09b%09", "line%0Afeed", "geo%3Alat", "%FF", "%EF%BC%BA", "%F0%9F%93%B7", "%C2%A0", "", "+",
 ]
-TAG_FIELDS = [None, "", "ok,100%", "ok,%+1", ",+,", "fir,pine", "pine,fir,larch", "larch,yew"]
+TAG_FIELDS = [None, "", "ok,100%", "ok,%+1,a%+9b,c%-0d,%４ａ,%٤١", ",+,", "fir,pine", "pine,fir,larch", "larch,yew"]
 CAPTIONS = [None, "", "The+the+the%2C", "%01a%0Bb+%0Ac", "50%", "+", "The+end"]
 MACHINE_TAGS = [None, "", "Geo%3ALat%3D1,+geo%3Alat%3D2+", "a%3Ab%3Ac%3Dd%3De", "a%3Db%3Ac,%3Ab%3Dc,a%3Ab%3D", "a:b=%"]
 COORDINATE_FIELDS = [" 1.5 ", "1.5d", "1e0", "+.5F", "2.", "0x1.8p1", "1,5", "null", "nan", "-Infinity", "1_0", " ", ""]

@@ -23,6 +23,7 @@ def random_values(pieces, n=4000):
 
 
 def decoded(text):
+    text = text.replace("%+", "%0").replace("%-0", "%00")
     return None if re.search("%(?![0-9a-fA-F]{2})", text) else unquote_plus(text)
 
 
@@ -35,7 +36,7 @@ def test_words(spark):
 
 
 def test_tags(spark):
-    fields = random_values([*"aF2É📷,,+ %", "%25", "%25", "%2B", "%2c", "%09", "%00", "%C3", "%A9", "%e2%82", "%FF"])
+    fields = random_values([*"aF20É📷,,+- %", "%25", "%25", "%2B", "%2c", "%09", "%00", "%C3", "%A9", "%e2%82", "%FF"])
     expected = []
     for n, field in fields:
         pieces = (piece.strip(PADDING).lower() for piece in (decoded(field) or "").split(","))

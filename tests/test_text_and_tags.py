@@ -41,7 +41,13 @@ def test_words_of_a_line(spark, line, expected):
         ("c%2B%2B", ["c  "]),
         ("%2B", [" "]),
         ("ok,100%", []),
-        ("ok,%+1", []),
+        ("ok,%+1", ["ok"]),
+        ("a%+9b,a%-0b", ["a\tb", "a\x00b"]),
+        ("%４ａ,%٤١", ["j", "a"]),
+        ("a%25%2B9b", ["a\tb"]),
+        ("ok,%-1", []),
+        ("ok,%1+", []),
+        ("ok,%4\N{MATHEMATICAL BOLD DIGIT ONE}", []),
         ("ok,100%25", ["ok", "100%"]),
         ("a%2Bb%25", ["a+b%"]),
         ("%09a%09b%09", ["a\tb"]),
