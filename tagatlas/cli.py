@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tagatlas.catalog import QUERIES
 from tagatlas.functions.fields import INTEGER
 from tagatlas.plans.inputs import dump_tags
-from tagatlas.plans.jobs.tag_jobs import run_tag_count, run_top_k_from_counts, run_top_tags_exact, run_top_tags_pruned
+from tagatlas.plans.jobs.tag_jobs import (
+    run_rank_count_folders,
+    run_tag_count,
+    run_top_k_from_counts,
+    run_top_tags_exact,
+    run_top_tags_pruned,
+)
 from tagatlas.plans.jobs.word_job import run_word_count
 from tagatlas.session import build_session
 from tagatlas.sinks.tables import write_table
 from tagatlas.sinks.text import WORD_COUNT_PARTS
-from tagatlas.sources.boxes import load_regions
-from tagatlas.storage.files import require_absent
+from tagatlas.sources.boxes import load_regions, locator_fields
+from tagatlas.sources.lines import read_numbered_paths
+from tagatlas.storage.files import exists, qualified, require_absent
 from tagatlas.streaming.counters import TagCounts, WordCounts
 from tagatlas.streaming.feeds import watch_text_files
 
 logger = logging.getLogger("tagatlas")
 
 BOXES_SETTING = "spark.tagatlas.boxes"
+BOXES_BESIDE_INPUT = ("country_boxes.parquet", "boxes.csv")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -72,6 +80,17 @@ def _top_tags_exact(spark: SparkSession, args: argparse.Namespace) -> None:
     run_top_tags_exact(spark, args.input, args.counts, args.output, k=_k(args), boxes=_boxes(spark, args))
 
 
+def _rank_count_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sum the counts folders of many runs, and write the all-time top K of each country."""
+    run_rank_count_folders(spark, args.folders, args.output, _k(args))
+
+
+def _read_input_paths(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store as Parquet the lines that each input path reaches, with its number and their file."""
+    require_absent(spark, args.output)
+    write_table(read_numbered_paths(spark, args.inputs), args.output)
+
+
 def _watch_words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep stored word counts current while text files land in a folder."""
     lines = watch_text_files(spark, args.inbox, args.batch_files)
@@ -102,16 +121,21 @@ def _k(args: argparse.Namespace) -> int:
 
 
 def _boxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    path = args.boxes or spark.conf.get(BOXES_SETTING, None)
-    if not path:
-        raise ValueError(f"Name a box table with --boxes or with the setting {BOXES_SETTING}")
-    return load_regions(spark, path)
+    """The named box table, else one that lies beside the input, else the built-in grid. The log says which."""
+    parent = qualified(spark, args.input if "input" in args else args.inbox).rpartition("/")[0]
+    beside = (f"{parent}/{name}" for name in BOXES_BESIDE_INPUT if exists(spark, f"{parent}/{name}"))
+    if path := args.boxes or spark.conf.get(BOXES_SETTING, None) or next(beside, None):
+        logger.info("Using the box table %s", path)
+        return load_regions(spark, path)
+    logger.warning("Using the built-in box table: codes are Maidenhead grid fields, not countries. See --boxes.")
+    return locator_fields(spark)
 
 
 _ARGUMENTS = {
     "input": {"help": "text file, folder or glob pattern, or a .parquet line table"},
     "inputs": {"help": "text files, folders or glob patterns, or .parquet line tables", "nargs": "+"},
     "counts": {"help": "folder for the counts; complete ones of the same input are reused"},
+    "folders": {"help": "finished counts folders, of either counting job", "nargs": "+"},
     "output": {"help": "folder to create"},
     "k": {"help": "how many tags to keep per country; 0 or less means 10"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "name"},
@@ -120,7 +144,10 @@ _ARGUMENTS = {
     "folder": {"help": "folder for the stream's table and checkpoint; a second run resumes from it"},
     "--interval": {"help": "look for files this often, such as '1 minute'; default: catch up once and exit"},
     "--batch-files": {"help": "files per batch; default: %(default)s", "type": int, "default": 1000},
-    "--boxes": {"help": f"box table, CSV or .parquet; default: the setting {BOXES_SETTING}"},
+    "--boxes": {
+        "help": f"box table, CSV or .parquet; default: the setting {BOXES_SETTING},"
+        f" else {' or '.join(BOXES_BESIDE_INPUT)} beside the input, else the Maidenhead grid"
+    },
     "--parts": {"help": f"number of word count files; default: {WORD_COUNT_PARTS}", "type": int},
     "--blocks": {"help": "number of blocks into which a tag model is cut", "type": int},
     "--store": {"help": "folder for what the query keeps: tables, models, quarantines or checkpoints"},
@@ -132,6 +159,8 @@ _COMMANDS = {
     "top-k-from-counts": (_top_k_from_counts, ["input", "output", "k"]),
     "top-tags-by-country": (_top_tags_by_country, ["input", "output", "k", "--boxes"]),
     "top-tags-exact": (_top_tags_exact, ["input", "counts", "output", "k", "--boxes"]),
+    "rank-count-folders": (_rank_count_folders, ["folders", "output", "k"]),
+    "read-input-paths": (_read_input_paths, ["inputs", "output"]),
     "watch-words": (_watch_words, ["inbox", "folder", "--interval", "--batch-files"]),
     "watch-tags": (_watch_tags, ["inbox", "folder", "--interval", "--batch-files", "--boxes"]),
     "query": (_query, ["name", "data_dir", "output", "--store", "--month", "--parts", "--blocks"]),

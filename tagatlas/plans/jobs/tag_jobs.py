@@ -5,6 +5,7 @@ returns the rows it wrote. Those rows keep line breaks inside tags, which the te
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +13,34 @@ from pyspark.sql import functions as F
 from tagatlas.operators.ranking import DEFAULT_K, effective_k, ranked_lists, top_k_per_group, top_k_pruned
 from tagatlas.operators.tags import count_tags
 from tagatlas.plans.inputs import dump_tags
-from tagatlas.sinks.text import top_k_line, write_tag_counts, write_top_k_lists, write_top_k_rows
-from tagatlas.sources.counts import read_tag_counts
+from tagatlas.sinks.text import top_k_line, write_top_k_lists, write_top_k_rows
 from tagatlas.sources.lines import read_lines
-from tagatlas.sources.tables import is_table, load_table, table_path
+from tagatlas.sources.tables import load_table, table_path
+from tagatlas.storage.count_folders import counted_from, read_count_folders, read_counts, source_name, write_count_lines
 from tagatlas.storage.count_table import count_table
-from tagatlas.storage.files import qualified, require_absent
+from tagatlas.storage.files import require_absent
 from tagatlas.storage.scratch import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+MIN_COUNT, MAX_COUNT = -(2**63), 2**63 - 1
+
 
 def run_tag_count(spark: SparkSession, dump: str, output: str, boxes: DataFrame) -> DataFrame:
     """Count exactly how often each tag is used in each country."""
     require_absent(spark, output)
     counts = materialize(count_tags(dump_tags(read_lines(spark, [dump]), boxes), "country"))
-    write_tag_counts(counts, output)
+    write_count_lines(counts, output, source_name(dump, boxes))
     return counts
 
 
 def run_top_k_from_counts(spark: SparkSession, counts: str, output: str, k: int = DEFAULT_K) -> DataFrame:
-    """Rank stored counts per country: count lines, or the counts folder of :func:`run_top_tags_exact`.
+    """Rank stored counts per country: count lines, or the finished folder of either counting job.
 
     Lines that repeat a tag compete separately, unsummed.
     """
     require_absent(spark, output)
-    ranked = _write_ranking(_stored_counts(spark, counts), output, k)
+    ranked = _write_ranking(read_counts(spark, counts), output, k)
     return ranked.withColumn("out_line", top_k_line())
 
 
@@ -59,34 +62,46 @@ def run_top_tags_pruned(
 def run_top_tags_exact(
     spark: SparkSession, dump: str, counts_folder: str, output: str, boxes: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Find each country's true top tags in two stages: count into a folder, then rank from it.
-
-    Complete counts in that folder are reused without reading the dump, so a restart or another K is
-    cheap. Counts that a stopped run left unfinished are ignored. A folder with counts of another dump
-    path or of other boxes, or with any other files, is refused and left as it is.
-    """
+    """Find each country's true top tags in two stages: :func:`count_into_table`, then a ranking of its folder."""
     k = effective_k(k)
     require_absent(spark, output)
-    stored = count_table(spark, counts_folder)
-    box_digest = F.hex(F.bit_xor(F.xxhash64(*sorted(boxes.columns))))
-    source = boxes.coalesce(1).agg(F.concat_ws(" with boxes ", F.lit(qualified(spark, dump)), box_digest))
-    if stored.next_number() == 0:
-        stored.replace(count_tags(dump_tags(read_lines(spark, [dump]), boxes), "country"), source)
-    elif stored.sources().take(2) == source.collect():
+    count_into_table(spark, dump, counts_folder, boxes)
+    return _write_ranking(read_count_folders(spark, [counts_folder]), output, k)
+
+
+def count_into_table(spark: SparkSession, dump: str, counts_folder: str, boxes: DataFrame) -> None:
+    """Store the dump's counts in the folder, unless either counting job has put them there already.
+
+    Stored counts are reused without reading the dump, so a restart or another K is cheap. A table that
+    a stopped run left unfinished is counted anew. A folder with counts of another dump path or of
+    other boxes, or with any other files, is refused and left as it is.
+    """
+    source, recorded = source_name(dump, boxes), counted_from(spark, counts_folder)
+    if recorded is None:
+        counts = count_tags(dump_tags(read_lines(spark, [dump]), boxes), "country")
+        count_table(spark, counts_folder).replace(counts, spark.range(1, numPartitions=1).select(F.lit(source)))
+    elif recorded == [source]:
         logger.info("Reusing the counts in %s", counts_folder)
     else:
         raise ValueError(f"{counts_folder} holds counts of another dump than {dump}, or for other boxes")
-    return _write_ranking(stored.read(), output, k)
 
 
-def _stored_counts(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_lines(spark, [path])
-    if is_table(path) or not any(map(is_table, lines.inputFiles())):
-        return read_tag_counts(lines)
-    stored = count_table(spark, path)
-    if stored.next_number() == 0:
-        raise ValueError(f"{path} holds Parquet files, but neither count lines nor a finished table of counts")
-    return stored.read()
+def run_rank_count_folders(spark: SparkSession, folders: Sequence[str], output: str, k: int = DEFAULT_K) -> DataFrame:
+    """Find each country's all-time top tags from the finished counts folders of many runs, of either job.
+
+    ``cnt`` sums a tag over all folders, and ``runs`` counts the folders that hold it. Empty tags go, and
+    totals of zero or less compete. A total beyond 64 bits is ranked exactly and shown as the nearest that fits.
+    """
+    k = effective_k(k)
+    require_absent(spark, output)
+    held = read_count_folders(spark, folders).where(F.col("tag") != "")
+    totals = held.groupBy("country", "tag").agg(
+        F.sum(F.col("cnt").cast("decimal(19, 0)")).alias("cnt"), F.count_distinct("folder").alias("runs")
+    )
+    shown = F.greatest(F.least("cnt", F.lit(MAX_COUNT)), F.lit(MIN_COUNT)).cast("bigint").alias("cnt")
+    ranked = materialize(top_k_per_group(totals, ["country"], k).select("country", "rnk", "tag", shown, "runs"))
+    write_top_k_rows(ranked, output)
+    return ranked
 
 
 def _write_ranking(counts: DataFrame, output: str, k: int) -> DataFrame:

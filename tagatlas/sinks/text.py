@@ -15,10 +15,10 @@ def write_word_counts(counts: DataFrame, path: str, parts: int = WORD_COUNT_PART
     ordered.select(F.concat_ws("\t", "word", "cnt")).write.text(path)
 
 
-def write_tag_counts(counts: DataFrame, path: str) -> None:
+def write_tag_counts(counts: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``country:tag<TAB>count`` lines, each file sorted by ``country:tag``."""
     keyed = counts.withColumn("key", on_one_line(F.concat_ws(":", "country", "tag")))
-    keyed.sortWithinPartitions("key").select(F.concat_ws("\t", "key", "cnt")).write.text(path)
+    keyed.sortWithinPartitions("key").select(F.concat_ws("\t", "key", "cnt")).write.mode(mode).text(path)
 
 
 def top_k_line() -> Column:

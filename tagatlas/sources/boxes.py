@@ -28,6 +28,23 @@ def load_regions(spark: SparkSession, path: str) -> DataFrame:
     return boxes
 
 
+def locator_fields(spark: SparkSession) -> DataFrame:
+    """A box table for use without countries: the 324 Maidenhead fields, each 20 degrees wide and 10 high.
+
+    A code's first letter, A to R, counts eastwards from the antimeridian, and its second from the south pole.
+    """
+    return spark.range(18 * 18, numPartitions=1).selectExpr(
+        "id AS ordinal",
+        "char(ascii('A') + id DIV 18) || char(ascii('A') + id % 18) AS country",
+        "id DIV 18 * 20D - 180 AS min_lon",
+        "id % 18 * 10D - 90 AS min_lat",
+        "min_lon + 20 AS max_lon",
+        "min_lat + 10 AS max_lat",
+        "min_lon + 10 AS centre_lon",
+        "min_lat + 5 AS centre_lat",
+    )
+
+
 def check_boxes(boxes: DataFrame, unique_codes: bool = True) -> None:
     """Raise :class:`InvalidBoxes` unless all values are there and finite, and ordinals and codes unique."""
     finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in BOX_COORDINATES)

@@ -38,6 +38,28 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_numbered_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """As :func:`read_lines`, with the ``path_no``, from 1, of the path by which each line was reached.
+
+    A path that is named several times is scanned once. One that reaches nothing is an error.
+    """
+    if not paths:
+        raise ValueError("At least one input path is needed.")
+    numbers = defaultdict(list)
+    for path_no, path in enumerate(paths, 1):
+        numbers[path].append(path_no)
+    parts = (
+        read_lines(spark, [path]).select(F.explode(F.lit(named_as)).alias("path_no"), "file_name", "line")
+        for path, named_as in numbers.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def literal_pattern(name: str) -> str:
+    """The pattern that matches just this name, even if it holds stars, brackets or braces."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+
 def _without_overlaps(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
     """Group the paths into few scans, none of which reaches a file twice, for it would read that file once.
 
@@ -55,7 +77,9 @@ def _without_overlaps(spark: SparkSession, paths: Sequence[str]) -> list[list[st
 
 def text_lines(scan: DataFrame) -> DataFrame:
     """``file_name`` and ``line`` of a batch or streaming text scan; broken UTF-8 becomes U+FFFD."""
-    return scan.select(
+    # Spark itself lets a few hidden names through, such as _metadata and those with an equals sign.
+    visible = ~F.substring("_metadata.file_name", 1, 1).isin("_", ".")
+    return scan.where(visible).select(
         F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("line")
     )
 

@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.get_file_info(location).type != fs.FileType.NotFound
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.get_file_info(location).type == fs.FileType.Directory
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on filling it."""
     if exists(spark, path):

@@ -8,6 +8,7 @@ import pytest
 
 import tagatlas
 from tagatlas.cli import BOXES_SETTING, main
+from tagatlas.plans.jobs.tag_jobs import run_rank_count_folders
 from tagatlas.session import session_settings
 from tagatlas.sinks.text import write_boxes
 from tagatlas.streaming.counters import TagCounts, WordCounts
@@ -65,7 +66,6 @@ def test_counts_are_written_sorted_and_can_be_ranked(dump, boxes_csv, tmp_path):
 
 
 def test_lists_take_their_boxes_from_the_session_and_ten_for_a_negative_k(spark, dump, boxes_csv, tmp_path):
-    assert run("top-tags-by-country", dump, tmp_path / "out", -1) == 1
     with session_settings(spark, {BOXES_SETTING: str(boxes_csv)}):
         assert run("top-tags-by-country", dump, tmp_path / "out", -1) == 0
     assert output_lines(tmp_path / "out") == ["BB\tsea:2, a:b\tc:1", "ZZ\tsun:3,  :1, line%0Afeed:1"]
@@ -104,13 +104,83 @@ def test_stored_counts_are_ranked_by_either_job_but_never_for_other_input(dump,
     assert (output_lines(tmp_path / "out"), contents(counts)) == (EXACT_TOP_TWO, before)
 
 
-def test_a_folder_of_count_lines_is_not_taken_over(dump, boxes_csv, tmp_path):
-    assert run("tag-count-by-country", dump, tmp_path / "counts", "--boxes", boxes_csv) == 0
+def test_count_lines_are_reused_for_their_own_dump_only(dump, boxes_csv, tmp_path):
+    counts, output = tmp_path / "counts", tmp_path / "out"
+    assert run("tag-count-by-country", dump, counts, "--boxes", boxes_csv) == 0
+    foreign = finished_folder(tmp_path / "foreign", ["ZZ:sun\t1"])
+    before = contents(tmp_path)
+    assert run("top-tags-exact", EXAMPLES / "dump", counts, output, 2, "--boxes", boxes_csv) == 1
+    assert run("top-tags-exact", dump, counts, output, 2, "--boxes", EXAMPLES / "boxes.csv") == 1
+    assert run("top-tags-exact", dump, foreign, output, 2, "--boxes", boxes_csv) == 1
+    assert contents(tmp_path) == before
+    assert run("top-tags-exact", dump, counts, output, 2, "--boxes", boxes_csv) == 0
+    assert (output_lines(output), contents(tmp_path)) == (EXACT_TOP_TWO, before | contents(output))
+    assert run("top-k-from-counts", counts / "*", tmp_path / "by-pattern", 2) == 0
+    assert output_lines(tmp_path / "by-pattern") == EXACT_TOP_TWO
+
+
+def finished_folder(folder, *parts):
+    for number, lines in enumerate(parts):
+        write_lines(folder / f"part-{number}", lines)
+    write_lines(folder / "_SUCCESS", [])
+    return folder
+
+
+def test_folders_of_any_job_are_summed_with_their_line_breaks_intact(spark, dump, boxes_csv, tmp_path):
+    write_lines(dump / "third.tsv", [photo_line(user_tags="line%25250%2541feed", longitude=1, latitude=1)])
+    assert run("tag-count-by-country", dump, tmp_path / "text", "--boxes", boxes_csv) == 0
+    assert run("top-tags-exact", dump, tmp_path / "table", tmp_path / "top", 1, "--boxes", boxes_csv) == 0
+    old = finished_folder(tmp_path / "old runs" / "1", ["ZZ:sun\t1", "ZZ:\t99", "junk"], ["ZZ:sun\t1", "BB:sea\t-9"])
+    older = finished_folder(tmp_path / "old runs" / "2", ["ZZ:sun\t2", *[f"q:big\t{2**63 - 1}"] * 2])
+    folders = [tmp_path / "text", tmp_path / "table", old, older, f"{old}/"]
+    assert rows(run_rank_count_folders(spark, list(map(str, folders)), str(tmp_path / "all"), 0)) == [
+        ("BB", 1, "a:b\tc", 2, 2),
+        ("BB", 2, "sea", -5, 3),
+        ("ZZ", 1, "sun", 10, 4),
+        ("ZZ", 2, " ", 2, 2),
+        ("ZZ", 3, "line\nfeed", 2, 2),
+        ("ZZ", 4, "line%0Afeed", 2, 2),
+        ("q", 1, "big", 2**63 - 1, 1),
+    ]
+    assert run("rank-count-folders", *folders, tmp_path / "best", 1) == 0
+    assert output_lines(tmp_path / "best") == ["BB\ta:b:c:2", "ZZ\tsun:10", f"q\tbig:{2**63 - 1}"]
+
+
+def test_unfinished_and_unreadable_counts_are_refused(spark, dump, boxes_csv, tmp_path):
+    good, stopped, output = finished_folder(tmp_path / "good", ["ZZ:sun\t1"]), tmp_path / "stopped", tmp_path / "out"
+    assert run("tag-count-by-country", dump, stopped, "--boxes", boxes_csv) == 0
+    (stopped / "_SUCCESS").unlink()
+    spark.range(1).write.parquet(str(tmp_path / "other"))
     before = contents(tmp_path)
-    assert run("top-tags-exact", dump, tmp_path / "counts", tmp_path / "out", 2, "--boxes", boxes_csv) == 1
+    for name in ("stopped", "other", "missing"):
+        assert run("rank-count-folders", good, tmp_path / name, output, 3) == 1
+    assert run("top-k-from-counts", stopped, output, 3) == 1
+    assert run("top-tags-exact", dump, stopped, output, 3, "--boxes", boxes_csv) == 1
+    assert run("rank-count-folders", good, stopped, 3) == 1
     assert contents(tmp_path) == before
 
 
+def test_without_boxes_a_job_looks_beside_its_input_then_takes_the_grid(dump, tmp_path, caplog):
+    assert run("top-tags-exact", EXAMPLES / "dump", tmp_path / "counts", tmp_path / "beside", 1) == 0
+    assert output_lines(tmp_path / "beside") == ["AA\tharbour:3", "BB\tmarket:2", "CC\tglacier:1"]
+    assert "examples/boxes.csv" in caplog.text
+    assert run("tag-count-by-country", dump, tmp_path / "grid") == 0
+    assert {"JJ:sun\t3", "NJ:adrift\t1"} <= set(output_lines(tmp_path / "grid"))
+    assert "Maidenhead" in caplog.text
+
+
+def test_each_input_path_gives_its_own_numbered_lines(spark, tmp_path):
+    root = tmp_path / "in"
+    for name in ("a/one.txt", "a/_metadata", "a/_k=v", "b/two.txt"):
+        write_lines(root / name, [name])
+    assert run("read-input-paths", root / "*", root / "a", root / "b" / "two.txt", root / "a", tmp_path / "out") == 0
+    found = spark.read.parquet(str(tmp_path / "out")).select("path_no", "line")
+    assert rows(found) == [(1, "a/one.txt"), (1, "b/two.txt"), (2, "a/one.txt"), (3, "b/two.txt"), (4, "a/one.txt")]
+    for unmatched in ("c", "c*"):
+        assert run("read-input-paths", root / "a", root / unmatched, tmp_path / "none") == 1
+    assert not (tmp_path / "none").exists()
+
+
 def test_the_example_input(tmp_path):
     assert run("top-tags-by-country", EXAMPLES / "dump", tmp_path / "out", 1, "--boxes", EXAMPLES / "boxes.csv") == 0
     assert output_lines(tmp_path / "out") == ["AA\tharbour:3", "BB\tmarket:2", "CC\tglacier:1"]
