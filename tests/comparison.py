@@ -12,11 +12,15 @@ from tagatlas.sources.tables import SCHEMAS, table_path
 
 def run_statement(query: str, data_dir: str) -> pa.Table:
     """The result of a query's statement over the tables that the folder holds."""
+    return run_sql(sql_for(query), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             if Path(path := table_path(data_dir, name)).exists():
                 connection.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
-        return connection.sql(sql_for(query)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
