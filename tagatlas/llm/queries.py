@@ -87,7 +87,8 @@ def anchored_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets of every document, taking it as a repository that its source owns."""
-    scanned = scan_secrets(load_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("source"))
+    docs = load_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, F.col("doc_id"), F.col("source"), whole_matches=True)
 
     def where(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
