@@ -1,24 +1,42 @@
 """The exact nearest photos of other owners, at a cost that follows the answer rather than the crowd.
 
-The map is cut into cells, and a crowded cell again and again into smaller ones. All searches walk down these
-levels together, one join per level. Each keeps only the cells that can still hold one of its nearest photos,
-so no photo is ever compared with all the others of a busy place.
+The map is cut into cells, and a crowded cell again and again into smaller ones, until each *leaf* holds a
+bounded number of photos. A search starts in its own leaf, where most end. The others walk down the levels
+together, one join per level, and keep only the cells that can still hold one of their nearest photos.
+Photos are compared inside the task that holds their leaf, so only the nearest are ever shuffled.
 """
 
+import sys
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import length
+from tagatlas.functions.lists import lowest, packed, unpacked
 from tagatlas.operators.ranking import top_k_per_group
+from tagatlas.operators.sizing import spread
 from tagatlas.storage.scratch import materialize, release
 
-LEAF_PHOTOS = 64
+# The task code travels with its tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEAF_PHOTOS = 1024
+# The searches of a much visited leaf are shared out between tasks, about this many together.
+SEARCHES_PER_LANE = 512
+# A task answers this many lanes before it passes their results on.
+_LANES_PER_BATCH = 128
 # Four cuts each way give sixteen parts, so one more hexadecimal digit names a part of a cell.
 _CUTS = 4
+# A search reaches this much beyond its bound, so that rounding cannot hide a cell.
+_SLACK = 1e-9
+_POINT = ["longitude", "latitude"]
 # One owner's photos at one point have the same neighbours, and share a search.
-_SITE = ["longitude", "latitude", "user_nsid"]
+_SITE = [*_POINT, "user_nsid"]
 _BOX = ["west", "east", "south", "north"]
 
 
@@ -31,36 +49,50 @@ def nearest_of_others(photos: DataFrame, k: int, radius: float, leaf_photos: int
     """
     if k < 1 or not radius > 0:
         raise ValueError("The number of neighbours and the radius must be positive.")
-    # A little more than the radius, so that rounding cannot hide a cell.
-    reach = radius + 1e-9
+    width = 2 * (radius + _SLACK)
     photos = materialize(photos.select("photo_id", *_SITE))
-    home = F.concat_ws(",", *(F.floor(F.col(axis) / (2 * reach)) for axis in ("longitude", "latitude")))
-    members = materialize(_candidates(photos, k).withColumn("cell", home))
-    cells = materialize(_summaries(members))
-    searches = _first_steps(photos, reach).withColumn("bound", F.lit(float(radius)))
-    levels, settled = [], None
-    while True:
-        placed, crowded = members.join(cells, "cell"), F.col("n") > max(leaf_photos, 2 * k)
-        inner_members = materialize(placed.where(crowded).select("photo_id", *_SITE, _part().alias("cell")))
-        inner_cells = materialize(_summaries(inner_members))
-        found = _look_into(searches, _contents(placed.where(~crowded), inner_cells))
-        levels.append(materialize(_prune(found if settled is None else found.unionByName(settled), k)))
-        release(members, cells)
-        members, cells = inner_members, inner_cells
-        searches = levels[-1].where("cell IS NOT NULL")
-        settled = levels[-1].where("unfinished AND cell IS NULL").select(found.columns)
-        if searches.isEmpty():
-            break
-    release(members, cells)
-    answers = reduce(DataFrame.union, levels).where(~F.col("unfinished") & (F.col("rnk") <= k))
-    return photos.join(answers, _SITE).select("photo_id", "rnk", "nearby_id", F.col("near").alias("distance"))
+    outermost = _outermost(*(F.floor(F.col(axis) / width) for axis in _POINT))
+    levels, leaves = _cut(_candidates(photos, k).withColumn("cell", outermost), max(leaf_photos, 2 * k))
+    sites = photos.select(_SITE).distinct().join(leaves.where("leads").select(*_POINT, "cell"), _POINT)
+    at_home = _search_leaves(sites.withColumn("bound", F.lit(float(radius))), leaves, k)
+    unfinished = at_home.where("NOT enclosed")
+    elsewhere = _search_leaves(_other_leaves(unfinished, levels, width, k), leaves, k).where("size(nearest) > 0")
+    release(leaves, *levels)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
+    merged = unfinished.union(elsewhere).groupBy(_SITE).agg(best.alias("nearest"))
+    answers = at_home.where("enclosed").select(merged.columns).union(merged)
+    return (
+        photos.join(answers, _SITE)
+        .select("photo_id", F.posexplode("nearest"))
+        .selectExpr("photo_id", "pos + 1L AS rnk", "col.nearby_id", "col.distance")
+    )
 
 
 def _candidates(photos: DataFrame, k: int) -> DataFrame:
-    """At most ``2 * k`` photos of each point: whichever owner is left out, the lowest ``k`` ids are among them."""
+    """At most ``2 * k`` photos of each point: whichever owner is left out, the lowest ``k`` ids are among them.
+
+    One photo of each point ``leads``.
+    """
     by_id = [F.asc("photo_id")]
     of_owners = top_k_per_group(photos, _SITE, k, by_id).drop("rnk")
-    return top_k_per_group(of_owners, ["longitude", "latitude"], 2 * k, by_id).drop("rnk")
+    return top_k_per_group(of_owners, _POINT, 2 * k, by_id).withColumn("leads", F.col("rnk") == 1).drop("rnk")
+
+
+def _cut(members: DataFrame, leaf_photos: int) -> tuple[list[DataFrame], DataFrame]:
+    """The cells of every level, each ``crowded`` or not, and the members with their leaf as ``cell``. All stored."""
+    levels, leaves, interim = [], [], []
+    while True:
+        members = materialize(members)
+        levels.append(materialize(_summaries(members).withColumn("crowded", F.col("n") > leaf_photos)))
+        crowded = materialize(levels[-1].where("crowded").select("cell", *_BOX))
+        leaves.append(members.join(crowded, "cell", "left_anti"))
+        interim += [members, crowded]
+        if crowded.isEmpty():
+            break
+        members = members.join(crowded, "cell").withColumn("cell", _part()).drop(*_BOX)
+    placed = materialize(reduce(DataFrame.unionByName, leaves))
+    release(*interim)
+    return levels, placed
 
 
 def _summaries(members: DataFrame) -> DataFrame:
@@ -80,6 +112,11 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
+def _outermost(x: Column, y: Column) -> Column:
+    """The name of an outermost cell. The colon keeps it apart from the names of another cell's parts."""
+    return F.concat(F.concat_ws(",", x, y), F.lit(":"))
+
+
 def _part() -> Column:
     """The part of its cell that a photo lies in. The cuts span the cell's photos, so they always separate some."""
     side = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
@@ -90,35 +127,91 @@ def _part() -> Column:
     return F.concat("cell", F.hex(x * _CUTS + y))
 
 
-def _first_steps(photos: DataFrame, reach: float) -> DataFrame:
-    """Each site with the outermost cells within its reach, usually two by two."""
+def _search_leaves(visits: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
+    """Store the ``nearest`` photos that each site has within its ``bound`` in the leaf ``cell``.
 
-    def spanned(axis: str) -> Column:
-        return F.explode(F.sequence(*(F.floor((F.col(axis) + step) / (2 * reach)) for step in (-reach, reach))))
-
-    sites = photos.select(_SITE).distinct().withColumn("x", spanned("longitude")).withColumn("y", spanned("latitude"))
-    return sites.select(*_SITE, F.concat_ws(",", "x", "y").alias("cell"))
-
-
-def _contents(loose: DataFrame, parts: DataFrame) -> DataFrame:
-    """What each ``parent`` cell holds: its parts, or else its few photos, each as a box without extent."""
-    singles = loose.selectExpr(
-        "cell AS parent",
-        "photo_id AS nearby_id",
-        "user_nsid AS main_owner",
-        "1L AS n",
-        "1L AS n_main",
-        "longitude AS west",
-        "longitude AS east",
-        "latitude AS south",
-        "latitude AS north",
+    Where there are ``k``, the bound shrinks to the last. A search is ``enclosed`` if no other leaf can be within it.
+    """
+    visits = materialize(visits.select(*_SITE, "bound", "cell"))
+    lanes = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / SEARCHES_PER_LANE).alias("lanes")))
+    asking = visits.join(lanes, "cell").select(
+        "cell", F.pmod(F.xxhash64(*_SITE), "lanes").alias("lane"), F.struct(*_SITE, "bound").alias("site")
+    )
+    offered = leaves.join(lanes, "cell").select(
+        "cell", F.expr("explode(sequence(0, lanes - 1)) AS lane"), F.struct("photo_id", *_SITE).alias("photo")
+    )
+    together = asking.unionByName(offered, allowMissingColumns=True)
+    groups = (
+        spread(together, visits.count() + leaves.count(), "cell", "lane")
+        .groupBy("cell", "lane")
+        .agg(F.collect_list("site").alias("sites"), F.collect_list("photo").alias("photos"))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _LANES_PER_BATCH):
+                yield _compare(batch[start : start + _LANES_PER_BATCH], k)
+
+    schema = (
+        f"{visits.schema.toDDL()}, enclosed boolean,"
+        f" nearest array<struct<distance: double, nearby_id: {dict(leaves.dtypes)['photo_id']}>>"
     )
-    parts = parts.withColumn("parent", F.expr("left(cell, length(cell) - 1)"))
-    return singles.unionByName(parts, allowMissingColumns=True)
+    found = materialize(groups.mapInArrow(search, schema))
+    release(visits, lanes)
+    return found
+
+
+def _compare(lanes: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """One row for each of the lanes' ``sites``, from its distances to the ``photos`` of the same lane."""
+    (sites, asking), (photos, offered) = unpacked(lanes["sites"]), unpacked(lanes["photos"])
+    x, y, bound = (sites.field(name).to_numpy().astype(float) for name in (*_POINT, "bound"))
+    photo_x, photo_y, ids = (photos.field(name).to_numpy() for name in (*_POINT, "photo_id"))
+    names = pa.concat_arrays([sites.field("user_nsid"), photos.field("user_nsid")])
+    owner, photo_owner = np.split(names.dictionary_encode("encode").indices.to_numpy(), [len(sites)])
+    margin, lane_of, found = np.empty(len(sites)), np.empty(len(sites), int), []
+    for lane, (here, stretch) in enumerate(zip(asking, offered, strict=True)):
+        there = stretch.start + np.argsort(ids[stretch])
+        u, v = photo_x[there], photo_y[there]
+        distances = np.sqrt(np.square(y[here, None] - v) + np.square(x[here, None] - u))
+        distances[owner[here, None] == photo_owner[there]] = np.inf
+        site, photo, distance = lowest(distances, bound[here], k)
+        found.append((here.start + site, ids[there[photo]], distance))
+        margin[here] = np.min([x[here] - u.min(), u.max() - x[here], y[here] - v.min(), v.max() - y[here]], axis=0)
+        lane_of[here] = lane
+    site, nearby_id, distance = map(np.concatenate, zip(*found, strict=True))
+    counts = np.bincount(site, minlength=len(sites))
+    bound[counts == k] = distance[counts.cumsum()[counts == k] - 1]
+    # No other leaf has a photo inside the box around this one's. The margin is rounded as a distance would be.
+    enclosed = np.sqrt(np.square(margin)) > bound
+    nearest = packed(site, len(sites), distance=distance, nearby_id=nearby_id)
+    columns = [*map(sites.field, _SITE), bound, lanes["cell"].take(lane_of), enclosed, nearest]
+    return pa.record_batch(columns, names=[*_SITE, "bound", "cell", "enclosed", "nearest"])
+
+
+def _other_leaves(searches: DataFrame, levels: list[DataFrame], width: float, k: int) -> DataFrame:
+    """Each search with every leaf ``cell`` but its own that can hold one of its nearest photos."""
+    searches, visits = _first_steps(searches.withColumnRenamed("cell", "home"), width), []
+    for depth, cells in enumerate(levels):
+        parent = F.expr("left(cell, length(cell) - 1)") if depth else F.col("cell")
+        found = materialize(_prune(_look_into(searches, cells.withColumn("parent", parent)), k))
+        visits.append(found.where("NOT crowded AND cell != home"))
+        searches = found.where("crowded")
+    return reduce(DataFrame.union, visits)
+
+
+def _first_steps(searches: DataFrame, width: float) -> DataFrame:
+    """Each search with the outermost cells within its bound, at most two by two."""
+    reach = F.col("bound") + _SLACK
+
+    def spanned(axis: str) -> Column:
+        return F.explode(F.sequence(*(F.floor((F.col(axis) + step) / width) for step in (-reach, reach))))
 
+    steps = searches.withColumn("x", spanned("longitude")).withColumn("y", spanned("latitude"))
+    return steps.select(*_SITE, "bound", "home", _outermost(F.col("x"), F.col("y")).alias("cell"))
 
-def _look_into(searches: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace cells by their contents, each with at least ``sure`` photos of others from ``near`` to ``far`` away."""
+
+def _look_into(searches: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace cells by their parts, each with at least ``sure`` photos of others from ``near`` to ``far`` away."""
     near = length(
         F.expr("greatest(0D, west - longitude, longitude - east)"),
         F.expr("greatest(0D, south - latitude, latitude - north)"),
@@ -128,23 +221,20 @@ def _look_into(searches: DataFrame, contents: DataFrame) -> DataFrame:
     )
     sure = F.expr("if(user_nsid = main_owner, n - n_main, greatest(n_main, n - n_main))")
     return (
-        searches.select(*_SITE, "bound", F.col("cell").alias("parent"))
-        .join(contents, "parent")
-        .select(*_SITE, "bound", "cell", "nearby_id", near.alias("near"), far.alias("far"), sure.alias("sure"))
+        searches.select(*_SITE, "bound", "home", F.col("cell").alias("parent"))
+        .join(parts, "parent")
+        .select(*_SITE, "bound", "home", "cell", "crowded", near.alias("near"), far.alias("far"), sure.alias("sure"))
         .where("sure > 0 AND near <= bound")
     )
 
 
 def _prune(found: DataFrame, k: int) -> DataFrame:
-    """Tighten each search's ``bound`` to a distance sure to hold ``k`` photos, and drop all that lies beyond.
-
-    A search is ``unfinished`` while it has a cell left. Once it has none, ``rnk`` numbers its photos.
-    """
+    """Tighten each search's ``bound`` to a distance sure to hold ``k`` photos, and drop the cells beyond."""
     site = Window.partitionBy(*_SITE)
-    so_far = site.orderBy("far", "nearby_id", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = site.orderBy("far", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        found.withColumn("rnk", F.sum("sure").over(so_far))
-        .withColumn("bound", F.least("bound", F.min(F.when(F.col("rnk") >= k, F.col("far"))).over(site)))
+        found.withColumn("enough", F.sum("sure").over(so_far) >= k)
+        .withColumn("bound", F.least("bound", F.min(F.when(F.col("enough"), F.col("far"))).over(site)))
         .where("near <= bound")
-        .withColumn("unfinished", F.count("cell").over(site) > 0)
+        .drop("near", "far", "sure", "enough")
     )

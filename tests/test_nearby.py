@@ -55,3 +55,18 @@ def test_versions_the_edge_of_the_radius_and_the_antimeridian(spark, tmp_path):
     names = ("photo_id", "user_nsid", "longitude", "latitude")
     data_dir = write_tables(tmp_path, photos=[dict(zip(names, record, strict=True)) for record in records])
     assert rows(nearby_photos(spark, data_dir)) == [(1, 1, 2, 0.1), (2, 1, 1, 0.1)]
+
+
+def test_a_busy_town_shuffles_fewer_candidates_than_it_has_answers(spark, monkeypatch):
+    chance, looked_at, prune = random.Random(9), [], nearby._prune
+    monkeypatch.setattr(nearby, "_prune", lambda found, k: looked_at.append(found.count()) or prune(found, k))
+    photos = numbered([(f"owner{n % 50}", chance.uniform(1.05, 1.1), chance.uniform(1.05, 1.1)) for n in range(1500)])
+    assert rows(nearby.nearest_of_others(frame(spark, SCHEMA, photos), 10, 0.1)) == brute_force(photos, 10, 0.1)
+    assert sum(looked_at) < 10 * len(photos)
+
+
+def test_parts_of_a_cell_are_not_mistaken_for_distant_cells(spark):
+    chance = random.Random(11)
+    town = [(f"owner{n}", chance.uniform(0.21, 0.39), chance.uniform(0.21, 0.39)) for n in range(400)]
+    photos = numbered(town + [("far", 0.3, 2.1 + n / 5) for n in range(10)])
+    assert rows(nearby.nearest_of_others(frame(spark, SCHEMA, photos), 2, 0.1, 64)) == brute_force(photos, 2, 0.1)
