@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.cooccurrence import tag_baskets, tag_pairs, with_names
-from tagatlas.operators.joins import lookup
+from tagatlas.operators.joins import broadcast_if_small, lookup
 from tagatlas.operators.ordering import with_positions
 from tagatlas.operators.ranking import DEFAULT_K, highest_first, top_k_per_group
+from tagatlas.operators.sizing import spread
 from tagatlas.operators.tags import tag_occurrences
 from tagatlas.plans.models.holdout import FOLDS, is_held_out, report_quality
 from tagatlas.sinks.tables import write_table
@@ -53,13 +54,13 @@ def suggest(shown: DataFrame, folder: str, k: int = DEFAULT_K) -> DataFrame:
     The ``n + k`` most popular tags always include K that a photo with n tags lacks.
     """
     vocabulary, rules = (shown.sparkSession.read.parquet(f"{folder}/{part}") for part in ("tags", "rules"))
-    known = shown.join(vocabulary, "tag").select("photo_id", "id")
+    known = materialize(shown.join(vocabulary, "tag").select("photo_id", "id"))
     by_rule = known.toDF("photo_id", "given").join(rules, "given").select("photo_id", "id", "confidence")
     popular = shown.groupBy("photo_id").count().selectExpr("photo_id", f"explode(sequence(1, count + {k})) AS id")
     # A shown tag enters with a null confidence, which marks it for removal.
+    votes = by_rule.unionByName(popular.withColumn("confidence", F.lit(0))).unionByName(known, allowMissingColumns=True)
     scored = (
-        by_rule.unionByName(popular.withColumn("confidence", F.lit(0)))
-        .unionByName(known, allowMissingColumns=True)
+        spread(votes, votes.count(), "photo_id", "id")
         .groupBy("photo_id", "id")
         .agg(F.sum("confidence").alias("score"), F.every(F.col("confidence").isNotNull()).alias("is_new"))
         .where("is_new")
@@ -79,7 +80,7 @@ def hide_one_tag(photos: DataFrame) -> DataFrame:
 def hit_rates(test_tags: DataFrame, suggestions: DataFrame, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """How often the hidden tag was suggested, and how often it is among the K most popular unshown tags."""
     placed = test_tags.join(test_tags.sparkSession.read.parquet(f"{folder}/tags"), "tag", "left")
-    hidden = placed.where("hidden").join(suggestions, ["photo_id", "tag"], "left")
+    hidden = placed.where("hidden").join(broadcast_if_small(suggestions), ["photo_id", "tag"], "left")
     per_photo = (
         lookup(placed, hidden.selectExpr("photo_id", "id AS hidden_place", "rnk"), "photo_id")
         .groupBy(F.struct("photo_id"), "hidden_place", "rnk")
