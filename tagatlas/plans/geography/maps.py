@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.geo import is_valid_point, map_cell
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.ranking import top_k_per_group, top_tags
+from tagatlas.operators.sizing import spread
 from tagatlas.operators.tags import tag_occurrences
 from tagatlas.sinks.tables import read_back, write_partitioned
 from tagatlas.sources.tables import load_table
@@ -35,16 +36,14 @@ def build_tiles(photos: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
 
     Photos are counted once, at the finest zoom, and the coarser tiles are sums of those counts. All
     counts of one owner or tag within one degree square, at most ``4 ** max_zoom``, are summed in one
-    task, so the rows of the other zooms are never shuffled.
+    task, so the rows of the other zooms are never shuffled. The number of tasks follows those rows.
     """
 
     def count_at_every_zoom(rows: DataFrame, item: str) -> DataFrame:
         square = F.expr(f"hash(shiftright(cell_x, {max_zoom}), shiftright(cell_y, {max_zoom}))")
+        finest = materialize(rows.groupBy(*CELL, item).count())
         return (
-            rows.groupBy(*CELL, item)
-            .count()
-            .withColumn("square", square)
-            .repartition("square", item)
+            spread(finest.withColumn("square", square), finest.count() * (max_zoom + 1), "square", item)
             .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
             .withColumns({axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in CELL})
             .groupBy("square", *TILE, item)
