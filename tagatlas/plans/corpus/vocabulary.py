@@ -1,17 +1,23 @@
 """The vocabulary of a corpus: ranks, keywords, an inverted index and word pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.text import first_word, last_word, words
 from tagatlas.operators.joins import lookup
-from tagatlas.operators.ordering import running_totals, slice_by_id, slice_by_range, with_previous
+from tagatlas.operators.ordering import SLICE, running_totals, slice_by_id, slice_by_range, with_previous
 from tagatlas.operators.ranking import highest_first, most_distinctive
 from tagatlas.operators.words import count_words, tokenize
+from tagatlas.session import shuffle_partitions
 from tagatlas.sinks.tables import write_table
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.scratch import materialize, output_folder
 
+# A task that finishes its counts without a shuffle holds them twice, so it is given fewer lines.
+INDEX_TASKS_PER_PARTITION = 4
+# Enough that rare words alone do not crowd a hash.
+HASHES_PER_TASK = 8
+
 
 def rank_words(counts: DataFrame) -> DataFrame:
     """Rank all words by count, with the running count and the share of the corpus that it covers."""
@@ -22,24 +28,74 @@ def rank_words(counts: DataFrame) -> DataFrame:
     return ranked.select("rnk", "word", "cnt", "running_cnt", coverage.alias("coverage"))
 
 
-def index_words(lines: DataFrame) -> DataFrame:
-    """Per word and file: its occurrences, the lines holding it, the first and last, and its files."""
-    numbered = running_totals(slice_by_id(lines, "line_id"), ["file_name"], ["line_id"], {"line_no": F.lit(1)})
+def _postings(lines: DataFrame, n_tasks: int) -> DataFrame:
+    """Stored rows of ``cnt``, ``n_lines``, ``first_line`` and ``last_line`` per word and file.
+
+    Words are counted by the task that numbers their lines. Only the counts of a file that lies in several
+    slices are shuffled, to be added up.
+    """
+    sliced = slice_by_id(lines, "line_id", n_tasks).repartition(n_tasks, SLICE, "file_name")
+    numbered = running_totals(sliced, ["file_name"], ["line_id"], {"line_no": F.lit(1)}, span="n_slices")
+    piece = [SLICE, "file_name", "n_slices"]
     # With a line's words sorted, a repeat within the line stands right after the word it repeats.
-    tokens = numbered.select("file_name", "line_no", F.sort_array(words(F.col("line"))).alias("words"))
+    tokens = numbered.select(*piece, "line_no", F.sort_array(words(F.col("line"))).alias("words"))
     is_repeat = F.col("word").eqNullSafe(F.get("words", F.col("at") - 1))
-    postings = materialize(
+    counts = materialize(
         tokens.select("*", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("word").isNotNull())
-        .groupBy("word", "file_name")
+        .groupBy("word", *piece)
         .agg(
             F.count("*").alias("cnt"),
             F.count_if(~is_repeat).alias("n_lines"),
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
         )
+        .drop(SLICE)
+    )
+    added_up = materialize(
+        counts.where("n_slices > 1")
+        .groupBy("word", "file_name")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.sum("n_lines").alias("n_lines"),
+            F.min("first_line").alias("first_line"),
+            F.max("last_line").alias("last_line"),
+        )
+    )
+    return counts.where("n_slices = 1").drop("n_slices").unionByName(added_up)
+
+
+def _common_words(postings: DataFrame, n_tasks: int) -> DataFrame:
+    """``word`` and ``n_files`` of the words with more than a task's share of the postings: fewer than ``n_tasks``.
+
+    Postings are first counted by a hash of their word, so that only the words of crowded hashes are shuffled.
+    """
+    hashed = postings.select("word", F.pmod(F.xxhash64("word"), HASHES_PER_TASK * n_tasks).alias("hash"))
+    sizes = materialize(hashed.groupBy("hash").count())
+    share = sizes.agg(F.sum("count") / n_tasks).scalar()
+    crowded = lookup(hashed, sizes.where(F.col("count") > share), "hash", "left_semi")
+    return crowded.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") > share)
+
+
+def index_words(lines: DataFrame) -> DataFrame:
+    """Per word and file, sorted by both: its occurrences, the lines holding it, the first and last, and its files.
+
+    The sort brings a word's rows together, so its files are counted there. Those of the commonest words are
+    counted beforehand instead, which lets the sort split such a word between tasks.
+    """
+    n_tasks = INDEX_TASKS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
+    postings = _postings(lines, n_tasks)
+    together = ["word", "_split_by"]
+    same_word = Window.partitionBy(*together).orderBy("file_name")
+    n_files = F.count("*").over(same_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        lookup(postings, _common_words(postings, n_tasks), "word", "left")
+        .withColumn("_split_by", F.when(F.col("n_files").isNotNull(), F.col("file_name")))
+        .repartitionByRange(*together)
+        .withColumn("n_files", F.coalesce("n_files", n_files))
+        .sortWithinPartitions(*together, "file_name")
+        .drop("_split_by")
     )
-    return lookup(postings, postings.groupBy("word").agg(F.count("*").alias("n_files")), "word")
 
 
 def count_bigrams(lines: DataFrame) -> DataFrame:
@@ -77,7 +133,7 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store an inverted index of the corpus, sorted by word so that a search skips most files."""
     index = index_words(load_table(spark, data_dir, "corpus_lines"))
-    return write_table(index.orderBy("word", "file_name"), output_folder(spark, output, "word_index"))
+    return write_table(index, output_folder(spark, output, "word_index"))
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
