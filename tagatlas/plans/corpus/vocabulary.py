@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.text import first_word, last_word, words
 from tagatlas.operators.joins import lookup
-from tagatlas.operators.ordering import SLICE, running_totals, slice_by_id, slice_by_range, with_previous
+from tagatlas.operators.ordering import IS_CUT, SLICE, running_totals, slice_by_id, slice_by_range, with_previous
 from tagatlas.operators.ranking import highest_first, most_distinctive
 from tagatlas.operators.words import count_words, tokenize
 from tagatlas.session import shuffle_partitions
@@ -34,9 +34,9 @@ def _postings(lines: DataFrame, n_tasks: int) -> DataFrame:
     Words are counted by the task that numbers their lines. Only the counts of a file that lies in several
     slices are shuffled, to be added up.
     """
-    sliced = slice_by_id(lines, "line_id", n_tasks).repartition(n_tasks, SLICE, "file_name")
-    numbered = running_totals(sliced, ["file_name"], ["line_id"], {"line_no": F.lit(1)}, span="n_slices")
-    piece = [SLICE, "file_name", "n_slices"]
+    sliced = slice_by_id(lines, "line_id", n_tasks)
+    numbered = running_totals(sliced, ["file_name"], ["line_id"], {"line_no": F.lit(1)}, n_tasks)
+    piece = [SLICE, "file_name", IS_CUT]
     # With a line's words sorted, a repeat within the line stands right after the word it repeats.
     tokens = numbered.select(*piece, "line_no", F.sort_array(words(F.col("line"))).alias("words"))
     is_repeat = F.col("word").eqNullSafe(F.get("words", F.col("at") - 1))
@@ -53,7 +53,7 @@ def _postings(lines: DataFrame, n_tasks: int) -> DataFrame:
         .drop(SLICE)
     )
     added_up = materialize(
-        counts.where("n_slices > 1")
+        counts.where(IS_CUT)
         .groupBy("word", "file_name")
         .agg(
             F.sum("cnt").alias("cnt"),
@@ -62,7 +62,7 @@ def _postings(lines: DataFrame, n_tasks: int) -> DataFrame:
             F.max("last_line").alias("last_line"),
         )
     )
-    return counts.where("n_slices = 1").drop("n_slices").unionByName(added_up)
+    return counts.where(~F.col(IS_CUT)).drop(IS_CUT).unionByName(added_up)
 
 
 def _common_words(postings: DataFrame, n_tasks: int) -> DataFrame:
