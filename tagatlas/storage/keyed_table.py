stream_tag_windows: cut changed counts to the top ten before shuffling

Symptom: Replaying 54 MB of photos wrote 148 MB of shuffle and read 149 MB.
Evidence: Only 41 MB fed the stream's counts. All changed counts were shuffled again to meet the old leaders (42 MB) before they were ranked (26 MB); finding, writing and merging the stored rankings took the other 39 MB.
Fix: Rank a batch's changed counts first, and bring just their top ten and the old leaders together, by storage bucket. A bucket holds at most 13 weeks of rankings, so it is ranked and written whole there and read without a merge. The checkpoint and table formats stay as they are.
Effect: at 1 GB of input CPU 873 -> 643 s, shuffle 1.28 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2544 -> 2201 s, shuffle 5.21 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.04 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 815 -> 682 s, shuffle 1.29 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.36 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -16,7 +16,7 @@ from tagatlas.storage import files
 
 KEY_BUCKETS_SETTING = "spark.tagatlas.keyBuckets"
 MIN_KEY_BUCKETS, PARTITIONS_PER_BUCKET = 16, 8
-_BUCKET = "key_bucket"
+BUCKET = "key_bucket"
 
 
 class Version(NamedTuple):
@@ -90,6 +90,14 @@ class KeyedTable:
         touched = keys.selectExpr(f"string({version.bucket_by})").distinct().collect()
         return self._merge(version.buckets[bucket] for (bucket,) in touched if bucket in version.buckets)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add each row's bucket as column :data:`BUCKET`, and bring every bucket into one task.
+
+        Grouping by that column and writing then take no further shuffle. Only for buckets of bounded size.
+        """
+        bucket_by = self._version(self.next_number() - 1).bucket_by
+        return rows.withColumn(BUCKET, F.expr(bucket_by)).repartition(BUCKET)
+
     def sources(self) -> DataFrame:
         """The names, in column ``source``, that finished writes recorded as their input."""
         return self._scan("source string", self._version(self.next_number() - 1).sources)
@@ -109,18 +117,23 @@ class KeyedTable:
         self._commit(number, version, rows.withColumn("_deleted", F.lit(False)), sources)
 
     def update(
-        self, rows: DataFrame, deleted: DataFrame | None = None, sources: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        sources: DataFrame | None = None,
+        whole_buckets: bool = False,
     ) -> None:
         """Put ``rows`` in place of all stored rows with their keys, and drop the keys in ``deleted``.
 
         ``sources`` names the input behind the update. It is recorded if and only if the update is.
+        With ``whole_buckets`` the rows replace all that their buckets held, so reading those needs no merge.
         """
         number = self._begin()
         change = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(number, self._version(number - 1), change, sources)
+        self._commit(number, self._version(number - 1), change, sources, whole_buckets)
 
     def _begin(self) -> int:
         number = self.next_number()
@@ -128,9 +141,12 @@ class KeyedTable:
             raise FileExistsError(f"{self.root} holds other files than those of a stored table")
         return number
 
-    def _commit(self, number: int, version: Version, change: DataFrame, sources: DataFrame | None) -> None:
+    def _commit(
+        self, number: int, version: Version, change: DataFrame, sources: DataFrame | None, whole_buckets: bool = False
+    ) -> None:
         for bucket, folder in self._write(number, change, version.bucket_by).items():
-            version.buckets.setdefault(bucket, []).append(folder)
+            earlier = [] if whole_buckets else version.buckets.get(bucket, [])
+            version.buckets[bucket] = [*earlier, folder]
         if due := [bucket for bucket, folders in version.buckets.items() if len(folders) > self.max_changes]:
             merged = self._merge(version.buckets.pop(bucket) for bucket in due).withColumn("_deleted", F.lit(False))
             for bucket, folder in self._write(number, merged, version.bucket_by).items():
@@ -155,13 +171,14 @@ class KeyedTable:
         if not bucket_by:
             rows.write.parquet(path)
             return {"all": name}
-        rows = rows.withColumn(_BUCKET, F.expr(bucket_by))
-        # A stream's own session cannot rebalance, which would also split a large bucket between tasks.
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        gathered = rows.hint("rebalance", _BUCKET) if adaptive else rows.repartition(_BUCKET)
-        gathered.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(path)
-        folders = files.names_in(self.spark, path, f"{_BUCKET}=")
-        return {folder.removeprefix(f"{_BUCKET}="): f"{name}/{folder}" for folder in folders}
+        if BUCKET not in rows.columns:
+            rows = rows.withColumn(BUCKET, F.expr(bucket_by))
+            # A stream's own session cannot rebalance, which would also split a large bucket between tasks.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", BUCKET) if adaptive else rows.repartition(BUCKET)
+        rows.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET).parquet(path)
+        folders = files.names_in(self.spark, path, f"{BUCKET}=")
+        return {folder.removeprefix(f"{BUCKET}="): f"{name}/{folder}" for folder in folders}
 
     def _merge(self, buckets: Iterable[list[str]]) -> DataFrame:
         """The current rows of buckets: those of each one's first folder, as the later folders change them."""

@@ -9,6 +9,7 @@ from tagatlas.operators.tags import count_tags, merge_counts, tag_occurrences
 from tagatlas.sources.photos import GEOTAG_FIELDS
 from tagatlas.sources.tables import load_table
 from tagatlas.storage.count_table import count_table
+from tagatlas.storage.keyed_table import BUCKET
 from tagatlas.storage.scratch import materialized, output_folder
 from tagatlas.streaming.feeds import replay_table
 from tagatlas.streaming.runner import StreamJob
@@ -54,7 +55,9 @@ class TrendingBoard(StreamJob):
     """Each country's top tags in four-week windows of upload time, one starting every Monday.
 
     There is no watermark, so a row revises its four windows however late it comes. Counts only grow,
-    so a window's new leaders are among its old leaders and the tags that the batch changed.
+    so a window's new leaders are among its old leaders and the best K tags that the batch changed.
+    A bucket holds at most K rows per week and country, however many photos there are, so each one that
+    a batch touches is ranked and written whole by one task.
     """
 
     schema = "window_start date, country string, rnk bigint, tag string, cnt bigint"
@@ -76,10 +79,12 @@ class TrendingBoard(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         with materialized(batch, self.spark) as changed:
-            touched = changed.select(*self.key).distinct()
-            old_leaders = self.table.read_around(touched).join(touched, list(self.key), "left_semi").drop("rnk")
-            counts = old_leaders.unionByName(changed).groupBy(*self.key, "tag").agg(F.max("cnt").alias("cnt"))
-            self.table.update(top_k_per_group(counts, self.key, self.k))
+            risers = top_k_per_group(changed, self.key, self.k)
+            contenders = self.table.by_bucket(self.table.read_around(changed).unionByName(risers).drop("rnk"))
+            board = [BUCKET, *self.key]
+            # An old leader that also rose is there twice, and its higher count is the current one.
+            counts = top_k_per_group(contenders, [*board, "tag"], 1, [F.desc("cnt")])
+            self.table.update(top_k_per_group(counts, board, self.k), whole_buckets=True)
 
 
 def stream_top_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

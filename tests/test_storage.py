@@ -89,6 +89,16 @@ def test_a_one_key_update_reads_and_compacts_only_its_own_bucket(spark, tmp_path
     assert table.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 50_001)
 
 
+def test_whole_buckets_are_replaced_and_the_others_and_earlier_versions_stay(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], "length(name)")
+    at_first = [("a", 1), ("b", 1), ("cc", 1)]
+    table.update(frame(spark, SCHEMA, at_first))
+    table.update(table.by_bucket(frame(spark, SCHEMA, [("a", 2), ("d", 2)])), whole_buckets=True)
+    assert rows(table.read()) == [("a", 2), ("cc", 1), ("d", 2)]
+    assert len(table.read().inputFiles()) == 2
+    assert rows(table.read(as_of=0)) == at_first
+
+
 def test_files_can_be_added_one_by_one_and_offered_again(spark, odd_dir, boxes, tmp_path):
     dump, table = load_table(spark, odd_dir, "photo_lines"), count_table(spark, str(tmp_path))
     for offered in ("c", "ac", "abc", "b"):

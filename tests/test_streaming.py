@@ -2,6 +2,9 @@
 
 import datetime
 import os
+import random
+import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +22,8 @@ from tagatlas.streaming.sessions import UploadSessions
 from tests.comparison import assert_same_table, run_statement
 from tests.frames import arrow_table, frame, photo_line, rows, write_lines
 
+UPLOAD_SCHEMA = "date_uploaded timestamp_ntz, country string, tag string"
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -129,6 +134,38 @@ def test_late_rows_revise_only_their_windows(spark, tmp_path, deliver):
     ]
 
 
+def test_windows_equal_a_recount_after_every_batch_of_late_repeated_and_null_rows(spark, tmp_path, deliver):
+    job, schema = TrendingBoard(spark, str(tmp_path / "job"), k=2), UPLOAD_SCHEMA
+    chance, counts = random.Random(1), defaultdict(Counter)
+    days = [None, *(datetime.datetime(2019, 1, 1) + datetime.timedelta(days=11 * n) for n in range(20))]
+    for size in (150, 0, 3, 150):
+        uploads = [(chance.choice(days), chance.choice("AB"), chance.choice([None, *"abcd"])) for _ in range(size)]
+        for day, country, tag in uploads:
+            for days_back in (0, 7, 14, 21) if day else ():
+                counts[day.date() - datetime.timedelta(days=day.weekday() + days_back), country][tag] += 1
+        assert deliver(job, schema, uploads) == [
+            (*board, place, tag, tags[tag])
+            for board, tags in sorted(counts.items())
+            for place, tag in enumerate(sorted(tags, key=lambda tag: (-tags[tag], tag is None, tag))[:2], 1)
+        ]
+
+
+def test_windows_are_cut_before_they_are_shuffled_and_read_without_a_shuffle(spark, tmp_path, deliver, monkeypatch):
+    update, plans = KeyedTable.update, []
+
+    def watched_update(table, board, **options):
+        plans.append(board._jdf.queryExecution().executedPlan().toString())
+        update(table, board, **options)
+
+    monkeypatch.setattr(KeyedTable, "update", watched_update)
+    job = TrendingBoard(spark, str(tmp_path / "job"))
+    for tag in "xy":
+        deliver(job, UPLOAD_SCHEMA, [(datetime.datetime(2019, 1, 1), "A", tag)])
+    assert re.findall(r"Exchange \w+\((\w+)", plans[-1]) == ["key_bucket", "window_start"]
+    assert re.search(r"Exchange hashpartitioning\(window_start.*\n.*WindowGroupLimit .* Partial", plans[-1])
+    assert "Exchange" not in job.result()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_photo_delivered_again_adds_only_its_new_tags(spark, tmp_path, deliver):
     job, schema = DistinctPhotoCounts(spark, str(tmp_path / "job")), "photo_id bigint, country string, tag string"
     assert deliver(job, schema, [(1, "A", "x"), (1, "A", "x"), (2, "A", "x")]) == [("A", "x", 2)]
