stream_unique_tag_counts: drop copies inside tasks, not by a shuffle

Symptom: Replaying 54 MB of photos wrote and read 86 MB of shuffle.
Evidence: Every photo, country and tag went through two deduplications, each with its own shuffle and state store (25 and 28 MB). The first only kept the copies of a much repeated record from meeting in one task.
Fix: Drop those copies within each Arrow batch of the reading task, and keep one stateful deduplication. Executors now need pyarrow for this stream. Spark refuses checkpoints of the earlier plan, so replay a running stream into a new folder once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 538 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2915 -> 1909 s, shuffle 4.31 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 661 -> 535 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,7 +1,9 @@
 """Counts that stay current while input keeps arriving. Nothing expires and no row is too late."""
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from tagatlas.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
-COPY_GROUPS = 64
-
 
 class WordCounts(StreamJob):
     """Word counts and the number of blank lines, from a stream of ``line``."""
@@ -58,16 +58,29 @@ class DistinctPhotoCounts(TagCounts):
     def changes(self, stream: DataFrame) -> DataFrame:
         """Count each combination when the stream's state first sees it, so a batch reads no stored table.
 
-        Copies are dropped within groups of input partitions first. Otherwise all deliveries of a much
-        repeated record would go to one task.
+        Each task drops its own copies first. Otherwise all deliveries of a much repeated record would go
+        to one task.
         """
-        grouped = stream.select("photo_id", "country", "tag", (F.spark_partition_id() % COPY_GROUPS).alias("group"))
-        return count_tags(grouped.dropDuplicates().dropDuplicates(["photo_id", "country", "tag"]), "country")
+        occurrences = _drop_nearby_copies(stream.select("photo_id", "country", "tag"))
+        return count_tags(occurrences.dropDuplicates(), "country")
 
     def result(self) -> DataFrame:
         return self.table.read().withColumnRenamed("cnt", "distinct_photos")
 
 
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, which takes no shuffle, no state and bounded memory.
+
+    On a stream ``dropDuplicates`` has no such first step: it shuffles every copy.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the corpus as a stream, keeping word counts and the blank-line counter current."""
     folder = output_folder(spark, output, "stream_word_count")

@@ -172,6 +172,27 @@ def test_a_photo_delivered_again_adds_only_its_new_tags(spark, tmp_path, deliver
     assert deliver(job, schema, [(1, "A", "x"), (1, "A", "y")]) == [("A", "x", 2), ("A", "y", 1)]
 
 
+def test_null_and_empty_keys_count_once_however_often_they_arrive(spark, tmp_path, deliver):
+    job, schema = DistinctPhotoCounts(spark, str(tmp_path / "job")), "photo_id bigint, country string, tag string"
+    records = [(None, "A", "x"), (0, "A", "x"), (1, "A", None), (1, "A", ""), (1, None, "x"), (1, "", "Ax")]
+    records += [(2**63 - 1, "A", "\u00e9"), (2**63 - 2, "A", "\u00e9"), (1, "A", "e\u0301")]
+    counts = [(None, "x", 1), ("", "Ax", 1), ("A", None, 1), ("A", "", 1), ("A", "e\u0301", 1), ("A", "x", 2)]
+    for copies in (2, 0, 1):
+        assert deliver(job, schema, records * copies) == [*counts, ("A", "\u00e9", 2)]
+
+
+def test_photos_are_shuffled_once_and_a_much_repeated_one_is_thinned_out_before(spark, tmp_path):
+    copies = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 2 AS photo_id", "'A' AS country", "'x' AS tag")
+    copies.write.parquet(str(tmp_path / "feed"))
+    job = DistinctPhotoCounts(spark, str(tmp_path / "job"))
+    query = job.start(spark.readStream.schema(copies.schema).parquet(str(tmp_path / "feed")))
+    query.awaitTermination()
+    assert rows(job.result()) == [("A", "x", 2)]
+    states = query.recentProgress[0].stateOperators
+    assert [state.operatorName for state in states] == ["stateStoreSave", "dedupe"]
+    assert 0 < states[1].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_a_late_upload_joins_two_sessions(spark, tmp_path, deliver):
     job = UploadSessions(spark, str(tmp_path / "job"))
     schema = "user_nsid string, date_uploaded timestamp_ntz, user_tags string"
